@@ -15,7 +15,7 @@ from shelfcast.jobs.preparation import run_preparation, run_validation
 from shelfcast.jobs.resumable import ResumableRun
 from shelfcast.jobs.sales import SalesPaths
 from shelfcast.jobs.training import run_training
-from shelfcast.models.boosting import Budget
+from shelfcast.models.boosting import Budget, TreeSettings
 from shelfcast.models.search import AdaptiveStudy, Study
 from shelfcast.models.store import load_model
 from shelfcast.plans.catalog import all_queries
@@ -55,7 +55,9 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Prepare, train and forecast in one job that resumes when it is started again."""
-    job = ResumableRun(spark, _paths(args), args.work, _options(args), _calendar(args), trees=args.trees)
+    tuned = load_model(spark, args.settings_from).details["settings"] if args.settings_from else {}
+    paths, options, calendar = _paths(args), _options(args), _calendar(args)
+    job = ResumableRun(spark, paths, args.work, options, calendar, settings=TreeSettings(**tuned), trees=args.trees)
     print(json.dumps({"rows": job.run(args.output).count()}))
 
 
@@ -135,6 +137,7 @@ def build_parser() -> ArgumentParser:
 
     command = add(run, _add_inputs, _add_output, _add_calendar, _add_options, _add_trees)
     command.add_argument("--work", required=True, help="folder that keeps the finished stages of this forecast")
+    command.add_argument("--settings-from", metavar="MODEL", help="take the tree settings of a model tuned earlier")
 
     command = add(query)
     command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")

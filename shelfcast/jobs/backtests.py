@@ -55,7 +55,8 @@ def replay_with_refits(
         if train_rows == 0:
             return None
         forecaster = forecaster_for(fit_model(known, settings, trees), sales.calendar.holidays)
-        return forecaster.forecast(state_at_origins(known, [origin]), horizon).selectExpr("*", f"{train_rows}L AS train_rows")
+        forecast = forecaster.forecast(state_at_origins(known, [origin]), horizon)
+        return forecast.selectExpr("*", f"{train_rows}L AS train_rows")
 
     forecasts = [rows for rows in map_concurrently(table.sparkSession, forecast_from, set(origins)) if rows is not None]
     if not forecasts:

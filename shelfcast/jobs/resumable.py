@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import ShelfcastError
 from shelfcast.jobs.sales import Sales, SalesPaths
-from shelfcast.models.boosting import Budget, TreeSettings, fit_model
+from shelfcast.jobs.training import run_final_fit
+from shelfcast.models.boosting import Budget, TreeSettings
 from shelfcast.models.ensemble import TreeEnsemble
 from shelfcast.models.scoring import forecaster_for
 from shelfcast.models.store import find_model, save_model
@@ -78,9 +79,10 @@ class ResumableRun:
         path = f"{self.work_folder}/model"
         if saved := find_model(self.spark, path):
             return saved.model
-        model = self.model or fit_model(self._stored_table(), self.settings, self.trees)
-        save_model(self.spark, path, model, calendar=self.calendar.to_json())
-        return model
+        if self.model is None:
+            return run_final_fit(self._stored_table(), path, self.settings, self.trees, self.calendar)
+        save_model(self.spark, path, self.model, calendar=self.calendar.to_json())
+        return self.model
 
     def _stored_table(self) -> DataFrame:
         if self.progress().table is None:

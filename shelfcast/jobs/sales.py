@@ -17,11 +17,7 @@ SalesTables = tuple[Table, Table, Table]
 
 ALL_COLUMNS: SalesTables = (TRANSACTIONS, STORES, PRODUCTS)
 # Training and forecasting use no attribute of a store or product, and not the time of loading.
-MODELLING_COLUMNS_ONLY: SalesTables = (
-    TRANSACTIONS.only(*LINE_COLUMNS),
-    STORES.only("pdv"),
-    PRODUCTS.only("produto"),
-)
+ESSENTIAL_COLUMNS: SalesTables = (TRANSACTIONS.only(*LINE_COLUMNS), STORES.only("pdv"), PRODUCTS.only("produto"))
 
 
 class SalesPaths(NamedTuple):
@@ -51,7 +47,7 @@ class Sales:
         spark: SparkSession,
         paths: SalesPaths,
         calendar: Calendar = Calendar(),
-        tables: SalesTables = MODELLING_COLUMNS_ONLY,
+        tables: SalesTables = ESSENTIAL_COLUMNS,
     ) -> "Sales":
         """Open the inputs, or raise ``InputError`` if one lacks a column of ``tables`` or has it mistyped."""
         located = dict(zip(tables, paths, strict=True))
@@ -59,9 +55,9 @@ class Sales:
         return cls(transactions, Masters(*masters), calendar)
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "Sales":
-        """Open the inputs with all their columns, from a folder that holds them under their usual names."""
-        return cls.read(spark, SalesPaths.under(data_dir), tables=ALL_COLUMNS)
+    def load(cls, spark: SparkSession, data_dir: str, tables: SalesTables = ESSENTIAL_COLUMNS) -> "Sales":
+        """Like ``read``, from a folder that holds the inputs under their usual names."""
+        return cls.read(spark, SalesPaths.under(data_dir), tables=tables)
 
     def enriched(self) -> DataFrame:
         """Every raw line with the attributes of its store and product."""

@@ -60,12 +60,29 @@ def run_training(
     holdout = split_holdout(Sales.read(spark, paths, calendar).modelling_table())
     study = search(holdout, f"{model_path}/trials", budget)
     report = TrainingReport(study, ranked(study.run())[0])
-    model = fit_model(holdout.rows, report.best.settings, budget.trees)
-    save_model(spark, model_path, model, calendar=calendar.to_json(), **report.summary())
-    log.info("saved the model at %s: %s", model_path, report.summary())
+    log.info("finished the search: %s", report.summary())
+    run_final_fit(holdout.rows, model_path, report.best.settings, budget.trees, calendar, search=report.summary())
     return report
 
 
+def run_final_fit(
+    table: DataFrame,
+    model_path: str,
+    settings: TreeSettings = TreeSettings(),
+    trees: int = Budget.trees,
+    calendar: Calendar = Calendar(),
+    **details: Any,
+) -> TreeEnsemble:
+    """Fit on every row of a stored modelling table, and save the model in place of an earlier one.
+
+    The settings and the calendar that the table was prepared with are saved too, for later jobs to take over.
+    """
+    model = fit_model(table, settings, trees)
+    save_model(table.sparkSession, model_path, model, settings=asdict(settings), calendar=calendar.to_json(), **details)
+    log.info("saved a model of %d trees at %s", trees, model_path)
+    return model
+
+
 def run_promotion(
     holdout: Holdout,
     registry: ModelRegistry,

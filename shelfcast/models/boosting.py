@@ -1,22 +1,22 @@
 """Fitting boosted trees with absolute-error loss. MLlib does the distributed work."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
 from shelfcast.functions.units import log_units
 from shelfcast.models.ensemble import Node, TreeEnsemble
 from shelfcast.models.scoring import TreeScorer
 from shelfcast.settings import FEATURES, PANEL_KEYS, SEED
-from shelfcast.sources.scratch import shared_folder
+from shelfcast.sources.scratch import checkpoint
 
 # Every level of every tree is one pass over all partitions, so they should be neither tiny nor huge.
 MIN_PARTITION_ROWS = 50_000
@@ -25,6 +25,8 @@ SPLIT_CANDIDATES = 64
 BASE_LEAF_ROWS = 20
 GAIN_PER_L1 = 1e-4
 ATTEMPT_GROWTH = 4
+# A split or a leaf in MLlib's description of a model, which lists nodes depth first and numbers in full precision.
+DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
@@ -88,28 +90,20 @@ class EarlyStoppedFit(NamedTuple):
         return len(self.model.trees)
 
 
-@contextmanager
-def training_matrix(rows: DataFrame) -> Iterator[DataFrame]:
-    """Stored modelling rows as MLlib's input, cached for as long as the block runs.
+def training_matrix(rows: DataFrame) -> DataFrame:
+    """Stored modelling rows as MLlib's input, checkpointed so that any number of fits can share it.
 
-    MLlib samples by position. Laying the rows out by key makes a model depend only on the rows, not on the
-    files they came from or on other rows beside them, and spreads a large store over all partitions.
+    MLlib samples by position. Laying the rows out by key makes a model depend only on the rows, not on the files they
+    came from or on other rows beside them, and spreads a large store over all partitions.
     """
-    spark = rows.sparkSession
     count = rows.count()
     if count == 0:
         raise InputError("there are no rows to train on; a series needs more than four weeks with sales")
-    # Long fits cut their lineage in the checkpoint folder, so it must be known before they start.
-    shared_folder(spark)
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(count / MIN_PARTITION_ROWS))
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / MIN_PARTITION_ROWS))
     partitions = max(busy_cores, math.ceil(count / MAX_PARTITION_ROWS))
     ordered = rows.repartition(partitions, *PANEL_KEYS).sortWithinPartitions(*PANEL_KEYS)
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(ordered)
-    matrix = assembled.select("features", log_units("qty").alias("label")).persist()
-    try:
-        yield matrix
-    finally:
-        matrix.unpersist()
+    features = array_to_vector(F.expr(f"array({', '.join(f'double({name})' for name in FEATURES)})"))
+    return checkpoint(ordered.select(features.alias("features"), log_units("qty").alias("label")))
 
 
 def boosting_estimator(settings: TreeSettings, trees: int, seed: int = SEED) -> GBTRegressor:
@@ -130,8 +124,7 @@ def boosting_estimator(settings: TreeSettings, trees: int, seed: int = SEED) ->
 
 def fit_model(rows: DataFrame, settings: TreeSettings = TreeSettings(), trees: int = Budget.trees) -> TreeEnsemble:
     """One model for all series, fitted on every one of the stored modelling rows without early stopping."""
-    with training_matrix(rows) as matrix:
-        return to_ensemble(boosting_estimator(settings, trees).fit(matrix))
+    return to_ensemble(boosting_estimator(settings, trees).fit(training_matrix(rows)))
 
 
 def fit_early_stopping(
@@ -168,21 +161,24 @@ def best_before_stop(curve: Sequence[float], patience: int) -> int:
 
 
 def to_ensemble(fitted: GBTRegressionModel | RandomForestRegressionModel) -> TreeEnsemble:
-    """A fitted MLlib model as plain nodes, with each tree's weight folded into its values."""
+    """A fitted MLlib model as plain nodes, with each tree's weight folded into its values.
+
+    MLlib describes outputs at leaves only, so the output expected at a split is taken as the mean of its children's.
+    """
+    described = iter(DESCRIBED_NODE.findall(fitted.toDebugString))
+    nodes = []
+
+    def read_subtree(tree_no: int, node_no: int, weight: float) -> float:
+        feature, threshold, output = next(described)
+        if output:
+            nodes.append(Node(tree_no, node_no, None, None, weight * float(output)))
+        else:
+            children = read_subtree(tree_no, 2 * node_no, weight) + read_subtree(tree_no, 2 * node_no + 1, weight)
+            nodes.append(Node(tree_no, node_no, FEATURES[int(feature)], float(threshold), children / 2))
+        return nodes[-1].node_value
+
     weights = fitted.treeWeights
-    if isinstance(fitted, RandomForestRegressionModel):
-        weights = [1 / len(weights)] * len(weights)
-
-    def nodes_below(node: JavaObject, tree_no: int, node_no: int) -> Iterator[Node]:
-        value = node.prediction() * weights[tree_no - 1]
-        if node.subtreeDepth() == 0:
-            yield Node(tree_no, node_no, None, None, value)
-            return
-        split = node.split()
-        yield Node(tree_no, node_no, FEATURES[split.featureIndex()], split.threshold(), value)
-        yield from nodes_below(node.leftChild(), tree_no, 2 * node_no)
-        yield from nodes_below(node.rightChild(), tree_no, 2 * node_no + 1)
-
-    # The Python wrappers do not expose the nodes.
-    roots = [tree.rootNode() for tree in fitted._java_obj.trees()]
-    return TreeEnsemble(tuple(node for no, root in enumerate(roots, start=1) for node in nodes_below(root, no, 1)))
+    averaged_over = len(weights) if isinstance(fitted, RandomForestRegressionModel) else 1
+    for tree_no, weight in enumerate(weights, start=1):
+        read_subtree(tree_no, 1, weight / averaged_over)
+    return TreeEnsemble(tuple(nodes))

@@ -49,8 +49,7 @@ def fit_quantile_forest(train: DataFrame, percents: Sequence[int] = (10, 50, 90)
         maxBins=SPLIT_CANDIDATES,
         seed=seed,
     )
-    with training_matrix(train) as matrix:
-        forest = TreeScorer(to_ensemble(estimator.fit(matrix)))
+    forest = TreeScorer(to_ensemble(estimator.fit(training_matrix(train))))
     # Labels repeat heavily, and the sketch combines them before the shuffle, so a large leaf is no hot key.
     quantiles = F.percentile_approx("label", [percent / 100 for percent in percents], SKETCH_ACCURACY)
     per_leaf = train.select("label", F.explode_outer(forest.leaves_reached()).alias("leaf")).groupBy("leaf")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import absolute_error, bias, wmape
+from shelfcast.operators.joins import Lookup
 from shelfcast.operators.lines import sold_between, weekly_totals
 from shelfcast.operators.masters import Masters
 from shelfcast.operators.ordering import exact_percentiles, rank_largest_per_group
@@ -96,6 +97,6 @@ def service_levels(forecasts: DataFrame, transactions: DataFrame, percents: Sequ
     past = settled_forecasts(stored.where("quantity > 0"), transactions, before=newest)
     ratios = past.selectExpr("step", "try_divide(greatest(actual_qty, 0), quantity) AS ratio")
     names = {f"p{percent}": percent for percent in percents}
-    factors = exact_percentiles(ratios, "step", "ratio", names)
-    scaled = stored.where(f"run_week = DATE '{newest}'").join(factors, "step", "left")
+    factors = Lookup(exact_percentiles(ratios, "step", "ratio", names), "step")
+    scaled = factors.attach(stored.where(f"run_week = DATE '{newest}'"), spread_by=SERIES_KEYS)
     return scaled.selectExpr(*TARGET_KEYS, "step", "quantity", *(f"quantity * {name} AS {name}_qty" for name in names))

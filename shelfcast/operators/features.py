@@ -31,7 +31,8 @@ def series_order(keys: Sequence[str] = SERIES_KEYS) -> WindowSpec:
 
 def with_prices(panel: DataFrame) -> DataFrame:
     """Add ``unit_price`` and ``price_lag_1``, the unit price of the series' previous row."""
-    priced = panel.withColumn("unit_price", unit_price())
+    # This is the window's own shuffle, placed so that it need not carry the derived column.
+    priced = panel.repartition(*SERIES_KEYS).withColumn("unit_price", unit_price())
     return priced.withColumn("price_lag_1", F.lag("unit_price").over(series_order()))
 
 

@@ -29,7 +29,9 @@ def price_scenarios(
         *(F.expr(f"sum(quantity) FILTER (WHERE price_percent = {percent}) AS at_{percent}") for percent in scenarios),
     )
     rows = ", ".join(f"{percent}, at_{percent}, at_{percent} - at_100" for percent in percents)
-    stacked = per_product.selectExpr("*", f"stack({len(percents)}, {rows}) AS (price_percent, forecast_qty, qty_change)")
+    stacked = per_product.selectExpr(
+        "*", f"stack({len(percents)}, {rows}) AS (price_percent, forecast_qty, qty_change)"
+    )
     return stacked.select("price_percent", "product_id", "series_count", "forecast_qty", "qty_change")
 
 

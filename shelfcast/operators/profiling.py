@@ -52,7 +52,8 @@ def feature_quantiles(table: DataFrame, columns: Sequence[str] = SALES_MEASURES,
     """Per column and ``percent`` from 1 to 99, a value of the column within ``1 / accuracy`` of that rank."""
     shares = ", ".join(f"{percent / 100}D" for percent in range(1, 100))
     sketches = table.selectExpr(
-        "count(*) AS row_count", *(f"percentile_approx({name}, array({shares}), {accuracy}) AS {name}" for name in columns)
+        "count(*) AS row_count",
+        *(f"percentile_approx({name}, array({shares}), {accuracy}) AS {name}" for name in columns),
     )
     listed = sketches.unpivot("row_count", list(columns), "feature", "estimates")
     return listed.selectExpr("*", "posexplode(estimates) AS (position, estimate)").selectExpr(

@@ -124,7 +124,10 @@ def _stage_totals(cells: DataFrame, stages: Mapping[str, tuple[str, str, str]])
 
 
 def detect_outlier_weeks(transactions: DataFrame, reach: int = 4, factor: float = 3.0) -> DataFrame:
-    """Per week, whether its units exceed ``factor`` times the median of the weeks within ``reach``; and its peak day."""
+    """Per week, its peak day and whether its units exceed ``factor`` times the usual ones.
+
+    The usual units are the median of the other weeks at most ``reach`` weeks away, to which each week offers its total.
+    """
     lines = complete_lines(transactions).withColumn("week", week_start("sold_at"))
     # With the weekday negated, the largest struct is the earliest of the days with the most units.
     days = ", ".join(

@@ -22,7 +22,7 @@ from shelfcast.functions.identifiers import require_id
 from shelfcast.functions.rolling import rolling_statistics
 from shelfcast.functions.units import forecast_units
 from shelfcast.operators.ordering import keep_largest
-from shelfcast.operators.selection import recent_total
+from shelfcast.operators.selection import in_recent_months, recent_total
 from shelfcast.operators.timeline import seed_history
 from shelfcast.settings import (
     FIRST_FORECAST_WEEK,
@@ -42,6 +42,7 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 RECENT = tuple(f"recent_{n}" for n in range(1, ROLLING_ROWS + 1))
 MOVING_COLUMNS = ("week", "step", *RECENT)
+IS_HISTORY = f"datediff(origin, week) BETWEEN 1 AND {7 * HISTORY_WEEKS}"
 
 
 def state_of_priority_series(table: DataFrame, options: ForecastOptions = ForecastOptions()) -> DataFrame:
@@ -50,8 +51,8 @@ def state_of_priority_series(table: DataFrame, options: ForecastOptions = Foreca
     One aggregation gives each series both its sales total and its history, so choosing needs no join.
     """
     dated = table.withColumn("origin", F.lit(options.first_week))
-    summary = _summarise_history(dated, recent_total(options.first_month))
-    series = materialize(summary.where("total_qty IS NOT NULL OR last_week IS NOT NULL"))
+    relevant = dated.where(in_recent_months(options.first_month) | F.expr(IS_HISTORY))
+    series = materialize(_summarise_history(relevant, recent_total(options.first_month)))
     chosen = keep_largest(series.where("total_qty IS NOT NULL"), "total_qty", SERIES_KEYS, options.series_limit)
     if options.legacy:
         very_last = series.select(F.max_by("last_price", F.struct("last_week", *SERIES_KEYS)))
@@ -73,21 +74,17 @@ def state_at_origins(table: DataFrame, origins: Sequence[date]) -> DataFrame:
     for origin in origins:
         require_monday(origin, "an origin")
     dated = table.withColumn("origin", F.explode(F.lit(sorted(set(origins)))))
-    history = dated.where(f"datediff(origin, week) BETWEEN 1 AND {7 * HISTORY_WEEKS}")
-    return _starting_state(_summarise_history(history), "origin")
+    return _starting_state(_summarise_history(dated.where(IS_HISTORY)), "origin")
 
 
 def _summarise_history(dated: DataFrame, *also: Column) -> DataFrame:
     """Per origin and series, the ``history`` of quantities, newest first, and its last week and price."""
-
-    def per_week(column: str) -> str:
-        weeks_back = range(1, HISTORY_WEEKS + 1)
-        return ", ".join(f"max(if(week = date_sub(origin, {7 * n}), {column}, NULL))" for n in weeks_back)
-
+    # One fixed-width aggregate per week stays in generated code, which collecting a list would not.
+    weeks = ", ".join(f"max(if(datediff(origin, week) = {7 * n}, qty, NULL))" for n in range(1, HISTORY_WEEKS + 1))
     return dated.groupBy(*SERIES_KEYS, "origin").agg(
-        F.expr(f"array_compact(array({per_week('qty')})) AS history"),
-        F.expr(f"coalesce({per_week('week')}) AS last_week"),
-        F.expr(f"coalesce({per_week('price_lag_1')}) AS last_price"),
+        F.expr(f"array_compact(array({weeks})) AS history"),
+        F.expr(f"max(if({IS_HISTORY}, week, NULL)) AS last_week"),
+        F.expr(f"max_by(price_lag_1, if({IS_HISTORY}, week, NULL)) AS last_price"),
         *also,
     )
 

@@ -22,9 +22,10 @@ def usable_scores(score_log: DataFrame) -> DataFrame:
 
 def run_forecasts(score_log: DataFrame) -> DataFrame:
     """One whole-unit forecast per run, target week and series. The latest score wins, then the highest."""
+    # A maximum of structs is found by sorting, which is fastest with the most varied keys first.
     winners = (
         usable_scores(score_log)
-        .groupBy("run_week", *TARGET_KEYS)
+        .groupBy(*SERIES_KEYS, "target_week", "run_week")
         .agg(F.expr("max(struct(scored_at, log_score)).log_score AS log_score"))
     )
     return winners.select(

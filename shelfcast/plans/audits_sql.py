@@ -12,7 +12,8 @@ from shelfcast.plans.preparation_sql import (
 )
 
 IS_UNKNOWN_STORE = "internal_store_id IS NOT NULL AND NOT EXISTS (FROM stores WHERE pdv = internal_store_id)"
-IS_UNKNOWN_PRODUCT = "internal_product_id IS NOT NULL AND NOT EXISTS (FROM products WHERE produto = internal_product_id)"
+IS_UNKNOWN_PRODUCT = """internal_product_id IS NOT NULL
+    AND NOT EXISTS (FROM products WHERE produto = internal_product_id)"""
 
 _FAILED_ROWS = {
     "pos_transactions": {
@@ -87,7 +88,8 @@ _STAGES = {
 PREPARATION_FUNNEL = "\nUNION ALL\n".join(
     f"""
     SELECT '{stage}' AS stage, count(*) AS row_count,
-           count(DISTINCT (store_id, product_id)) FILTER (store_id IS NOT NULL AND product_id IS NOT NULL) AS series_count,
+           count(DISTINCT (store_id, product_id))
+               FILTER (store_id IS NOT NULL AND product_id IS NOT NULL) AS series_count,
            coalesce(sum(qty), 0) AS total_qty
     FROM ({rows})
     """
@@ -114,8 +116,8 @@ def _drift(name: str) -> str:
     SELECT '{name}' AS feature, avg(v) FILTER (NOT is_valid) AS train_mean, avg(v) FILTER (is_valid) AS valid_mean,
            max(abs(train_share - valid_share)) AS distance
     FROM (SELECT {name} AS v, is_valid,
-                 count(*) FILTER (NOT is_valid) OVER upto / nullif(count(*) FILTER (NOT is_valid) OVER (), 0) AS train_share,
-                 count(*) FILTER (is_valid) OVER upto / nullif(count(*) FILTER (is_valid) OVER (), 0) AS valid_share
+                 count_if(NOT is_valid) OVER upto / nullif(count_if(NOT is_valid) OVER (), 0) AS train_share,
+                 count_if(is_valid) OVER upto / nullif(count_if(is_valid) OVER (), 0) AS valid_share
           FROM holdout WINDOW upto AS (ORDER BY round({name}, 6)))
     """
 

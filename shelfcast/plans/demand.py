@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.jobs.sales import Sales
+from shelfcast.jobs.sales import ALL_COLUMNS, Sales
 from shelfcast.operators import demand, segments
 from shelfcast.operators.lines import weekly_totals
 
@@ -29,11 +29,11 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much holiday weeks lift each product category."""
-    sales = Sales.load(spark, data_dir)
+    sales = Sales.load(spark, data_dir, ALL_COLUMNS)
     return demand.holiday_uplift(sales.modelling_table(), sales.masters)
 
 
 def segment_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual weekly sales per sales region and product category, with subtotals."""
-    sales = Sales.load(spark, data_dir)
+    sales = Sales.load(spark, data_dir, ALL_COLUMNS)
     return segments.weekly_rollup(weekly_totals(sales.transactions), sales.masters)

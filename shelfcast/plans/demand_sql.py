@@ -74,7 +74,8 @@ HOLIDAY_UPLIFT = f"""
 WITH kinds AS (
     SELECT category, has_holiday, count(*) AS n, if(sum(roll_mean_4) > 0, sum(qty) / sum(roll_mean_4), NULL) AS ratio
     FROM ({with_segments(MODELLING_TABLE)}) WHERE week <> DATE '2022-09-05' GROUP BY ALL)
-SELECT category, sum(if(has_holiday, n, 0))::BIGINT AS holiday_rows, sum(if(has_holiday, 0, n))::BIGINT AS ordinary_rows,
+SELECT category, sum(if(has_holiday, n, 0))::BIGINT AS holiday_rows,
+       sum(if(has_holiday, 0, n))::BIGINT AS ordinary_rows,
        max(ratio) FILTER (has_holiday) AS holiday_ratio, max(ratio) FILTER (NOT has_holiday) AS ordinary_ratio,
        if(ordinary_ratio > 0, holiday_ratio / ordinary_ratio, NULL) AS uplift
 FROM kinds GROUP BY category

@@ -1,14 +1,15 @@
 """Forecasts, and what planners make of them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import forecasting
 from shelfcast.jobs.resumable import ResumableRun
-from shelfcast.jobs.sales import Sales, SalesPaths
-from shelfcast.models.boosting import fit_model
+from shelfcast.jobs.sales import ALL_COLUMNS, Sales, SalesPaths
+from shelfcast.jobs.training import run_final_fit
 from shelfcast.models.formula import formula_scorer
 from shelfcast.models.scoring import TreeScorer, forecaster_for
-from shelfcast.models.store import save_model
 from shelfcast.operators import features, planning, segments, timeline
 from shelfcast.operators.recursion import Forecaster, delivery_format, next_week_features, state_of_priority_series
 from shelfcast.plans.defaults import CURRENT_MODEL, QUICK_BUDGET, current_model
@@ -16,8 +17,6 @@ from shelfcast.settings import FEATURES, FIRST_FORECAST_WEEK, PANEL_KEYS, SERIES
 from shelfcast.sources.scratch import materialize, new_folder
 from shelfcast.sources.tables import MODEL_NODES, REQUESTED_PAIRS
 
-HALF_YEAR_WEEKS = 26
-
 
 def _priority_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_of_priority_series(Sales.load(spark, data_dir).modelling_table())
@@ -35,7 +34,7 @@ def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model, then run the forecast job on it. Rows show the score and lag behind each quantity."""
     paths, folder = SalesPaths.under(data_dir), new_folder(spark, "forecast_job")
     table = materialize(Sales.read(spark, paths).modelling_table())
-    save_model(spark, f"{folder}/model", fit_model(table, trees=QUICK_BUDGET.trees))
+    run_final_fit(table, f"{folder}/model", trees=QUICK_BUDGET.trees)
     report = forecasting.run_forecast(spark, paths, f"{folder}/model", f"{folder}/forecast")
     return delivery_format(report.forecast, "log_score", "lag_1")
 
@@ -71,25 +70,21 @@ def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half a year by the exported model, stopped halfway and finished by a second run from the stored weeks."""
     paths, folder = SalesPaths.under(data_dir), new_folder(spark, "long_horizon")
-    options = ForecastOptions(horizon=HALF_YEAR_WEEKS)
-    first = ResumableRun(spark, paths, f"{folder}/work", options, model=current_model(spark, data_dir), weeks_per_pass=7)
-    first.run_until(HALF_YEAR_WEEKS // 2)
-    second = ResumableRun(spark, paths, f"{folder}/work", options, weeks_per_pass=7)
-    return second.run(f"{folder}/forecast", also=("week", "step")).select(*PANEL_KEYS, "step", "quantity")
+    new_run = partial(ResumableRun, spark, paths, f"{folder}/work", ForecastOptions(horizon=26), weeks_per_pass=7)
+    new_run(model=current_model(spark, data_dir)).run_until(week=13)
+    return new_run().run(f"{folder}/forecast", also=("week", "step")).select(*PANEL_KEYS, "step", "quantity")
 
 
 def train_forecast_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast of a job that was stopped after training and after week two, beside an uninterrupted one."""
     paths, folder = SalesPaths.under(data_dir), new_folder(spark, "train_and_forecast")
-
-    def restart() -> ResumableRun:
-        return ResumableRun(spark, paths, f"{folder}/work", trees=QUICK_BUDGET.trees)
-
-    restart().run_until(week=0)
-    restart().run_until(week=2)
-    resumed = restart().run(f"{folder}/forecast")
+    new_run = partial(ResumableRun, spark, paths, f"{folder}/work", trees=QUICK_BUDGET.trees)
+    new_run().run_until(week=0)
+    new_run().run_until(week=2)
+    resumed = new_run().run(f"{folder}/forecast")
     straight = forecasting.run_forecast(spark, paths, f"{folder}/work/model", f"{folder}/straight").delivered
-    return resumed.join(straight.withColumnRenamed("quantity", "straight_quantity"), ["week_number", *SERIES_KEYS], "full")
+    keys = ["week_number", *SERIES_KEYS]
+    return resumed.join(straight.withColumnRenamed("quantity", "straight_quantity"), keys, "full")
 
 
 def requested_pairs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +111,7 @@ def price_scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported model's forecast as planned units and revenue per week, sales region and product category."""
-    sales = Sales.load(spark, data_dir)
+    sales = Sales.load(spark, data_dir, ALL_COLUMNS)
     panel = materialize(sales.panel())
     prices = segments.latest_prices(panel, before=FIRST_FORECAST_WEEK)
     priced = state_of_priority_series(features.modelling_table(panel)).join(prices, list(SERIES_KEYS), "left")

@@ -120,7 +120,9 @@ LONG_HORIZON_FORECAST = f"""
 SELECT week, store_id, product_id, step, quantity FROM ({recursion(_PRIORITY_START, by_trees=True, horizon=26)})
 """
 
-FUTURE_WEEKS = f"SELECT DATE '2023-01-02' + unnest([0, 7, 14, 21, 28]) AS week, store_id, product_id FROM ({TOP_SERIES})"
+FUTURE_WEEKS = f"""
+SELECT DATE '2023-01-02' + unnest([0, 7, 14, 21, 28]) AS week, store_id, product_id FROM ({TOP_SERIES})
+"""
 
 FORECAST_TIMELINE = f"""
 WITH history AS ({SEED_ROWS}),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.preparation import run_cleaning, run_preparation, write_holdout_matrix
-from shelfcast.jobs.sales import Sales, SalesPaths
+from shelfcast.jobs.sales import ALL_COLUMNS, Sales, SalesPaths
 from shelfcast.operators import features, lines, selection
 from shelfcast.settings import PANEL_KEYS
 from shelfcast.sources.scratch import new_folder
@@ -12,7 +12,7 @@ from shelfcast.sources.tables import LOCAL_HOLIDAYS, TRANSACTIONS
 
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line with its store's and product's attributes; an id listed twice doubles its lines."""
-    return Sales.load(spark, data_dir).enriched()
+    return Sales.load(spark, data_dir, ALL_COLUMNS).enriched()
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def calendar_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each panel row, the regional holidays that its store observes in that week."""
-    sales = Sales.load(spark, data_dir)
+    sales = Sales.load(spark, data_dir, ALL_COLUMNS)
     keys = sales.panel().select(*PANEL_KEYS)
     return features.with_local_holidays(keys, sales.masters.stores, LOCAL_HOLIDAYS.load(spark, data_dir))
 

@@ -75,7 +75,8 @@ FROM series WINDOW run AS (PARTITION BY run_week) QUALIFY error_rank <= 100
 
 FORECAST_SERVICE_LEVELS = f"""
 WITH forecasts AS (SELECT *, max(run_week) OVER () AS newest FROM ({with_actuals(PUBLISH_FORECAST_RUNS)})),
-ratios AS (SELECT step, greatest(actual, 0) / quantity AS ratio FROM forecasts WHERE quantity > 0 AND target_week < newest),
+ratios AS (
+    SELECT step, greatest(actual, 0) / quantity AS ratio FROM forecasts WHERE quantity > 0 AND target_week < newest),
 sorted AS (SELECT step, list(ratio ORDER BY ratio) AS ratios, count(*) AS n FROM ratios GROUP BY step)
 SELECT target_week, store_id, product_id, step, quantity,
        quantity * ratios[(80 * n + 99) // 100] AS p80_qty, quantity * ratios[(95 * n + 99) // 100] AS p95_qty

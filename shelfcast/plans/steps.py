@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import calendar, metrics, units
 from shelfcast.jobs.forecasting import deliver_forecast
-from shelfcast.jobs.sales import Sales
+from shelfcast.jobs.sales import ALL_COLUMNS, Sales
 from shelfcast.models.evaluation import with_predictions
 from shelfcast.models.formula import formula_scorer
 from shelfcast.models.scoring import TreeScorer
@@ -40,18 +40,18 @@ def _predicted_validation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines as they are read, once the schemas of all three inputs have passed their check."""
-    return Sales.load(spark, data_dir).transactions
+    return Sales.load(spark, data_dir, ALL_COLUMNS).transactions
 
 
 def join_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines with their store's attributes."""
-    sales = Sales.load(spark, data_dir)
+    sales = Sales.load(spark, data_dir, ALL_COLUMNS)
     return sales.masters.join_stores(sales.transactions)
 
 
 def join_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines with their product's attributes."""
-    sales = Sales.load(spark, data_dir)
+    sales = Sales.load(spark, data_dir, ALL_COLUMNS)
     return sales.masters.join_products(sales.transactions)
 
 

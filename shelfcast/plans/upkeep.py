@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import upkeep
-from shelfcast.jobs.sales import Sales
+from shelfcast.jobs.sales import ALL_COLUMNS, Sales
 from shelfcast.operators.corrections import as_correctable
 from shelfcast.operators.lines import with_float_value
 from shelfcast.operators.runs import run_forecasts, run_weeks
@@ -45,7 +45,7 @@ def weekly_sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modelling_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that change when the modelling table stored on 26 December takes in all later loads."""
-    sales = Sales.load(spark, data_dir)
+    sales = Sales.load(spark, data_dir, ALL_COLUMNS)
     store = upkeep.ModellingStore(spark, new_folder(spark, "modelling_store"), sales.masters)
     store.rebuild(sales.transactions.where("loaded_at < DATE '2022-12-26'"))
     return store.refresh(sales.transactions.where("loaded_at >= DATE '2022-12-26'"), batch="since 2022-12-26")

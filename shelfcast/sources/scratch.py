@@ -39,3 +39,9 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     file_system, location = hadoop_path(spark, folder)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage in the shared folder. Unlike ``materialize``, this keeps the partitions and their row order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

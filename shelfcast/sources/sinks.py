@@ -1,5 +1,6 @@
 """Writing results as plain Parquet that any tool can read."""
 
+import re
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -8,9 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.errors import ShelfcastError
+from shelfcast.sources import files
+
+# Data files, partition folders, and the markers and staging folders of a finished or interrupted write.
+WRITTEN_BY_SPARK = re.compile(r"\.?part-|\w+=|\.?_SUCCESS|_temporary$|\.spark-staging")
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` in place of any earlier output at ``path``, and return them as read back."""
+    """Write ``rows`` in place of an earlier output at ``path``, and return them as read back.
+
+    A path that holds anything else is refused, so that a mistyped argument cannot destroy inputs or models.
+    """
+    foreign = [name for name in files.names(rows.sparkSession, f"{path}/*") if not WRITTEN_BY_SPARK.match(name)]
+    if foreign or files.is_file(rows.sparkSession, path):
+        raise ShelfcastError(f"refusing to replace {path}: it is not the output of an earlier run")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return _read_back(rows, path)

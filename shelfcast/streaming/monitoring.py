@@ -21,9 +21,11 @@ SPIKE_FACTOR = 10
 
 
 def find_spikes(daily: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
-    """The store days whose units exceed ``factor`` times the mean of the store's selling days in the four weeks before."""
+    """The days on which a store sold over ``factor`` times the mean of its selling days in the four weeks before."""
     base = Window.partitionBy("store_id").orderBy(F.unix_date("sale_day")).rangeBetween(-7 * BASE_WEEKS, -1)
-    compared = daily.withColumns({"base_days": F.count("*").over(base).cast("int"), "base_qty": F.sum("qty").over(base)})
+    compared = daily.withColumns(
+        {"base_days": F.count("*").over(base).cast("int"), "base_qty": F.sum("qty").over(base)}
+    )
     return compared.where(f"base_days >= {MIN_BASE_DAYS} AND base_qty > 0 AND qty * base_days > {factor} * base_qty")
 
 
@@ -37,14 +39,14 @@ class SpikeAlertStream(TableStream):
         self._factor = factor
 
     def absorb(self, batch: DataFrame, delivery: Delivery) -> None:
-        """Add the batch to the daily units, and judge anew every week whose days or base it touched."""
+        """Add the batch to the daily units, and check again every week whose days or base it touched."""
         days = complete_lines(batch).groupBy("store_id", F.expr("to_date(sold_at) AS sale_day"))
         units = days.agg(F.expr("sum(quantity) AS qty"))
         self._daily.merge(units, lambda stored, more: add_totals(stored, more, STORE_DAY), delivery)
         reach = [timedelta(weeks=weeks) for weeks in range(BASE_WEEKS + 1)]
-        judged = {date.fromisoformat(week) + ahead for week in self._daily.version().changed for ahead in reach}
-        spikes = find_spikes(self._daily.read({week - back for week in judged for back in reach}), self._factor)
-        self.alerts.replace(spikes.where(week_start("sale_day").isin(sorted(judged))), judged)
+        affected = {date.fromisoformat(week) + ahead for week in self._daily.version().changed for ahead in reach}
+        spikes = find_spikes(self._daily.read({week - back for week in affected for back in reach}), self._factor)
+        self.alerts.replace(spikes.where(week_start("sale_day").isin(sorted(affected))), affected)
 
     def result(self) -> DataFrame:
         """The standing alerts, each with the base it was measured against."""
@@ -74,7 +76,9 @@ class AccuracyStream(TableStream):
         self._series.merge(news, lambda stored, more: add_totals(stored, more, TARGET_KEYS, score="max"), delivery)
         weeks = self._series.version().changed
         forecasts = self._series.read(weeks).where("score IS NOT NULL")
-        compared = forecasts.withColumns({"quantity": forecast_units("score.log_score"), "actual": F.zeroifnull("actual")})
+        compared = forecasts.withColumns(
+            {"quantity": forecast_units("score.log_score"), "actual": F.zeroifnull("actual")}
+        )
         figures = compared.groupBy("target_week", "store_id").agg(
             F.expr("count(*) AS series_count"),
             F.expr("sum(quantity) AS forecast_qty"),

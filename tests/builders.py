@@ -105,7 +105,8 @@ def random_model(seed: int, trees: int, depth: int, split_chance: float = 0.8) -
         feature = chance.choice(FEATURES)
         # Whole thresholds meet feature values exactly, except where rounding noise could decide the way.
         threshold = 0 if feature == "has_holiday" else chance.randint(-1, 12)
-        nodes.append(Node(tree_no, node_no, feature, threshold + 0.013 * (feature in ("roll_std_4", "price_lag_1")), value))
+        threshold += 0.013 if feature in ("roll_std_4", "price_lag_1") else 0.0
+        nodes.append(Node(tree_no, node_no, feature, threshold, value))
         grow(tree_no, 2 * node_no)
         grow(tree_no, 2 * node_no + 1)
 
@@ -183,7 +184,8 @@ def _odd_lines(chance: random.Random, pairs: list[tuple[int, int]]) -> list[tupl
                 loaded = chance.choice([sold] * 6 + [week + timedelta(weeks=late) for late in (-1, 1, 2, 9)])
                 quantity = chance.choice([-3.0, 0.0, 0.25, 1.0, 2.0, 3.0, 3.0, 5.0, 8.0, 11.5, 400.0])
                 value = Decimal(chance.choice([-150, 0, *range(100, 6000, 370)])) / 100
-                fields = [field if chance.random() > 0.02 else None for field in (sold, store, product, quantity, value)]
+                sale = (sold, store, product, quantity, value)
+                fields = [field if chance.random() > 0.02 else None for field in sale]
                 lines += [(*fields, loaded)] * chance.choice([1, 1, 1, 2])
     return lines + [line("2022-12-14", 0, 7, 0.25, 0.01)] * (len(lines) // 2)
 

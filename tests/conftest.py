@@ -55,7 +55,7 @@ def small_data() -> str:
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    """About 70,000 sales lines, enough to judge a model on."""
+    """About 70,000 sales lines, enough to measure a model on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

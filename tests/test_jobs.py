@@ -38,7 +38,9 @@ def test_without_a_model_nothing_is_written(spark, paths, odd_data, tmp_path):
     with pytest.raises(ModelNotFoundError, match="run the training job first"):
         forecasting.run_forecast(spark, paths, f"{tmp_path}/model", f"{tmp_path}/out")
     with pytest.raises(ModelNotFoundError, match="retired"):
-        forecasting.run_exported_model_forecast(spark, paths, MODEL_NODES.path_in(odd_data), "retired", f"{tmp_path}/out")
+        forecasting.run_exported_model_forecast(
+            spark, paths, MODEL_NODES.path_in(odd_data), "retired", f"{tmp_path}/out"
+        )
     assert not list(tmp_path.iterdir())
 
 
@@ -55,10 +57,8 @@ def test_a_forecast_replaces_the_earlier_one_unless_its_input_is_unusable(spark,
 
 def test_bare_inputs_with_text_ids_and_plain_dates_can_be_forecast(spark, model_path, tmp_path):
     weeks, store = mondays(day("11-07"), 8), str(INEXACT_ID)
-    lines = [
-        {"transaction_date": week, "internal_store_id": store, "internal_product_id": "7", "quantity": 2, "net_value": 3.5}
-        for week in weeks
-    ]
+    sale = {"internal_store_id": store, "internal_product_id": "7", "quantity": 2, "net_value": 3.5}
+    lines = [{"transaction_date": week, **sale} for week in weeks]
     paths = SalesPaths.under(str(tmp_path))
     pq.write_table(pa.Table.from_pylist(lines), paths.transactions)
     pq.write_table(pa.table({"pdv": [store]}), paths.stores)
@@ -86,8 +86,8 @@ def test_a_run_that_dies_at_every_stage_still_finishes_without_redoing_work(spar
             raise KeyboardInterrupt
         append(journal, record)
 
-    fits = Mock(wraps=resumable.fit_model)
-    monkeypatch.setattr(resumable, "fit_model", fits)
+    fits = Mock(wraps=resumable.run_final_fit)
+    monkeypatch.setattr(resumable, "run_final_fit", fits)
     monkeypatch.setattr(Journal, "append", fail_every_other_time)
     options = ForecastOptions(horizon=2)
     job = resumable.ResumableRun(spark, paths, f"{tmp_path}/work", options, trees=2)
@@ -107,7 +107,8 @@ def test_a_run_resumes_from_its_folder_alone_and_only_with_its_own_options(spark
     with pytest.raises(ShelfcastError, match="other options"):
         resumable.ResumableRun(spark, gone, work, ForecastOptions(legacy=True)).run(f"{tmp_path}/out")
     resumed = resumable.ResumableRun(spark, gone, work, weeks_per_pass=2).run(f"{tmp_path}/out")
-    assert values(resumed) == values(forecasting.run_forecast(spark, paths, model_path, f"{tmp_path}/straight").delivered)
+    straight = forecasting.run_forecast(spark, paths, model_path, f"{tmp_path}/straight")
+    assert values(resumed) == values(straight.delivered)
 
 
 def test_sales_from_an_origin_on_never_affect_its_forecasts(spark, odd_data, tmp_path):
@@ -115,10 +116,12 @@ def test_sales_from_an_origin_on_never_affect_its_forecasts(spark, odd_data, tmp
     tripled = F.expr(f"if(transaction_date >= DATE '{origin}', 3 * quantity + 1, quantity)")
     altered = Sales(sales.transactions.withColumn("quantity", tripled), sales.masters)
     usual = replay_with_refits(sales, [origin, day("2020-01-06")], f"{tmp_path}/usual", trees=2)
-    other = replay_with_refits(altered, [origin, day("11-28")], f"{tmp_path}/other", trees=2).where(F.col("origin") == origin)
+    both = replay_with_refits(altered, [origin, day("11-28")], f"{tmp_path}/other", trees=2)
+    other = both.where(F.col("origin") == origin)
     assert values(usual, *SERIES_KEYS, "step", "log_score") == values(other, *SERIES_KEYS, "step", "log_score")
     assert values(usual, "actual_qty") != values(other, "actual_qty")
-    assert values(spark.read.parquet(f"{tmp_path}/usual/accuracy"), "origin", "step") == [(origin, n) for n in range(1, 6)]
+    accuracy = spark.read.parquet(f"{tmp_path}/usual/accuracy")
+    assert values(accuracy, "origin", "step") == [(origin, step) for step in range(1, 6)]
 
 
 def test_the_command_line_trains_and_then_forecasts(spark, odd_data, tmp_path, capsys):

@@ -66,7 +66,7 @@ def test_a_sample_is_drawn_before_the_first_shuffle(spark, small_data):
     assert re.search(r"Filter .*xxhash64\(42, internal_store_id", plan_of(preparation.series_sample(spark, small_data)))
 
 
-@pytest.mark.parametrize(("model", "python_steps"), [(formula_scorer, 0), (random_model(1, 2, 2), 1)], ids=["sql", "trees"])
+@pytest.mark.parametrize(("model", "python_steps"), [(formula_scorer, 0), (random_model(1, trees=2, depth=2), 1)])
 def test_the_recursion_needs_no_shuffle(sales, model, python_steps):
     plan = plan_of(forecaster_for(model).forecast(state_of_priority_series(sales.modelling_table())))
     assert "Exchange" not in plan

@@ -90,11 +90,11 @@ def test_features_count_rows_rather_than_calendar_weeks(table):
 
 
 def test_a_week_never_leaks_into_its_own_or_earlier_features(spark):
-    weeks = mondays(day("01-03"), 9)
-    usual, changed = (
-        values(features.modelling_table(report_frame(spark, series(1, 1, weeks, sold), PANEL_SCHEMA)), "week", *FEATURES)
-        for sold in ([3, 1, 4, 1, 5, 9, 2, 6, 5], [3, 1, 4, 1, 5, 9, 200, 6, 5])
-    )
+    def features_of(sold):
+        panel = report_frame(spark, series(1, 1, mondays(day("01-03"), 9), sold), PANEL_SCHEMA)
+        return values(features.modelling_table(panel), "week", *FEATURES)
+
+    usual, changed = features_of([3, 1, 4, 1, 5, 9, 2, 6, 5]), features_of([3, 1, 4, 1, 5, 9, 200, 6, 5])
     assert [before == after for before, after in zip(usual, changed, strict=True)] == [True, True, True, False, False]
 
 
@@ -103,7 +103,8 @@ def test_series_keys_lags_and_window_are_parameters(spark):
     panel = report_frame(spark, [*rows, (day("01-31"), None, 9.0)], "week date, category string, qty double")
     history = features.with_history(panel, keys=["category"], lags=[3], window=2)
     assert history.columns[3:] == ["lag_3", "roll_mean_2", "roll_std_2", "roll_min_2", "roll_max_2"]
-    assert values(history, "qty", "lag_3", "roll_mean_2")[1:] == [(1, None, None), (2, None, 0.5), (3, 0, 1.5), (9, None, None)]
+    expected = [(0, None, None), (1, None, None), (2, None, 0.5), (3, 0, 1.5), (9, None, None)]
+    assert values(history, "qty", "lag_3", "roll_mean_2") == expected
     with pytest.raises(ValueError, match="leak"):
         features.with_history(panel, keys=["category"], lags=[0])
 

@@ -68,7 +68,8 @@ def test_the_loss_curve_follows_the_trees(rows):
 
 def test_contributions_lead_from_the_base_to_the_score(rows):
     explained = TreeScorer(LONG_MODEL).explain(rows).groupBy("store_id", "base_score", "log_score").sum("contribution")
-    assert [base + credit for _, base, _, credit in values(explained)] == [sum(leaf_values(LONG_MODEL, r)) for r in ROWS]
+    scores = [sum(leaf_values(LONG_MODEL, row)) for row in ROWS]
+    assert [base + credit for _, base, _, credit in values(explained)] == scores
 
 
 def test_a_node_without_feature_or_threshold_is_a_leaf_and_missing_values_go_right():

@@ -13,7 +13,7 @@ from shelfcast.errors import InputError, ShelfcastError
 from shelfcast.operators.lines import add_totals
 from shelfcast.sources.files import Journal
 from shelfcast.sources.scratch import materialize, shared_folder
-from shelfcast.sources.sinks import report_frame
+from shelfcast.sources.sinks import report_frame, write_table
 from shelfcast.sources.tables import TRANSACTIONS
 from shelfcast.sources.versioned import Delivery, VersionedTable
 from tests.builders import PANEL_SCHEMA, arrow_table, day, line, series, values
@@ -59,6 +59,17 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         shared_folder(session)
 
 
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    write_table(weekly(spark, first=1, second=2), f"{tmp_path}/out", partition_by=["week"])
+    assert write_table(weekly(spark, third=3), f"{tmp_path}/out").count() == 1
+    assert write_table(weekly(spark, first=1, second=2), f"{tmp_path}/out").count() == 2
+    (tmp_path / "notes.txt").write_text("keep")
+    for precious in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ShelfcastError, match="refusing to replace"):
+            write_table(weekly(spark, first=1), str(precious))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_journal_ignores_half_written_records(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     assert journal.latest() is None

@@ -1,4 +1,4 @@
-"""Queries that train have no single right result. They are judged by their accuracy on held-out weeks."""
+"""Queries that train have no single right result. They are checked by their accuracy on held-out weeks."""
 
 import numpy as np
 import pandas as pd
@@ -117,7 +117,8 @@ def test_quantile_model(run, train, valid):
 
 
 def test_model_promotion(run, medium_data, valid, baseline_wmape):
-    current = run_sql(evaluation_sql.SCORE_ROWS, medium_data).to_pandas().rename(columns={"predicted_qty": "current_qty"})
+    scored = run_sql(evaluation_sql.SCORE_ROWS, medium_data).to_pandas()
+    current = scored.rename(columns={"predicted_qty": "current_qty"})
     result = aligned(run(training.model_promotion), valid[KEYS].merge(current))
     new_error, current_error = ((result.qty - result[name]).abs().sum() for name in ("new_qty", "current_qty"))
     assert set(result.promoted) == {new_error < current_error}

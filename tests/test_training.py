@@ -55,8 +55,7 @@ def test_patience_ends_the_search_for_the_best_tree(curve, patience, best):
 
 
 def test_the_exported_trees_score_like_the_fitted_ones(holdout):
-    with boosting.training_matrix(holdout.train) as matrix:
-        fitted = boosting.boosting_estimator(TreeSettings(), trees=3).fit(matrix)
+    fitted = boosting.boosting_estimator(TreeSettings(), trees=3).fit(boosting.training_matrix(holdout.train))
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(holdout.valid)
     scored = TreeScorer(boosting.to_ensemble(fitted))(fitted.transform(assembled))
     assert scored.where("abs(prediction - log_score) > 1e-12").isEmpty()
@@ -75,11 +74,12 @@ def test_training_needs_rows(holdout):
 def test_a_fit_that_stops_improving_ends_long_before_the_limit(holdout, monkeypatch):
     estimators = Mock(wraps=boosting.boosting_estimator)
     monkeypatch.setattr(boosting, "boosting_estimator", estimators)
-    with boosting.training_matrix(holdout.train) as matrix:
-        fit = boosting.fit_early_stopping(matrix, holdout.valid, TreeSettings(learning_rate=1), Budget(patience=2))
+    matrix = boosting.training_matrix(holdout.train)
+    fit = boosting.fit_early_stopping(matrix, holdout.valid, TreeSettings(learning_rate=1), Budget(patience=2))
     assert len(fit.curve) == fit.best_trees + 2
     assert sum(call.args[1] for call in estimators.call_args_list) < 40
-    assert values(TreeScorer(fit.model).loss_curve(holdout.valid))[-1] == (fit.best_trees, pytest.approx(min(fit.curve)))
+    delivered_curve = values(TreeScorer(fit.model).loss_curve(holdout.valid))
+    assert delivered_curve[-1] == (fit.best_trees, pytest.approx(min(fit.curve)))
 
 
 def test_proposals_differ_repeat_and_stay_in_range():

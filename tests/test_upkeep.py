@@ -2,7 +2,7 @@
 
 from shelfcast.functions.calendar import mondays
 from shelfcast.jobs import upkeep
-from shelfcast.jobs.sales import Sales
+from shelfcast.jobs.sales import ALL_COLUMNS, Sales
 from shelfcast.operators.corrections import as_correctable
 from shelfcast.operators.runs import run_forecasts, run_weeks
 from shelfcast.plans import preparation_sql, upkeep_sql
@@ -17,7 +17,8 @@ def test_late_lines_join_their_own_week_and_a_repeated_batch_counts_once(spark,
     spring = transactions(spark, line("2022-03-30", 1, 1, -1.0, 0.1), line("2022-04-04", 1, 1, 5.0, 9))
     for lines, batch in ((winter, "01-01"), (spring, "04-01"), (winter, "01-01"), (spring, "04-01")):
         upkeep.merge_sales_batch(VersionedTable(spark, str(tmp_path)), lines, day(batch))
-    assert values(VersionedTable(spark, str(tmp_path)).read(), "week", "qty", "line_count", "first_batch", "last_batch") == [
+    stored = VersionedTable(spark, str(tmp_path)).read()
+    assert values(stored, "week", "qty", "line_count", "first_batch", "last_batch") == [
         (day("03-28"), 3, 3, day("01-01"), day("04-01")),
         (day("04-04"), 5, 1, day("04-01"), day("04-01")),
     ]
@@ -41,7 +42,7 @@ def test_a_backfill_replaces_its_range_and_nothing_else(spark, tmp_path):
 
 
 def test_a_refresh_gives_the_table_of_all_lines_and_repeating_it_changes_nothing(spark, odd_data, tmp_path):
-    sales = Sales.load(spark, odd_data)
+    sales = Sales.load(spark, odd_data, ALL_COLUMNS)
     store = upkeep.ModellingStore(spark, str(tmp_path), sales.masters)
     store.rebuild(sales.transactions.where("loaded_at < DATE '2022-09-01'"))
     later = sales.transactions.where("loaded_at >= DATE '2022-09-01'")
