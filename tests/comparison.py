@@ -1,16 +1,30 @@
 """Comparing Spark results with SQL that DuckDB runs over the same files."""
 
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module, util
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.plans.catalog import Query
 from shelfcast.sources.tables import ALL_TABLES
 
+# Nothing is broadcast and no partitions are merged.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def run_queries(spark: SparkSession, queries: Iterable[Query], data_dir: str) -> dict[str, Future[pa.Table]]:
+    """The finished result or failure of each query, by name. They run side by side, as none fills the machine."""
+    with ThreadPoolExecutor(4) as pool:
+        return {query.__name__: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+
 
 def sql_of(query: Query) -> str | None:
     """The SQL that lies beside a ready-made query, if its result can be stated exactly."""

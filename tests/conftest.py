@@ -7,6 +7,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import odd_tables, write_tables
+from tests.comparison import AS_ON_A_CLUSTER
+
+MANY_SHORT_QUERIES = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 @pytest.fixture(scope="session")
@@ -14,10 +23,9 @@ def spark() -> SparkSession:
     """A local session in a time zone with daylight saving, on which no result may depend."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "6g")
+        .config(map=MANY_SHORT_QUERIES)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Santiago")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -42,9 +50,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_on_a_cluster(configure: Callable[[str, str], None]) -> None:
-    """Makes small inputs take the paths of large ones: nothing is broadcast and no partitions are merged."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    """Makes small inputs take the paths of large ones for the length of one test."""
+    for key, value in AS_ON_A_CLUSTER.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

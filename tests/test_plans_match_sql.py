@@ -4,19 +4,45 @@ import pytest
 
 from shelfcast.plans import steps
 from shelfcast.plans.catalog import all_queries
-from tests.comparison import assert_same_rows, run_sql, sql_of
+from tests.comparison import AS_ON_A_CLUSTER, assert_same_rows, run_queries, run_sql, sql_of
 
 EXACT = {name: query for name, query in all_queries().items() if sql_of(query)}
 WHOLE_JOBS = [name for name, query in EXACT.items() if query.__module__ != steps.__name__]
 
 
+def selected(request):
+    """The queries of the tests in this run that use the requesting fixture."""
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    return [EXACT[item.callspec.params["name"]] for item in users]
+
+
+@pytest.fixture(scope="module")
+def typical_results(request, spark, small_data):
+    return run_queries(spark, selected(request), small_data)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_data):
+    session = spark.newSession()
+    for key, value in AS_ON_A_CLUSTER.items():
+        session.conf.set(key, value)
+    return run_queries(session, selected(request), odd_data)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_on_typical_data(spark, small_data, name):
-    assert_same_rows(EXACT[name](spark, small_data), run_sql(sql_of(EXACT[name]), small_data))
+def test_on_typical_data(typical_results, small_data, name):
+    assert_same_rows(typical_results[name].result(), run_sql(sql_of(EXACT[name]), small_data))
 
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_odd_data_without_broadcasts(spark, odd_data, as_on_a_cluster, name):
+def test_on_odd_data_without_broadcasts(odd_results, odd_data, name):
     expected = run_sql(sql_of(EXACT[name]), odd_data)
     assert expected.num_rows > 0
-    assert_same_rows(EXACT[name](spark, odd_data), expected)
+    assert_same_rows(odd_results[name].result(), expected)
+
+
+@pytest.mark.parametrize("change", ["id + 1, 0.5", "id, 0.500001", "id, NULL", "id::INT, 0.5", "0::BIGINT, 0.5"])
+def test_the_comparison_notices_small_differences(change, tmp_path):
+    rows = "SELECT id, value::DOUBLE AS value FROM (SELECT {} FROM range(2) t(id)) t(id, value)"
+    with pytest.raises(AssertionError):
+        assert_same_rows(run_sql(rows.format(change), str(tmp_path)), run_sql(rows.format("id, 0.5"), str(tmp_path)))

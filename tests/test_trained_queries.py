@@ -4,9 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfcast.plans import evaluation_sql, forecasts, forecasts_sql, preparation_sql, training
+from shelfcast.plans import evaluation_sql, forecasts_sql, preparation_sql
+from shelfcast.plans.catalog import all_queries
 from shelfcast.settings import FEATURES, PANEL_KEYS, SERIES_KEYS
-from tests.comparison import run_sql
+from tests.comparison import run_queries, run_sql
 
 KEYS = list(PANEL_KEYS)
 
@@ -36,9 +37,20 @@ def baseline_wmape(train, valid):
     return (valid.qty - train.qty.median()).abs().sum() / valid.qty.abs().sum()
 
 
+def query_name(test):
+    return test.name.removeprefix("test_")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, medium_data):
+    tests = (item for item in request.session.items if item.module is request.module)
+    return run_queries(spark, [all_queries()[query_name(test)] for test in tests], medium_data)
+
+
 @pytest.fixture
-def run(spark, medium_data):
-    return lambda query: query(spark, medium_data).toArrow().to_pandas()
+def result(request, results):
+    """The rows of the query that the test is named after."""
+    return results[query_name(request.node)].result().to_pandas()
 
 
 def aligned(result, rows):
@@ -53,50 +65,47 @@ def rank_correlation(first, second):
     return first.rank().corr(second.rank())
 
 
-def test_training_job(run, valid, baseline_mae):
-    result = aligned(run(training.training_job), valid)
+def test_training_job(result, valid, baseline_mae):
+    result = aligned(result, valid)
     assert (result.label - result.holdout_score).abs().mean() <= 0.8 * baseline_mae
     assert (result.label - result.final_score).abs().mean() <= 0.8 * baseline_mae
 
 
-def test_tune_model(run, train, valid, baseline_wmape):
-    result = run(training.tune_model)
+def test_tune_model(result, train, valid, baseline_wmape):
     assert list(result.trial_no) == [1, 2, 3]
     [best] = result[result.is_best].itertuples()
     assert best.wmape == result.wmape.min() < baseline_wmape == pytest.approx(best.baseline_wmape)
     assert (best.train_rows, best.valid_rows) == (len(train), len(valid))
 
 
-def test_adaptive_search(run, baseline_wmape):
-    result = run(training.adaptive_search)
+def test_adaptive_search(result, baseline_wmape):
     [best] = result[result.is_best].itertuples()
     assert best.wmape == result[~result.abandoned].wmape.min() < baseline_wmape
 
 
-def test_fit_early_stopping(run, baseline_mae):
-    result = run(training.fit_early_stopping)
+def test_fit_early_stopping(result, baseline_mae):
     [best] = result[result.is_best].itertuples()
     assert list(result.round_no) == list(range(1, min(best.round_no + best.patience, best.tree_limit) + 1))
     assert best.log_mae == result.log_mae.min() <= 0.8 * baseline_mae
     assert best.baseline_mae == pytest.approx(baseline_mae)
 
 
-def test_fit_final_model(run, table):
-    result = aligned(run(training.fit_final_model), table)
+def test_fit_final_model(result, table):
+    result = aligned(result, table)
     assert result.log_score.equals(result.reloaded_score)
     assert (result.label - result.log_score).abs().mean() <= 0.8 * (table.label - table.label.median()).abs().mean()
     assert result.groupby([table[name] for name in FEATURES]).log_score.nunique().max() == 1
 
 
-def test_category_models(run, train, valid, baseline_mae):
-    result = aligned(run(training.category_models), valid)
+def test_category_models(result, train, valid, baseline_mae):
+    result = aligned(result, valid)
     assert (result.label - result.log_score).abs().mean() <= 0.8 * baseline_mae
     assert set(result[result.model_scope == "global"].train_rows) == {len(train)}
     assert result[result.model_scope == "category"].train_rows.between(500, len(train) - 1).all()
 
 
-def test_feature_importance(run, valid):
-    result = run(training.feature_importance).set_index("feature")
+def test_feature_importance(result, valid):
+    result = result.set_index("feature")
     assert sorted(result.index) == sorted(FEATURES)
     assert set(result.valid_rows) == {len(valid)}
     assert result.sort_values("importance_rank").importance.is_monotonic_decreasing
@@ -104,8 +113,8 @@ def test_feature_importance(run, valid):
     assert result.importance.idxmax().startswith(("lag_", "roll_"))
 
 
-def test_quantile_model(run, train, valid):
-    result = aligned(run(training.quantile_model), valid)
+def test_quantile_model(result, train, valid):
+    result = aligned(result, valid)
 
     def pinball_loss(level, score):
         return np.maximum(level * (valid.label - score), (1 - level) * (score - valid.label)).mean()
@@ -116,17 +125,17 @@ def test_quantile_model(run, train, valid):
         assert pinball_loss(level, score) < pinball_loss(level, train.label.quantile(level))
 
 
-def test_model_promotion(run, medium_data, valid, baseline_wmape):
+def test_model_promotion(result, medium_data, valid, baseline_wmape):
     scored = run_sql(evaluation_sql.SCORE_ROWS, medium_data).to_pandas()
     current = scored.rename(columns={"predicted_qty": "current_qty"})
-    result = aligned(run(training.model_promotion), valid[KEYS].merge(current))
+    result = aligned(result, valid[KEYS].merge(current))
     new_error, current_error = ((result.qty - result[name]).abs().sum() for name in ("new_qty", "current_qty"))
     assert set(result.promoted) == {new_error < current_error}
     assert new_error / result.qty.abs().sum() < baseline_wmape
 
 
-def test_refit_backtest(run, table):
-    result = run(training.refit_backtest).sort_values("step")
+def test_refit_backtest(result, table):
+    result = result.sort_values("step")
     for origin, rows in result.groupby("origin"):
         known = table[table.week < origin]
         history = known[known.week >= origin - pd.Timedelta(weeks=4)].groupby(list(SERIES_KEYS)).qty
@@ -137,8 +146,8 @@ def test_refit_backtest(run, table):
         assert rank_correlation(full.quantity, full["mean"]) > 0.7
 
 
-def test_forecast_job(run, medium_data):
-    result = run(forecasts.forecast_job).sort_values("week_number")
+def test_forecast_job(result, medium_data):
+    result = result.sort_values("week_number")
     features = run_sql(forecasts_sql.STEP_FEATURES, medium_data).to_pandas()
     assert len(result) == 5 * len(features)
     assert (result.quantity == np.rint(np.expm1(result.log_score)).clip(0)).all()
@@ -149,7 +158,6 @@ def test_forecast_job(run, medium_data):
     assert rank_correlation(full.log_score, full.roll_mean_4) > 0.7
 
 
-def test_train_forecast_restart(spark, small_data):
-    result = forecasts.train_forecast_restart(spark, small_data).toArrow().to_pandas()
-    assert len(result) == 5 * run_sql(forecasts_sql.STEP_FEATURES, small_data).num_rows
+def test_train_forecast_restart(result, medium_data):
+    assert len(result) == 5 * run_sql(forecasts_sql.STEP_FEATURES, medium_data).num_rows
     assert result.quantity.equals(result.straight_quantity)
