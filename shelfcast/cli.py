@@ -6,6 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -13,15 +14,25 @@ from shelfcast.errors import ShelfcastError
 from shelfcast.jobs.forecasting import run_exported_model_forecast, run_forecast
 from shelfcast.jobs.preparation import run_preparation, run_validation
 from shelfcast.jobs.resumable import ResumableRun
-from shelfcast.jobs.sales import SalesPaths
+from shelfcast.jobs.sales import SalesPaths, load_masters
 from shelfcast.jobs.training import run_training
+from shelfcast.jobs.upkeep import merge_sales_batch
 from shelfcast.models.boosting import Budget, TreeSettings
 from shelfcast.models.search import AdaptiveStudy, Study
-from shelfcast.models.store import load_model
+from shelfcast.models.store import ModelRegistry, load_model
+from shelfcast.operators.lines import LINE_COLUMNS
+from shelfcast.operators.panel import panel_totals
 from shelfcast.plans.catalog import all_queries
 from shelfcast.session import start_session
 from shelfcast.settings import Calendar, ForecastOptions
 from shelfcast.sources.sinks import write_table
+from shelfcast.sources.tables import TRANSACTIONS
+from shelfcast.sources.versioned import VersionedTable
+from shelfcast.streaming.closing import ClosingStream
+from shelfcast.streaming.forecasts import NextWeekForecastStream, RetrainingStream
+from shelfcast.streaming.ingest import IngestStream
+from shelfcast.streaming.monitoring import SpikeAlertStream
+from shelfcast.streaming.panel import PanelStream
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
@@ -61,12 +72,51 @@ def run(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps({"rows": job.run(args.output).count()}))
 
 
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Add a batch of sales lines to a stored table of weekly sales, unless it is already included."""
+    lines = TRANSACTIONS.only(*LINE_COLUMNS).read(spark, args.lines)
+    merge_sales_batch(VersionedTable(spark, args.table), lines, args.batch)
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep stored tables current from arriving files of sales lines. Started again, it resumes."""
+    lines = TRANSACTIONS.stream(spark, args.inbox, args.files_per_batch)
+    job = STREAMS[args.name](spark, args)
+    if args.every is None:
+        job.catch_up(lines)
+    else:
+        job.start(lines, args.every)
+        spark.streams.awaitAnyTermination()
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
     rows = all_queries()[args.name](spark, args.data)
     (write_table(rows, args.output) if args.output else rows).show()
 
 
+def _registry(spark: SparkSession, args: Namespace) -> ModelRegistry:
+    return ModelRegistry(spark, args.registry or f"{args.folder}/registry")
+
+
+def _forecast_stream(spark: SparkSession, args: Namespace) -> NextWeekForecastStream:
+    """Lines are summed as for the panel, because that is what the registry's models were trained on."""
+    rollup = partial(panel_totals, masters=load_masters(spark, args.data))
+    return NextWeekForecastStream(spark, args.folder, _registry(spark, args), rollup)
+
+
+STREAMS = {
+    "ingest": lambda spark, args: IngestStream(spark, args.folder, load_masters(spark, args.data)),
+    "panel": lambda spark, args: PanelStream(spark, args.folder, load_masters(spark, args.data)),
+    "close": lambda spark, args: ClosingStream(spark, args.folder),
+    "alert": lambda spark, args: SpikeAlertStream(spark, args.folder),
+    "retrain": lambda spark, args: RetrainingStream(
+        spark, args.folder, load_masters(spark, args.data), _registry(spark, args)
+    ),
+    "forecast": _forecast_stream,
+}
+
+
 def _paths(args: Namespace) -> SalesPaths:
     given = {name: getattr(args, name) for name in SalesPaths._fields}
     return SalesPaths.under(args.data)._replace(**{name: path for name, path in given.items() if path})
@@ -78,11 +128,17 @@ def _calendar(args: Namespace, default: Calendar = Calendar()) -> Calendar:
 
 
 def _options(args: Namespace) -> ForecastOptions:
-    return ForecastOptions(args.first_week, args.horizon, args.series, args.first_month, args.legacy)
+    return ForecastOptions(
+        args.first_week, args.horizon, args.series, args.first_month, args.legacy, args.portuguese_names
+    )
 
 
-def _add_inputs(command: ArgumentParser) -> None:
+def _add_data(command: ArgumentParser) -> None:
     command.add_argument("--data", default=".", help="folder that holds the input tables under their usual names")
+
+
+def _add_inputs(command: ArgumentParser) -> None:
+    _add_data(command)
     for name in SalesPaths._fields:
         command.add_argument(f"--{name}", help=f"path of the {name}, if they lie elsewhere")
 
@@ -100,6 +156,7 @@ def _add_options(command: ArgumentParser) -> None:
     command.add_argument("--series", type=int, default=default.series_limit, help="number of series to forecast")
     command.add_argument("--first-month", type=int, default=default.first_month, help="rank series from this month on")
     command.add_argument("--legacy", action="store_true", help="build future features by the legacy rules")
+    command.add_argument("--portuguese-names", action="store_true", help="write semana, pdv, produto, quantidade")
 
 
 def _add_output(command: ArgumentParser) -> None:
@@ -139,9 +196,21 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--work", required=True, help="folder that keeps the finished stages of this forecast")
     command.add_argument("--settings-from", metavar="MODEL", help="take the tree settings of a model tuned earlier")
 
-    command = add(query)
+    command = add(merge)
+    command.add_argument("--lines", required=True, help="Parquet file or folder with the batch's sales lines")
+    command.add_argument("--batch", required=True, type=date.fromisoformat, help="the date that names the batch")
+    command.add_argument("--table", required=True, help="folder of the stored table")
+
+    command = add(stream, _add_data)
+    command.add_argument("name", choices=STREAMS)
+    command.add_argument("--inbox", required=True, help="folder in which the files of sales lines arrive")
+    command.add_argument("--folder", required=True, help="folder for the stream's checkpoint and tables")
+    command.add_argument("--registry", help="folder of the models that 'retrain' hands to 'forecast'")
+    command.add_argument("--every", help="keep running at this interval, such as '1 hour', instead of catching up")
+    command.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")
+
+    command = add(query, _add_data)
     command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    command.add_argument("--data", default=".", help="folder that holds the input tables under their usual names")
     command.add_argument("--output", help="Parquet folder to write, replacing earlier output")
     return parser
 

@@ -1,6 +1,7 @@
 """Jobs that turn raw sales and a model into a delivered forecast."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from shelfcast.models.store import load_model
 from shelfcast.operators.recursion import Scorer, delivery_format, state_of_priority_series, state_of_series
 from shelfcast.operators.runs import run_forecasts
 from shelfcast.operators.selection import parse_requests
-from shelfcast.settings import Calendar, ForecastOptions
+from shelfcast.settings import PORTUGUESE_NAMES, Calendar, ForecastOptions
 from shelfcast.sources.sinks import write_partitions, write_table
 from shelfcast.sources.tables import MODEL_NODES
 
@@ -69,7 +70,7 @@ def deliver_forecast(
     """Choose the best sellers, forecast them recursively and write the result in place of an earlier one."""
     state = state_of_priority_series(sales.modelling_table(), options)
     forecast = forecaster_for(model, sales.calendar.holidays, options.legacy).forecast(state, options.horizon)
-    delivered = write_table(delivery_format(forecast), output_path)
+    delivered = write_forecast(forecast, output_path, options)
     report = ForecastReport(delivered, forecast, state.count(), delivered.count())
     log.info("wrote the forecast to %s: %s", output_path, report.summary())
     return report
@@ -88,7 +89,15 @@ def deliver_requested_forecast(
     write_table(rejected, quarantine_path)
     state = state_of_series(sales.modelling_table(), series, options.first_week)
     forecast = forecaster_for(model, sales.calendar.holidays).forecast(state, options.horizon)
-    return write_table(delivery_format(forecast, "history_rows"), output_path)
+    return write_forecast(forecast, output_path, options, also=["history_rows"])
+
+
+def write_forecast(
+    forecast: DataFrame, output_path: str, options: ForecastOptions = ForecastOptions(), also: Sequence[str] = ()
+) -> DataFrame:
+    """Write the delivered columns and those in ``also`` in place of earlier output, and return them as read back."""
+    names = PORTUGUESE_NAMES if options.portuguese_names else {}
+    return write_table(delivery_format(forecast, *also).withColumnsRenamed(names), output_path)
 
 
 def publish_runs(score_log: DataFrame, output_path: str) -> DataFrame:

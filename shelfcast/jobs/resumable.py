@@ -7,16 +7,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import ShelfcastError
+from shelfcast.jobs.forecasting import write_forecast
 from shelfcast.jobs.sales import Sales, SalesPaths
 from shelfcast.jobs.training import run_final_fit
 from shelfcast.models.boosting import Budget, TreeSettings
 from shelfcast.models.ensemble import TreeEnsemble
 from shelfcast.models.scoring import forecaster_for
 from shelfcast.models.store import find_model, save_model
-from shelfcast.operators.recursion import delivery_format, forecast_rows, state_of_priority_series
+from shelfcast.operators.recursion import forecast_rows, state_of_priority_series
 from shelfcast.settings import Calendar, ForecastOptions
 from shelfcast.sources.files import Journal
-from shelfcast.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ class ResumableRun:
         ``also`` names further columns to publish, such as ``week`` where a horizon outlasts the week numbers.
         """
         passes = self.run_until(self.options.horizon).passes
-        return write_table(delivery_format(forecast_rows(self._read(*passes)), *also), output_path)
+        return write_forecast(forecast_rows(self._read(*passes)), output_path, self.options, also)
 
     def run_until(self, week: int) -> Progress:
         """Work until so many weeks are stored, without publishing. With 0, stop once the model is saved."""

@@ -39,6 +39,9 @@ HISTORY_WEEKS = 4
 PRIORITY_FIRST_MONTH = 10
 PRIORITY_SERIES = 300_000
 
+# The delivered columns, and their names for consumers that expect Portuguese ones.
+PORTUGUESE_NAMES = {"week_number": "semana", "store_id": "pdv", "product_id": "produto", "quantity": "quantidade"}
+
 # Validation starts this many days before the latest week, so it spans five weeks.
 HOLDOUT_DAYS = 28
 SEED = 42
@@ -75,11 +78,11 @@ class Calendar:
 
 @dataclass(frozen=True)
 class ForecastOptions:
-    """Which weeks and series to forecast.
+    """Which weeks and series to forecast, and how.
 
-    ``legacy`` builds future features by the rules of the single-machine system that this library replaces,
-    so that the two can be compared: day of month and day of week are 0, no week has a holiday, and all series
-    share the lagged price of the very last history row.
+    ``legacy`` builds future features by the legacy rules, so that results can be compared during a migration: day of
+    month and day of week are 0, no week has a holiday, and all series share the lagged price of the very last history
+    row. ``portuguese_names`` changes only the column names of the delivered files.
     """
 
     first_week: date = FIRST_FORECAST_WEEK
@@ -87,6 +90,7 @@ class ForecastOptions:
     series_limit: int = PRIORITY_SERIES
     first_month: int = PRIORITY_FIRST_MONTH
     legacy: bool = False
+    portuguese_names: bool = False
 
     def __post_init__(self) -> None:
         require_monday(self.first_week, "first_week")

@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder, where data outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +32,32 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from a stored copy, which is dropped when the application ends.
 
-    Use it before reading a frame more than once. Parquet is preferred to ``checkpoint()`` because every reader
-    then prunes columns, pushes filters down and knows the true size.
+    Use it before reading a frame more than once. Parquet is preferred to ``checkpoint()`` because every reader then
+    prunes columns, pushes filters down and knows the true size.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
+    folder = new_folder(rows.sparkSession, "intermediate")
+    stored = _store(rows, folder, partition_by)
+    file_system, own_folder = hadoop_path(rows.sparkSession, folder)
+    file_system.deleteOnExit(own_folder)
+    return stored
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy is dropped as soon as the block ends, which a long-lived stream needs."""
+    folder = new_folder(rows.sparkSession, "intermediate")
+    stored = _store(rows, folder)
+    try:
+        yield stored
+    finally:
+        file_system, own_folder = hadoop_path(rows.sparkSession, folder)
+        file_system.delete(own_folder, True)
+
+
+def _store(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    """Failing if the folder exists guarantees that whatever is dropped later was made here."""
     rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
-    file_system, location = hadoop_path(spark, folder)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from shelfcast.functions.metrics import wmape
 from shelfcast.functions.units import forecast_units
 from shelfcast.operators.lines import add_totals, complete_lines
 from shelfcast.operators.runs import TARGET_KEYS, usable_scores
-from shelfcast.settings import FIRST_FORECAST_WEEK
+from shelfcast.settings import FIRST_FORECAST_WEEK, SERIES_KEYS
 from shelfcast.sources.versioned import Delivery
 from shelfcast.streaming.base import TableStream
 
+SERIES_WEEK = (*SERIES_KEYS, "target_week")
 STORE_DAY = ("store_id", "sale_day")
 BASE_WEEKS = 4
 MIN_BASE_DAYS = 4
@@ -71,9 +72,9 @@ class AccuracyStream(TableStream):
 
     def absorb(self, batch: DataFrame, delivery: Delivery) -> None:
         """Update each series' standing score and summed sales, then the figures of the weeks that changed."""
-        settled = batch.where(f"target_week < DATE '{self._before}'").groupBy(*TARGET_KEYS)
+        settled = batch.where(f"target_week < DATE '{self._before}'").groupBy(*SERIES_WEEK)
         news = settled.agg(F.expr("max(score) AS score"), F.expr("sum(actual) AS actual"))
-        self._series.merge(news, lambda stored, more: add_totals(stored, more, TARGET_KEYS, score="max"), delivery)
+        self._series.merge(news, lambda stored, more: add_totals(stored, more, SERIES_WEEK, score="max"), delivery)
         weeks = self._series.version().changed
         forecasts = self._series.read(weeks).where("score IS NOT NULL")
         compared = forecasts.withColumns(

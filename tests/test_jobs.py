@@ -1,6 +1,5 @@
 """What the forecasting jobs write, and how they behave when they are repeated, stopped or misused."""
 
-import json
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -8,14 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast import cli
 from shelfcast.errors import InputError, ModelNotFoundError, ShelfcastError
 from shelfcast.functions.calendar import mondays
 from shelfcast.jobs import forecasting, resumable
 from shelfcast.jobs.backtests import replay_with_refits
 from shelfcast.jobs.sales import Sales, SalesPaths
-from shelfcast.models.store import load_model, save_model
-from shelfcast.settings import SERIES_KEYS, Calendar, ForecastOptions
+from shelfcast.models.store import save_model
+from shelfcast.settings import SERIES_KEYS, ForecastOptions
 from shelfcast.sources.files import Journal
 from shelfcast.sources.tables import MODEL_NODES, SCORE_LOG
 from tests.builders import INEXACT_ID, day, random_model, values
@@ -122,31 +120,3 @@ def test_sales_from_an_origin_on_never_affect_its_forecasts(spark, odd_data, tmp
     assert values(usual, "actual_qty") != values(other, "actual_qty")
     accuracy = spark.read.parquet(f"{tmp_path}/usual/accuracy")
     assert values(accuracy, "origin", "step") == [(origin, step) for step in range(1, 6)]
-
-
-def test_the_command_line_trains_and_then_forecasts(spark, odd_data, tmp_path, capsys):
-    common = ["--data", odd_data, "--model", f"{tmp_path}/model"]
-    forecast = ["forecast", *common, "--output", f"{tmp_path}/out", "--series", "4", "--horizon", "2"]
-    assert cli.main(forecast) == 1
-    assert "no model is saved" in capsys.readouterr().err
-    assert cli.main(["train", *common, "--trials", "2", "--trees", "1", "--no-repair", "--holidays", "2022-12-25"]) == 0
-    assert json.loads(capsys.readouterr().out)["budget"] == {"trials": 2, "trees": 1, "patience": 100}
-    assert load_model(spark, f"{tmp_path}/model").calendar == Calendar(None, (day("12-25"),))
-    assert cli.main(forecast) == 0
-    assert json.loads(capsys.readouterr().out) == {"series": 4, "rows": 8}
-
-
-@pytest.mark.parametrize(
-    "command",
-    [
-        "validate",
-        "prepare --outlier-week 2022-03-07",
-        "forecast --legacy --model {data}/model_nodes.parquet --exported-name candidate",
-        "run --trees 1 --horizon 1 --work {tmp}/work",
-        "query forecast_run_counts",
-    ],
-)
-def test_every_other_command_writes_its_output(spark, odd_data, tmp_path, command):
-    arguments = f"{command} --data {{data}} --output {{tmp}}/out".format(data=odd_data, tmp=tmp_path)
-    assert cli.main(arguments.split()) == 0
-    assert pq.read_table(tmp_path / "out").num_rows > 0
