@@ -9,5 +9,9 @@ class InputError(ShelfcastError):
     """A table is absent, lacks a needed column, has a column of the wrong type or has no usable rows."""
 
 
+class OptionError(ShelfcastError, ValueError):
+    """An option of a job is out of range, or a week is not given by its Monday."""
+
+
 class ModelNotFoundError(ShelfcastError):
     """A job needs a model that was never saved or exported."""

@@ -11,7 +11,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.errors import InputError
+from shelfcast.errors import InputError, OptionError
 from shelfcast.functions.units import log_units
 from shelfcast.models.ensemble import Node, TreeEnsemble
 from shelfcast.models.scoring import TreeScorer
@@ -39,7 +39,7 @@ class Budget:
 
     def __post_init__(self) -> None:
         if min(self.trials, self.trees, self.patience) < 1:
-            raise ValueError("trials, trees and patience must be at least 1")
+            raise OptionError("trials, trees and patience must be at least 1")
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
+from shelfcast.errors import OptionError
+
 SERIES_KEYS = ("store_id", "product_id")
 PANEL_KEYS = ("week", *SERIES_KEYS)
 
@@ -50,7 +52,7 @@ SEED = 42
 def require_monday(week: date, name: str) -> None:
     """Weeks are named by their Monday; any other date would silently match no rows."""
     if week.weekday() != 0:
-        raise ValueError(f"{name} must be a Monday, but {week} is a {week:%A}")
+        raise OptionError(f"{name} must be a Monday, but {week} is a {week:%A}")
 
 
 @dataclass(frozen=True)
@@ -95,6 +97,6 @@ class ForecastOptions:
     def __post_init__(self) -> None:
         require_monday(self.first_week, "first_week")
         if self.horizon < 1 or self.series_limit < 1:
-            raise ValueError("horizon and series_limit must be at least 1")
+            raise OptionError("horizon and series_limit must be at least 1")
         if not 1 <= self.first_month <= 12:
-            raise ValueError("first_month must lie between 1 and 12")
+            raise OptionError("first_month must lie between 1 and 12")

@@ -19,7 +19,7 @@ WRITTEN_BY_SPARK = re.compile(r"\.?part-|\w+=|\.?_SUCCESS|_temporary$|\.spark-st
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` in place of an earlier output at ``path``, and return them as read back.
 
-    A path that holds anything else is refused, so that a mistyped argument cannot destroy inputs or models.
+    A path that holds anything but one table written by Spark is refused, which limits the harm of a mistyped one.
     """
     foreign = [name for name in files.names(rows.sparkSession, f"{path}/*") if not WRITTEN_BY_SPARK.match(name)]
     if foreign or files.is_file(rows.sparkSession, path):

@@ -49,6 +49,11 @@ def test_a_batch_command_writes_its_output(spark, odd_data, tmp_path, command):
     assert pq.read_table(tmp_path / "out").num_rows > 0
 
 
+def test_a_bad_option_is_reported_without_a_stack_trace(spark, odd_data, tmp_path, capsys):
+    assert cli.main(["prepare", "--data", odd_data, "--output", str(tmp_path), "--outlier-week", "2022-09-11"]) == 1
+    assert capsys.readouterr().err == "shelfcast: outlier_week must be a Monday, but 2022-09-11 is a Sunday\n"
+
+
 def test_merge_counts_each_batch_once(spark, inbox, tmp_path):
     for batch in ("2022-01-05", "2022-01-06", "2022-01-05"):
         assert cli.main(["merge", "--lines", inbox, "--batch", batch, "--table", f"{tmp_path}/weekly"]) == 0
