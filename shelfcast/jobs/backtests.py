@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
+from shelfcast.functions.metrics import bias, wmape
 from shelfcast.jobs.sales import Sales
 from shelfcast.models.boosting import Budget, TreeSettings, fit_model
 from shelfcast.models.ensemble import TreeEnsemble
 from shelfcast.models.scoring import forecaster_for
 from shelfcast.operators.accuracy import backtest_accuracy, with_actuals
+from shelfcast.operators.demand import demand_classes, smoothed_demand
 from shelfcast.operators.features import modelling_table
-from shelfcast.operators.recursion import Scorer, state_at_origins
+from shelfcast.operators.recursion import Forecaster, Scorer, state_at_origins
 from shelfcast.session import map_concurrently
-from shelfcast.settings import HORIZON_WEEKS
+from shelfcast.settings import HORIZON_WEEKS, SERIES_KEYS
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.sinks import write_table
 
@@ -28,10 +30,34 @@ def replay_forecasts(
     sales: Sales, model: TreeEnsemble | Scorer, origins: Sequence[date], horizon: int = HORIZON_WEEKS
 ) -> DataFrame:
     """One model's forecasts from each origin, made from earlier sales only, beside the ``actual_qty``."""
+    return _replay(materialize(sales.panel()), forecaster_for(model, sales.calendar.holidays), origins, horizon)
+
+
+def accuracy_by_demand_class(
+    sales: Sales, model: TreeEnsemble | Scorer, origin: date, horizon: int = HORIZON_WEEKS
+) -> DataFrame:
+    """WMAPE and bias of a model and of the smoothing baseline, per class of demand as it was known at the origin.
+
+    Models learn only from weeks with sales, so they tend to over-forecast series that skip weeks. This shows where.
+    """
     panel = materialize(sales.panel())
-    state = state_at_origins(modelling_table(panel, sales.calendar.holidays), origins)
-    forecasts = forecaster_for(model, sales.calendar.holidays).forecast(state, horizon)
-    return with_actuals(forecasts, panel.where(F.col("week") >= min(origins)))
+    keys = list(SERIES_KEYS)
+    known = demand_classes(panel, before=origin).join(smoothed_demand(panel, before=origin), keys)
+    replayed = _replay(panel, forecaster_for(model, sales.calendar.holidays), [origin], horizon)
+    compared = replayed.join(known, keys, "left").fillna({"demand_class": "no demand", "weekly_demand": 0})
+    return compared.groupBy("demand_class").agg(
+        F.expr("count_if(step = 1) AS series_count"),
+        F.expr("sum(actual_qty) AS actual_qty"),
+        wmape("actual_qty", "quantity").alias("model_wmape"),
+        bias("actual_qty", "quantity").alias("model_bias"),
+        wmape("actual_qty", "weekly_demand").alias("smoothing_wmape"),
+        bias("actual_qty", "weekly_demand").alias("smoothing_bias"),
+    )
+
+
+def _replay(panel: DataFrame, forecaster: Forecaster, origins: Sequence[date], horizon: int) -> DataFrame:
+    state = state_at_origins(modelling_table(panel, forecaster.holidays), origins)
+    return with_actuals(forecaster.forecast(state, horizon), panel.where(F.col("week") >= min(origins)))
 
 
 def replay_with_refits(

@@ -50,7 +50,7 @@ def smoothed_demand(panel: DataFrame, before: date = FIRST_FORECAST_WEEK, weight
 
     Exponential smoothing is a weighted sum, in which an order counts less for every order that follows it.
     """
-    orders = with_spacing(panel.where(f"week < DATE '{before}' AND qty > 0"))
+    orders = with_spacing(_orders(panel, before))
     later_orders = f"count(*) OVER (PARTITION BY {', '.join(SERIES_KEYS)}) - row_no"
     weighted = orders.selectExpr("*", f"if(row_no = 1, 1, {weight}D) * pow(1 - {weight}D, {later_orders}) AS share")
     smoothed = weighted.groupBy(*SERIES_KEYS).agg(
@@ -61,6 +61,27 @@ def smoothed_demand(panel: DataFrame, before: date = FIRST_FORECAST_WEEK, weight
     return smoothed.selectExpr("*", "order_size / order_interval AS weekly_demand")
 
 
+def demand_classes(panel: DataFrame, before: date = FIRST_FORECAST_WEEK) -> DataFrame:
+    """Each series' ``demand_class``, by how often it is ordered and how much the order sizes vary.
+
+    The limits are those of Syntetos, Boylan and Croston (2005): a mean of 1.32 weeks per order, counted from the first
+    order, and a squared coefficient of variation of 0.49. Both are tested without dividing, so ties are exact.
+    """
+    series = _orders(panel, before).groupBy(*SERIES_KEYS)
+    patterns = series.agg(
+        F.expr(f"100 * datediff(DATE '{before}', min(week)) > 132 * 7 * count(*) AS is_rare"),
+        F.expr("100 * count(*) * sum(qty * qty) > 149 * sum(qty) * sum(qty) AS is_variable"),
+    )
+    return patterns.selectExpr(
+        *SERIES_KEYS,
+        "if(is_rare, if(is_variable, 'lumpy', 'intermittent'), if(is_variable, 'erratic', 'smooth')) AS demand_class",
+    )
+
+
+def _orders(panel: DataFrame, before: date) -> DataFrame:
+    return panel.where(f"week < DATE '{before}' AND qty > 0")
+
+
 def price_elasticity(
     panel: DataFrame, copied_week: date | None = OUTLIER_WEEK, min_variation: float = 1e-4, noise: float = 1e-7
 ) -> DataFrame:

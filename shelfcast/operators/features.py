@@ -76,7 +76,7 @@ def modelling_table(panel: DataFrame, holidays: Iterable[date] = HOLIDAYS) -> Da
 
 def zero_fill(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace nulls in numeric columns with 0. Unlike ``fillna``, this leaves NaN to be noticed."""
-    return rows.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in columns})
+    return rows.withColumns({name: F.zeroifnull(name) for name in columns})
 
 
 def fill_missing_weeks(panel: DataFrame) -> DataFrame:

@@ -73,23 +73,24 @@ def rank_largest_per_group(
     return leaders(finalists, group).join(totals, group)
 
 
-def with_running_totals(rows: DataFrame, group: str, order_by: str, counts: Sequence[str]) -> DataFrame:
-    """For each count, add ``<count>_so_far`` up to and including the row, and ``<count>_total`` of its group.
+def with_running_totals(rows: DataFrame, order_by: str, counts: Sequence[str], group: str | None = None) -> DataFrame:
+    """For each count, add ``<count>_so_far`` up to and including the row, and ``<count>_total``.
 
-    Groups must not be null, and ``order_by`` must be unique within a group.
+    Both run over all rows, or over those of the same non-null ``group``. ``order_by`` must be unique among them.
     """
-    ranged = materialize(rows.repartitionByRange(group, order_by).withColumn("_range", F.spark_partition_id()))
-    per_range = ranged.groupBy(group, "_range").agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
+    grouped = rows.selectExpr("*", f"{group or 0} AS _group").repartitionByRange("_group", order_by)
+    ranged = materialize(grouped.withColumn("_range", F.spark_partition_id()))
+    per_range = ranged.groupBy("_group", "_range").agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
     offsets = per_range.selectExpr(
-        group,
+        "_group",
         "_range",
-        *(f"sum({name}) OVER (PARTITION BY {group} ORDER BY _range) - {name} AS _{name}" for name in counts),
-        *(f"sum({name}) OVER (PARTITION BY {group}) AS {name}_total" for name in counts),
+        *(f"sum({name}) OVER (PARTITION BY _group ORDER BY _range) - {name} AS _{name}_before" for name in counts),
+        *(f"sum({name}) OVER (PARTITION BY _group) AS {name}_total" for name in counts),
     )
-    within_range = f"PARTITION BY {group}, _range ORDER BY {order_by} ROWS UNBOUNDED PRECEDING"
-    return ranged.join(offsets, [group, "_range"]).selectExpr(
+    within_range = f"PARTITION BY _group, _range ORDER BY {order_by} ROWS UNBOUNDED PRECEDING"
+    return ranged.join(offsets, ["_group", "_range"]).selectExpr(
         *rows.columns,
-        *(f"_{name} + sum({name}) OVER ({within_range}) AS {name}_so_far" for name in counts),
+        *(f"_{name}_before + sum({name}) OVER ({within_range}) AS {name}_so_far" for name in counts),
         *(f"{name}_total" for name in counts),
     )
 
@@ -100,18 +101,17 @@ def exact_percentiles(rows: DataFrame, group: str, column: str, percents: Mappin
         F.expr(f"min({column}) FILTER (WHERE n_so_far * 100 >= n_total * {percent}) AS {name}")
         for name, percent in percents.items()
     ]
-    return _distribution(rows, group, column).groupBy(group).agg(*picks)
+    return with_running_totals(_value_counts(rows, column, group), column, ["n"], group).groupBy(group).agg(*picks)
 
 
 def exact_median(rows: DataFrame, column: str) -> float | None:
     """The median of a whole column; an even count averages the two middle values. None without values."""
-    distribution = _distribution(rows.selectExpr("0 AS _all", column), "_all", column)
+    distribution = with_running_totals(_value_counts(rows, column), column, ["n"])
     lower = f"min({column}) FILTER (WHERE n_so_far * 2 >= n_total)"
     upper = f"min({column}) FILTER (WHERE n_so_far * 2 > n_total)"
     return distribution.selectExpr(f"({lower} + {upper}) / 2").first()[0]
 
 
-def _distribution(rows: DataFrame, group: str, column: str) -> DataFrame:
+def _value_counts(rows: DataFrame, column: str, *groups: str) -> DataFrame:
     """Counting equal values first turns a hot value into a single row."""
-    counted = rows.where(f"{column} IS NOT NULL").groupBy(group, column).agg(F.expr("count(*) AS n"))
-    return with_running_totals(counted, group, column, ["n"])
+    return rows.where(f"{column} IS NOT NULL").groupBy(*groups, column).agg(F.expr("count(*) AS n"))

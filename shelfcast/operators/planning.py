@@ -1,4 +1,4 @@
-"""Variations on the forecast for planners: price scenarios, and cover for the series left out of it."""
+"""Variations on the forecast: price scenarios, the legacy rules, and cover for the series left out of it."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import in_weeks_before
+from shelfcast.functions.metrics import absolute_error
 from shelfcast.functions.units import whole_units
 from shelfcast.operators.recursion import Forecaster
 from shelfcast.operators.timeline import future_grid
@@ -35,6 +36,18 @@ def price_scenarios(
     return stacked.select("price_percent", "product_id", "series_count", "forecast_qty", "qty_change")
 
 
+def legacy_difference(forecast: DataFrame, legacy_forecast: DataFrame) -> DataFrame:
+    """Per week, how many series two forecasts of the same series disagree on, and by how many units."""
+    legacy = legacy_forecast.selectExpr(*PANEL_KEYS, "quantity AS legacy_quantity")
+    return forecast.join(legacy, list(PANEL_KEYS)).groupBy("week").agg(
+        F.expr("count(*) AS series_count"),
+        F.expr("count_if(quantity != legacy_quantity) AS changed_series"),
+        F.expr("sum(quantity) AS forecast_qty"),
+        F.expr("sum(legacy_quantity) AS legacy_qty"),
+        absolute_error("legacy_quantity", "quantity").alias("abs_change"),
+    )
+
+
 def forecast_with_fallback(
     state: DataFrame, forecaster: Forecaster, panel: DataFrame, options: ForecastOptions = ForecastOptions()
 ) -> DataFrame:

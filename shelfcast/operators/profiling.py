@@ -74,7 +74,8 @@ def feature_drift(rows: DataFrame, columns: Sequence[str] = SALES_MEASURES) -> D
         *(F.expr(f"sum({side}) AS {side}") for side in ("train", "valid")),
         *(F.expr(f"sum({side} * exact) AS {side}_sum") for side in ("train", "valid")),
     )
-    drift = with_running_totals(steps, "feature", "value", ["train", "valid"]).groupBy("feature").agg(
+    cumulative = with_running_totals(steps, "value", ["train", "valid"], group="feature")
+    drift = cumulative.groupBy("feature").agg(
         F.expr("try_divide(sum(train_sum), sum(train)) AS train_mean"),
         F.expr("try_divide(sum(valid_sum), sum(valid)) AS valid_mean"),
         F.expr("max(abs(try_divide(train_so_far, train_total) - try_divide(valid_so_far, valid_total))) AS distance"),

@@ -11,6 +11,7 @@ from shelfcast.functions.calendar import week_start
 from shelfcast.operators.features import IS_WARM, with_history
 from shelfcast.operators.lines import IS_COMPLETE, LINE_COLUMNS, complete_lines, project_lines, sold_between
 from shelfcast.operators.masters import Masters
+from shelfcast.operators.ordering import with_running_totals
 from shelfcast.operators.panel import replace_outlier_week, weekly_panel
 from shelfcast.settings import OUTLIER_WEEK, SERIES_KEYS
 from shelfcast.sources.scratch import materialize
@@ -154,6 +155,20 @@ def detect_outlier_weeks(transactions: DataFrame, reach: int = 4, factor: float
     )
 
 
+def load_completeness(transactions: DataFrame) -> DataFrame:
+    """How complete a week's sales are by each ``days_after_monday``, to choose when a week may be closed.
+
+    A row counts the lines that first make it if the week closes at 00:00 of that day; ``share_so_far`` is the share of
+    all lines that have made it by then.
+    """
+    lines = complete_lines(transactions, "loaded_at").withColumn("week", week_start("sold_at"))
+    days = lines.groupBy(F.expr("datediff(loaded_at, week) + 1 AS days_after_monday")).agg(
+        F.expr("count(*) AS line_count"), F.expr("sum(quantity) AS qty")
+    )
+    cumulative = with_running_totals(days, "days_after_monday", ["line_count"])
+    return cumulative.selectExpr(*days.columns, "line_count_so_far / line_count_total AS share_so_far")
+
+
 def point_in_time_lags(transactions: DataFrame) -> DataFrame:
     """Per week and series, ``lag_1`` as it is now and as it was known at 00:00 on that week's Monday.
 

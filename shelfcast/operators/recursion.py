@@ -110,7 +110,7 @@ def future_calendar(week: str, holidays: Iterable[date] = HOLIDAYS, legacy: bool
 def next_week_features(holidays: Iterable[date] = HOLIDAYS, legacy: bool = False) -> dict[str, Column]:
     """The features that a state row lacks, by name. Those that its history is too short for are 0."""
     history = {f"lag_{n}": F.col(RECENT[n - 1]) for n in LAGS} | rolling_statistics(RECENT)
-    filled = {name: F.coalesce(value, F.lit(0)) for name, value in history.items()}
+    filled = {name: F.zeroifnull(value) for name, value in history.items()}
     return filled | future_calendar("week", holidays, legacy)
 
 

@@ -38,6 +38,11 @@ def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.preparation_funnel(sales.transactions, sales.masters)
 
 
+def load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of a week's lines that has been loaded so many days after its Monday, for setting a grace period."""
+    return quality.load_completeness(TRANSACTIONS.load(spark, data_dir))
+
+
 def point_in_time_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lag as it was known when each week began, which exposes what late loads leak into training."""
     return quality.point_in_time_lags(TRANSACTIONS.load(spark, data_dir))

@@ -96,6 +96,12 @@ PREPARATION_FUNNEL = "\nUNION ALL\n".join(
     for stage, rows in _STAGES.items()
 )
 
+LOAD_COMPLETENESS = f"""
+SELECT *, sum(line_count) OVER (ORDER BY days_after_monday) / sum(line_count) OVER () AS share_so_far
+FROM (SELECT (loaded_at::DATE - week + 1)::INT AS days_after_monday, count(*) AS line_count, sum(quantity) AS qty
+      FROM ({COMPLETE_LINES}) GROUP BY 1)
+"""
+
 POINT_IN_TIME_LAGS = f"""
 WITH weekly AS ({WEEKLY_SALES}),
 known AS (

@@ -43,19 +43,25 @@ LEFT JOIN history USING (week, store_id, product_id)
 GROUP BY ALL
 """
 
-SMOOTHING_BASELINE = f"""
-WITH orders AS (
-    SELECT *, coalesce((week - lag(week) OVER (PARTITION BY store_id, product_id ORDER BY week)) / 7, 1) AS gap
-    FROM ({WEEKLY_PANEL}) WHERE week < DATE '2023-01-02' AND qty > 0),
-series AS (
-    SELECT store_id, product_id, list(qty ORDER BY week) AS sizes, list(gap ORDER BY week) AS gaps
-    FROM orders GROUP BY ALL)
-SELECT store_id, product_id, len(sizes)::INT AS demand_weeks,
-       list_reduce(sizes, lambda level, size: 0.9 * level + 0.1 * size) AS order_size,
-       list_reduce(gaps, lambda level, gap: 0.9 * level + 0.1 * gap) AS order_interval,
-       order_size / order_interval AS weekly_demand
-FROM series
-"""
+
+def smoothed_demand(before: str) -> str:
+    """Croston's baseline from the orders before a date."""
+    return f"""
+    WITH orders AS (
+        SELECT *, coalesce((week - lag(week) OVER (PARTITION BY store_id, product_id ORDER BY week)) / 7, 1) AS gap
+        FROM ({WEEKLY_PANEL}) WHERE week < DATE '{before}' AND qty > 0),
+    series AS (
+        SELECT store_id, product_id, list(qty ORDER BY week) AS sizes, list(gap ORDER BY week) AS gaps
+        FROM orders GROUP BY ALL)
+    SELECT store_id, product_id, len(sizes)::INT AS demand_weeks,
+           list_reduce(sizes, lambda level, size: 0.9 * level + 0.1 * size) AS order_size,
+           list_reduce(gaps, lambda level, gap: 0.9 * level + 0.1 * gap) AS order_interval,
+           order_size / order_interval AS weekly_demand
+    FROM series
+    """
+
+
+SMOOTHING_BASELINE = smoothed_demand("2023-01-02")
 
 PRICE_ELASTICITY = f"""
 WITH centred AS (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.jobs.backtests import replay_forecasts
+from shelfcast.jobs import backtests
 from shelfcast.jobs.sales import Sales
 from shelfcast.models import evaluation
 from shelfcast.models.ensemble import exported_model, exported_models
@@ -52,5 +52,11 @@ def baseline_wmape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recursive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's multi-step error, from replaying the forecast at three past dates."""
-    replayed = replay_forecasts(Sales.load(spark, data_dir), current_model(spark, data_dir), BACKTEST_ORIGINS)
+    replayed = backtests.replay_forecasts(Sales.load(spark, data_dir), current_model(spark, data_dir), BACKTEST_ORIGINS)
     return backtest_accuracy(replayed)
+
+
+def accuracy_by_demand_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current model against the smoothing baseline on smooth, erratic, intermittent and lumpy series."""
+    sales, model = Sales.load(spark, data_dir), current_model(spark, data_dir)
+    return backtests.accuracy_by_demand_class(sales, model, origin=BACKTEST_ORIGINS[-1])

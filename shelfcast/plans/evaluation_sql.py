@@ -1,5 +1,6 @@
 """The evaluation of exported models in DuckDB's SQL."""
 
+from shelfcast.plans.demand_sql import smoothed_demand
 from shelfcast.plans.forecasts_sql import IN_BOX, NODE_BOXES, PREDICTED_QTY, QUANTITY, recursion, tree_scored
 from shelfcast.plans.preparation_sql import HOLDOUT_ROWS, MODELLING_TABLE, WEEKLY_PANEL
 
@@ -77,3 +78,29 @@ SELECT origin, step, count(*) AS series_count, sum(quantity)::BIGINT AS forecast
 FROM ({recursion(_BACKTEST_START, by_trees=True)}) LEFT JOIN ({WEEKLY_PANEL}) USING (week, store_id, product_id)
 GROUP BY ALL
 """
+
+_LAST_BACKTEST = recursion(f"FROM ({_BACKTEST_START}) WHERE origin = DATE '2022-11-28'", by_trees=True)
+
+ACCURACY_BY_DEMAND_CLASS = f"""
+WITH patterns AS (
+    SELECT store_id, product_id, round((DATE '2022-11-28' - min(week)) / 7 / count(*), 12) AS weeks_per_order,
+           round(var_pop(qty) / avg(qty) / avg(qty), 12) AS variation
+    FROM ({WEEKLY_PANEL}) WHERE week < DATE '2022-11-28' AND qty > 0 GROUP BY store_id, product_id),
+compared AS (
+    SELECT store_id, product_id, quantity, coalesce(qty, 0) AS actual, coalesce(weekly_demand, 0) AS smoothed,
+           CASE WHEN variation IS NULL THEN 'no demand'
+                WHEN weeks_per_order > 1.32 AND variation > 0.49 THEN 'lumpy'
+                WHEN weeks_per_order > 1.32 THEN 'intermittent'
+                WHEN variation > 0.49 THEN 'erratic'
+                ELSE 'smooth' END AS demand_class
+    FROM ({_LAST_BACKTEST})
+    LEFT JOIN ({WEEKLY_PANEL}) USING (week, store_id, product_id)
+    LEFT JOIN patterns USING (store_id, product_id)
+    LEFT JOIN ({smoothed_demand("2022-11-28")}) USING (store_id, product_id))
+SELECT demand_class, count(DISTINCT (store_id, product_id)) AS series_count, sum(actual) AS actual_qty,
+       sum(abs(quantity - actual)) / nullif(sum(abs(actual)), 0) AS model_wmape,
+       sum(quantity - actual) / nullif(sum(abs(actual)), 0) AS model_bias,
+       sum(abs(smoothed - actual)) / nullif(sum(abs(actual)), 0) AS smoothing_wmape,
+       sum(smoothed - actual) / nullif(sum(abs(actual)), 0) AS smoothing_bias
+FROM compared GROUP BY demand_class
+"""

@@ -49,6 +49,18 @@ def forecast_job_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast_with_current_model(spark, data_dir, ForecastOptions(legacy=True))
 
 
+def legacy_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per forecast week, the series and units that change when the legacy rules are switched off."""
+    table = materialize(Sales.load(spark, data_dir).modelling_table().select(*PANEL_KEYS, "qty", "price_lag_1"))
+    model = current_model(spark, data_dir)
+
+    def forecast(legacy: bool) -> DataFrame:
+        state = state_of_priority_series(table, ForecastOptions(legacy=legacy))
+        return forecaster_for(model, legacy=legacy).forecast(state)
+
+    return planning.legacy_difference(forecast(legacy=False), forecast(legacy=True))
+
+
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five weeks for the best sellers by the hand-set formula, each rounded quantity feeding the next week."""
     return Forecaster(formula_scorer).forecast(_priority_state(spark, data_dir)).select(*PANEL_KEYS, "step", "quantity")

@@ -116,6 +116,14 @@ FORECAST_JOB_LITERAL = f"""
 SELECT week_number, store_id, product_id, quantity FROM ({recursion(_LEGACY_START, by_trees=True, legacy=True)})
 """
 
+LEGACY_RULE_IMPACT = f"""
+SELECT DATE '2022-12-26' + 7 * week_number AS week, count(*) AS series_count,
+       count(*) FILTER (f.quantity <> l.quantity) AS changed_series, sum(f.quantity)::BIGINT AS forecast_qty,
+       sum(l.quantity)::BIGINT AS legacy_qty, sum(abs(f.quantity - l.quantity))::BIGINT AS abs_change
+FROM ({FORECAST_JOB_EXPORTED_MODEL}) f JOIN ({FORECAST_JOB_LITERAL}) l USING (week_number, store_id, product_id)
+GROUP BY 1
+"""
+
 LONG_HORIZON_FORECAST = f"""
 SELECT week, store_id, product_id, step, quantity FROM ({recursion(_PRIORITY_START, by_trees=True, horizon=26)})
 """

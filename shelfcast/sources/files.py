@@ -61,15 +61,15 @@ class Journal:
         finally:
             stream.close()
 
-    def append(self, record: dict[str, Any]) -> None:
-        """Put a new record in force."""
+    def append(self, record: dict[str, Any], number: int | None = None) -> None:
+        """Put a new record in force. Given the ``number`` it must get, fail if another writer has taken that."""
         file_system, draft = hadoop_path(self._spark, f"{self._folder}/draft-{uuid4().hex}")
         stream = file_system.create(draft, False)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        _, target = hadoop_path(self._spark, self._record_path(len(self) + 1))
+        _, target = hadoop_path(self._spark, self._record_path(number or len(self) + 1))
         if file_system.exists(target) or not file_system.rename(draft, target):
             raise OSError(f"cannot add a record to {self._folder}: is another job writing to it?")
 

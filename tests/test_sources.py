@@ -110,6 +110,19 @@ def test_a_failed_merge_leaves_the_last_version_and_can_be_repeated(spark, tmp_p
     assert values(table.read(), "qty") == [(11,), (12,)]
 
 
+def test_a_merge_fails_rather_than_undo_one_that_overtook_it(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(weekly(spark, first=1))
+
+    def add_while_overtaken(stored, more):
+        VersionedTable(spark, str(tmp_path)).merge(weekly(spark, first=10), add_totals)
+        return add_totals(stored, more)
+
+    with pytest.raises(OSError, match="another job"):
+        table.merge(weekly(spark, first=100), add_while_overtaken)
+    assert values(table.read(), "qty") == [(11,)]
+
+
 def test_replacing_clears_emptied_partitions_and_refuses_strays(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     with pytest.raises(InputError, match="no table has been stored"):

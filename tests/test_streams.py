@@ -60,8 +60,8 @@ def feed(monkeypatch):
     """
     append = Journal.append
 
-    def append_and_die(journal, record):
-        append(journal, record)
+    def append_and_die(*arguments):
+        append(*arguments)
         raise OSError("made-up power cut")
 
     def run(new_stream, rows, *inboxes):

@@ -66,6 +66,11 @@ def test_a_model_depends_on_its_rows_but_not_on_their_layout(holdout):
     assert boosting.fit_model(holdout.train, SMALL_TREES, 2) == boosting.fit_model(shuffled, SMALL_TREES, 2)
 
 
+def test_a_longer_fit_repeats_a_shorter_one(holdout):
+    longer = boosting.fit_model(holdout.train, SMALL_TREES, trees=4)
+    assert longer.first_trees(2) == boosting.fit_model(holdout.train, SMALL_TREES, trees=2)
+
+
 def test_training_needs_rows(holdout):
     with pytest.raises(InputError, match="no rows to train on"):
         boosting.fit_model(holdout.train.limit(0))
