@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.sales import ALL_COLUMNS, Sales, SalesPaths
-from shelfcast.operators.holdout import feature_matrix, split_holdout
+from shelfcast.operators.holdout import feature_matrix, with_label, with_validation_flag
 from shelfcast.operators.lines import complete_lines, incomplete_lines
 from shelfcast.operators.quality import validation_report
 from shelfcast.settings import Calendar
@@ -31,5 +31,5 @@ def run_preparation(
 
 def write_holdout_matrix(table: DataFrame, matrix_path: str) -> DataFrame:
     """Write label and features to the folders ``is_valid=false`` and ``is_valid=true``, each readable alone."""
-    matrix = feature_matrix(split_holdout(table).rows, "is_valid", "label")
+    matrix = feature_matrix(with_label(with_validation_flag(table)), "is_valid", "label")
     return write_table(matrix, matrix_path, partition_by=["is_valid"])

@@ -18,6 +18,14 @@ def with_label(table: DataFrame) -> DataFrame:
     return table.withColumn("label", log_units("qty"))
 
 
+def with_validation_flag(table: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
+    """Add ``is_valid`` without storing the table, for a job that reads the rows only once."""
+    # Every modelling row has a price. Asking for it makes the subquery need the same columns as the table does, so
+    # Spark reuses the table's shuffle instead of going back to the raw lines.
+    latest = latest_week(table.where("price_lag_1 IS NOT NULL")).scalar()
+    return table.withColumn("is_valid", F.col("week") >= F.date_sub(latest, days))
+
+
 @dataclass(frozen=True)
 class Holdout:
     """Stored modelling rows with their ``label`` and ``is_valid``, and the first validation week."""
@@ -47,7 +55,7 @@ class Holdout:
 
 
 def split_holdout(table: DataFrame, days: int = HOLDOUT_DAYS) -> Holdout:
-    """Store the table and cut it ``days`` before its latest week. An empty table has no cutoff."""
+    """Store the table for repeated reading, and cut it ``days`` before its latest week, if it has any rows."""
     stored = materialize(table)
     latest = latest_week(stored).first()[0]
     cutoff = None if latest is None else latest - timedelta(days=days)

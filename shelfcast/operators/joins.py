@@ -7,38 +7,48 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.identifiers import hash_bucket
 from shelfcast.settings import PANEL_KEYS
-from shelfcast.sources.scratch import materialize
 
 SALTS = 16
+BROADCAST_BYTES = 128 * 2**20
+# Spark estimates sizes from compressed files. An estimate is trusted only if it leaves this much room.
+ESTIMATE_MARGIN = 100
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size statistics put ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the rows take at most ``BROADCAST_BYTES`` in memory, and the session allows broadcasts at all."""
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate * ESTIMATE_MARGIN <= BROADCAST_BYTES or _measured_bytes(rows) <= BROADCAST_BYTES
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    """Spark holds a row as eight bytes per column and eight for its null flags, followed by its text."""
+    fixed = f"{8 * (len(rows.columns) + 1)}L"
+    text = (f"zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string")
+    return rows.selectExpr(f"zeroifnull(sum({' + '.join([fixed, *text])}))").first()[0]
 
 
 class Lookup:
-    """A table derived from master data, prepared once for left joins onto much larger tables.
+    """A table of numbers, dates and text, prepared once for left joins onto much larger tables.
 
-    Master data grows with the business, so it is broadcast only after a size check. A table that fails the
-    check is stored and checked again, because filtering and grouping usually leave far less than the estimate.
-    If it is still too large, the join is shuffled on its key and a salt. That divides a hot key among
-    ``SALTS`` partitions, which adaptive execution splits further where they are still oversized.
+    Master data grows with the business, so it is broadcast only after a check of its size. Beyond that size the join is
+    shuffled on its key and a salt. That divides a hot key among ``SALTS`` partitions, which adaptive execution splits
+    further where they are still oversized.
     """
 
     def __init__(self, rows: DataFrame, *keys: str) -> None:
+        self._rows = rows
         self._keys = list(keys)
-        self._rows = rows if fits_broadcast(rows) else materialize(rows)
-        self._broadcast = fits_broadcast(self._rows)
+        self._is_small = fits_broadcast(rows)
 
     def attach(self, facts: DataFrame, spread_by: Sequence[str] = PANEL_KEYS) -> DataFrame:
         """Left join onto ``facts``. The ``spread_by`` columns should vary among the rows of one key."""
-        if self._broadcast:
+        if self._is_small:
             return facts.join(F.broadcast(self._rows), self._keys, "left")
         salted = facts.withColumn("_salt", hash_bucket(spread_by, SALTS))
         copies = self._rows.selectExpr("*", f"explode(sequence(0L, {SALTS - 1}L)) AS _salt")
-        return salted.join(copies, [*self._keys, "_salt"], "left").drop("_salt")
+        return salted.join(copies.hint("merge"), [*self._keys, "_salt"], "left").drop("_salt")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str] = PANEL_KEYS) -> DataFrame:

@@ -129,10 +129,10 @@ def detect_outlier_weeks(transactions: DataFrame, reach: int = 4, factor: float
 
     The usual units are the median of the other weeks at most ``reach`` weeks away, to which each week offers its total.
     """
-    lines = complete_lines(transactions).withColumn("week", week_start("sold_at"))
+    lines = complete_lines(transactions).withColumns({"week": week_start("sold_at"), "weekday": F.weekday("sold_at")})
     # With the weekday negated, the largest struct is the earliest of the days with the most units.
     days = ", ".join(
-        f"struct(sum(quantity) FILTER (WHERE weekday(sold_at) = {day}) AS qty, {-day} AS back)" for day in range(7)
+        f"struct(sum(quantity) FILTER (WHERE weekday = {day}) AS qty, {-day} AS back)" for day in range(7)
     )
     weeks = lines.groupBy("week").agg(
         F.expr("sum(quantity) AS total_qty"),

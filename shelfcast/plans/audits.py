@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.jobs.preparation import run_validation
 from shelfcast.jobs.sales import Sales, SalesPaths
 from shelfcast.operators import profiling, quality
-from shelfcast.operators.holdout import split_holdout
+from shelfcast.operators.holdout import with_validation_flag
 from shelfcast.sources.scratch import new_folder
 from shelfcast.sources.tables import TRANSACTIONS
 
@@ -50,8 +50,7 @@ def point_in_time_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the target and the sales features shift from the training weeks to the validation weeks."""
-    measures = Sales.load(spark, data_dir).modelling_table().select("week", *profiling.SALES_MEASURES)
-    return profiling.feature_drift(split_holdout(measures).rows)
+    return profiling.feature_drift(with_validation_flag(Sales.load(spark, data_dir).modelling_table()))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from shelfcast.jobs.sales import Sales
 from shelfcast.models.formula import formula_scorer
 from shelfcast.models.scoring import forecaster_for
+from shelfcast.operators import joins
+from shelfcast.operators.features import impute_mean
+from shelfcast.operators.holdout import with_validation_flag
 from shelfcast.operators.joins import Lookup
 from shelfcast.operators.recursion import state_of_priority_series
 from shelfcast.plans import audits, demand, preparation, priorities
+from shelfcast.sources.scratch import materialize
 from tests.builders import random_model
 
 
-def plan_of(rows):
+def explained(rows):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    return printed.getvalue()
 
 
 def shuffles_of_series(plan):
@@ -38,7 +42,7 @@ def skewed_facts(spark):
 
 
 def test_all_features_take_one_scan_two_shuffles_and_one_window(sales):
-    plan = plan_of(sales.modelling_table())
+    plan = explained(sales.modelling_table())
     assert plan.count("FileScan parquet [transaction_date") == 1
     assert (shuffles_of_series(plan), plan.count("Window ["), plan.count("Sort [")) == (2, 1, 1)
     assert "partial_sum(quantity" in plan and "PushedFilters: [IsNotNull(transaction_date)" in plan
@@ -57,29 +61,46 @@ def test_all_features_take_one_scan_two_shuffles_and_one_window(sales):
     ],
 )
 def test_work_per_series_reuses_the_partitioning(spark, small_data, query):
-    plan = plan_of(query(spark, small_data))
+    plan = explained(query(spark, small_data))
     assert shuffles_of_series(plan) == 2
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("operator", [with_validation_flag, lambda rows: impute_mean(rows, "price_lag_1")])
+def test_a_global_value_reuses_the_shuffle_instead_of_scanning_again(sales, operator):
+    rows = operator(sales.modelling_table())
+    rows.toArrow()
+    assert re.search(r"ReusedExchange .*hashpartitioning\(store_id", explained(rows))
+
+
 def test_a_sample_is_drawn_before_the_first_shuffle(spark, small_data):
-    assert re.search(r"Filter .*xxhash64\(42, internal_store_id", plan_of(preparation.series_sample(spark, small_data)))
+    plan = explained(preparation.series_sample(spark, small_data))
+    assert re.search(r"Filter .*xxhash64\(42, internal_store_id", plan)
 
 
 @pytest.mark.parametrize(("model", "python_steps"), [(formula_scorer, 0), (random_model(1, trees=2, depth=2), 1)])
 def test_the_recursion_needs_no_shuffle(sales, model, python_steps):
-    plan = plan_of(forecaster_for(model).forecast(state_of_priority_series(sales.modelling_table())))
+    plan = explained(forecaster_for(model).forecast(state_of_priority_series(sales.modelling_table())))
     assert "Exchange" not in plan
     assert plan.count("EvalPython") == python_steps
 
 
-def test_a_lookup_is_broadcast_only_if_it_is_small(spark, skewed_facts, configure):
-    stores = spark.range(50_000).selectExpr("id AS store_id", "xxhash64(id) AS code")
-    assert "BroadcastHashJoin" in plan_of(Lookup(stores, "store_id").attach(skewed_facts, ["id"]))
-    configure("spark.sql.autoBroadcastJoinThreshold", "100KB")
-    assert "Broadcast" not in plan_of(Lookup(stores, "store_id").attach(skewed_facts, ["id"]))
-    overestimated = stores.where("code % 1000 = 0")
-    assert "BroadcastHashJoin" in plan_of(Lookup(overestimated, "store_id").attach(skewed_facts, ["id"]))
+def test_a_lookup_is_broadcast_by_its_true_size_not_its_estimate(spark, skewed_facts, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    compressible = materialize(spark.range(500).coalesce(1).selectExpr("id AS store_id", "space(5000) AS notes"))
+    assert "Broadcast" not in explained(Lookup(compressible, "store_id").attach(skewed_facts, ["id"]))
+    overestimated = spark.range(1_000_000).toDF("store_id").where("store_id % 1000 = 0")
+    assert "BroadcastHashJoin" in explained(Lookup(overestimated, "store_id").attach(skewed_facts, ["id"]))
+
+
+def test_adaptive_execution_splits_what_the_salt_cannot(spark, skewed_facts, as_on_a_cluster, configure):
+    configure("spark.sql.shuffle.partitions", "32")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10KB")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10KB")
+    listings = spark.range(400).toDF("store_id").groupBy("store_id").count()
+    joined = Lookup(listings, "store_id").attach(skewed_facts, spread_by=["store_id"])
+    assert joined.toArrow().num_rows == 90_000
+    assert "skew=true" in explained(joined)
 
 
 def test_a_shuffled_lookup_spreads_a_hot_key(spark, skewed_facts, as_on_a_cluster, configure):
