@@ -21,9 +21,12 @@ from shelfcast.sources.scratch import checkpoint
 # Every level of every tree is one pass over all partitions, so they should be neither tiny nor huge.
 MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 2_000_000
+# Thresholds tried per feature: enough for every week of the year.
 SPLIT_CANDIDATES = 64
+# The rows a leaf needs without an L2 penalty, and the gain a split needs per unit of L1 penalty.
 BASE_LEAF_ROWS = 20
 GAIN_PER_L1 = 1e-4
+# Each attempt of an early-stopped fit is this many times as long as the one before.
 ATTEMPT_GROWTH = 4
 # A split or a leaf in MLlib's description of a model, which lists nodes depth first and numbers in full precision.
 DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
@@ -93,8 +96,8 @@ class EarlyStoppedFit(NamedTuple):
 def training_matrix(rows: DataFrame) -> DataFrame:
     """Stored modelling rows as MLlib's input, checkpointed so that any number of fits can share it.
 
-    MLlib samples by position. Laying the rows out by key makes a model depend only on the rows, not on the files they
-    came from or on other rows beside them, and spreads a large store over all partitions.
+    MLlib samples by position. Laying the rows out by key makes the model on a given cluster depend only on the rows,
+    not on their files or on other rows beside them. It also spreads a large store over all partitions.
     """
     count = rows.count()
     if count == 0:

@@ -43,7 +43,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is dropped as soon as the block ends, which a long-lived stream needs."""
     folder = new_folder(rows.sparkSession, "intermediate")
     stored = _store(rows, folder)

@@ -1,6 +1,11 @@
 """The recursive forecast."""
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import mondays
@@ -8,7 +13,7 @@ from shelfcast.jobs.sales import Sales
 from shelfcast.models.scoring import TreeScorer, forecaster_for
 from shelfcast.operators import recursion
 from shelfcast.operators.features import modelling_table
-from shelfcast.settings import ForecastOptions
+from shelfcast.settings import FEATURES, ForecastOptions
 from shelfcast.sources.sinks import report_frame
 from tests.builders import PANEL_SCHEMA, day, four_series, random_model, series, values
 from tests.comparison import assert_same_rows
@@ -89,6 +94,24 @@ def test_a_long_horizon_can_be_planned_and_filtered(state):
     assert values(forecast.where("quantity > 38"), "store_id", "step") == [(1, 30)]
 
 
+def test_a_scorer_may_be_a_python_function(state):
+    @F.pandas_udf("double")
+    def next_log(lag: pd.Series, mean: pd.Series, spread: pd.Series) -> pd.Series:
+        return np.log(2 + lag + 0 * mean * spread)
+
+    def scorer(rows):
+        return rows.withColumn("log_score", next_log("lag_1", "roll_mean_4", "roll_std_4"))
+
+    assert quantities(recursion.Forecaster(scorer).forecast(state))[1] == [10, 11, 12, 13, 14]
+
+
+def test_a_scorer_may_be_an_mllib_pipeline(table, state):
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    always_three = table.withColumn("label", F.log1p(F.lit(3)))
+    fitted = Pipeline(stages=[assembler, DecisionTreeRegressor(predictionCol="log_score")]).fit(always_three)
+    assert quantities(recursion.Forecaster(fitted.transform).forecast(state))[4] == [3] * 5
+
+
 @pytest.mark.parametrize(("weeks", "legacy"), [(2, True), (5, False)])
 def test_the_tree_forecaster_equals_the_general_one(spark, odd_data, weeks, legacy):
     state = recursion.state_of_priority_series(Sales.load(spark, odd_data).modelling_table())

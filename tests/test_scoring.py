@@ -3,11 +3,14 @@
 import math
 import random
 import statistics
+import subprocess
+import sys
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from shelfcast.errors import InputError, ModelNotFoundError
 from shelfcast.models import ensemble
@@ -78,6 +81,14 @@ def test_a_node_without_feature_or_threshold_is_a_leaf_and_missing_values_go_rig
     assert list(leaf_sums(scorer.finders, [np.array([1.0, 1.5, math.nan])], scorer.leaf_values)) == [2, 3, 3]
 
 
+def test_scoring_code_runs_where_the_package_is_not_installed():
+    scorer = TreeScorer(LONG_MODEL)
+    task = cloudpickle.dumps((leaf_sums, scorer.finders, list(np.zeros((len(FEATURES), 1))), scorer.leaf_values))
+    worker = "import pickle, sys; sys.modules['shelfcast'] = None; f, *a = pickle.load(sys.stdin.buffer); print(*f(*a))"
+    printed = subprocess.run([sys.executable, "-c", worker], input=task, capture_output=True, check=True).stdout
+    assert float(printed) == sum(leaf_values(LONG_MODEL, dict.fromkeys(FEATURES, 0)))
+
+
 def test_unusable_exports_are_refused(spark, monkeypatch):
     nodes = report_frame(spark, [("long", *node) for node in LONG_MODEL.nodes], MODEL_NODES.schema)
     with pytest.raises(ModelNotFoundError, match="'short'"):

@@ -11,8 +11,8 @@ from pyspark.errors import PySparkException
 
 from shelfcast.errors import InputError, ShelfcastError
 from shelfcast.operators.lines import add_totals
-from shelfcast.sources.files import Journal
-from shelfcast.sources.scratch import materialize, shared_folder
+from shelfcast.sources.files import Journal, exists
+from shelfcast.sources.scratch import materialize, shared_folder, temporary_copy
 from shelfcast.sources.sinks import report_frame, write_table
 from shelfcast.sources.tables import TRANSACTIONS
 from shelfcast.sources.versioned import Delivery, VersionedTable
@@ -51,6 +51,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_temporary_copy_is_gone_after_its_block(spark):
+    with temporary_copy(spark.range(5)) as copy:
+        paths = copy.inputFiles()
+        assert copy.count() == 5
+    assert paths and not any(exists(spark, path) for path in paths)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
@@ -96,6 +103,13 @@ def test_a_delivery_counts_once(spark, tmp_path):
     assert values(VersionedTable(spark, str(tmp_path)).read(), "qty") == [(3,)]
 
 
+def test_a_source_that_has_lost_count_is_refused(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.merge(weekly(spark, first=1), add_totals, Delivery("stream", 7))
+    with pytest.raises(InputError, match="checkpoint lost"):
+        table.merge(weekly(spark, first=1), add_totals, Delivery("stream", 0))
+
+
 def test_a_failed_merge_leaves_the_last_version_and_can_be_repeated(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(weekly(spark, first=1, second=2))
