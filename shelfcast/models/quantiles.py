@@ -21,7 +21,8 @@ FOREST_TREES = 6
 FOREST_DEPTH = 7
 # Enough rows for a leaf's outer quantiles to rest on several of them.
 MIN_LEAF_ROWS = 50
-SKETCH_ACCURACY = 500
+# Quantiles are resolved to about a thousandth of their units.
+BINS_PER_LOG_UNIT = 1000
 
 
 @dataclass(frozen=True)
@@ -50,10 +51,13 @@ def fit_quantile_forest(train: DataFrame, percents: Sequence[int] = (10, 50, 90)
         seed=seed,
     )
     forest = TreeScorer(to_ensemble(estimator.fit(training_matrix(train))))
-    # Labels repeat heavily, and the sketch combines them before the shuffle, so a large leaf is no hot key.
-    quantiles = F.percentile_approx("label", [percent / 100 for percent in percents], SKETCH_ACCURACY)
-    per_leaf = train.select("label", F.explode_outer(forest.leaves_reached()).alias("leaf")).groupBy("leaf")
+    # A histogram per leaf is counted before the shuffle, and its size does not grow with the rows of the leaf.
+    visits = train.select("label", F.explode_outer(forest.leaves_reached()).alias("leaf"))
+    histograms = visits.groupBy("leaf", F.expr(f"floor(label * {BINS_PER_LOG_UNIT})")).agg(
+        F.expr("min(label) AS label"), F.expr("count(*) AS n")
+    )
+    quantiles = F.percentile("label", [percent / 100 for percent in percents], F.col("n"))
     leaf_quantiles = np.zeros((len(forest.leaf_values), len(percents)))
-    for leaf, values in per_leaf.agg(quantiles).collect():
+    for leaf, values in histograms.groupBy("leaf").agg(quantiles).collect():
         leaf_quantiles[leaf] = values
     return QuantileForest(forest, tuple(percents), leaf_quantiles)
