@@ -14,19 +14,21 @@ BROADCAST_BYTES = 128 * 2**20
 ESTIMATE_MARGIN = 100
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows take at most ``BROADCAST_BYTES`` in memory, and the session allows broadcasts at all."""
+def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
+    """Whether the rows take at most ``limit`` or ``BROADCAST_BYTES`` in memory, and the session allows broadcasts."""
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
+    limit = limit or BROADCAST_BYTES
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate * ESTIMATE_MARGIN <= BROADCAST_BYTES or _measured_bytes(rows) <= BROADCAST_BYTES
+    return estimate * ESTIMATE_MARGIN <= limit or _measured_bytes(rows) <= limit
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    """Spark holds a row as eight bytes per column and eight for its null flags, followed by its text."""
+    """Spark holds a row as eight bytes per column and eight for its null flags, followed by its text and lists."""
     fixed = f"{8 * (len(rows.columns) + 1)}L"
-    text = (f"zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string")
-    return rows.selectExpr(f"zeroifnull(sum({' + '.join([fixed, *text])}))").first()[0]
+    text = (f"zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind in ("string", "binary"))
+    numbers = (f"8L * (2 + zeroifnull(array_size({name})))" for name, kind in rows.dtypes if kind.startswith("array"))
+    return rows.selectExpr(f"zeroifnull(sum({' + '.join([fixed, *text, *numbers])}))").first()[0]
 
 
 class Lookup:
