@@ -37,12 +37,12 @@ class QualityRules:
     min_score: float = -0.2
 
 
-def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 2**16) -> np.ndarray:
+def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 2**16, prior: float = 10.0) -> np.ndarray:
     """For each bucket, ln(share among the n-grams of trusted documents / share among those of all documents).
 
     ``trusted`` lists a ``doc_id`` any number of times; null and unknown ids are ignored. The corpus counts are scaled
-    to the trusted total before one is added to both sides. A bucket with little evidence therefore gets a ratio near 0,
-    and without trusted text all do.
+    to the trusted total before the ``prior`` count is added to both sides. A bucket with little evidence therefore gets
+    a ratio near 0, so that a good text is not punished for its rare words, and without trusted text all do.
     """
     ids = materialize(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True)))
     marked = docs.select("doc_id", utf8().alias("text")).join(broadcast_if_small(ids), "doc_id", "left")
@@ -54,7 +54,7 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 2**16) ->
 
     counts = sum_histograms(marked.selectExpr("text", "trusted IS NOT NULL AS trusted"), count, 2 * buckets)
     target, raw = counts[buckets:], counts[:buckets] + counts[buckets:]
-    return np.log1p(target) - np.log1p(raw * (target.sum() / max(raw.sum(), 1)))
+    return np.log((target + prior) / (raw * (target.sum() / max(raw.sum(), 1)) + prior))
 
 
 def judge_quality(docs: DataFrame, log_ratios: np.ndarray, rules: QualityRules = QualityRules()) -> DataFrame:
