@@ -55,8 +55,9 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules = Ov
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased. A window is ``window_words``
     consecutive words of an item, or the whole of a shorter item. Beside ``doc_id`` the result has ``n_words``;
-    ``n_hit``, the words inside any occurrence of a window; ``item_ids``, the items with such windows, as sorted strings;
-    ``spans``, the merged occurrences in words and in bytes; and ``contaminated``, true from ``contaminated_percent``.
+    ``n_hit``, the words inside any occurrence of a window; ``item_ids``, the items with such windows, as sorted
+    strings; ``spans``, the merged occurrences in words and in bytes; and ``contaminated``, true from
+    ``contaminated_percent``.
 
     A null text has no words, on either side. A null ``item_id`` hits but is not listed, and a repeated one is listed
     once. No match crosses documents. Repeated rows and null ids are judged like any other; other columns are ignored.

@@ -9,14 +9,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import find_overlap
+from shelfcast.llm.frames import utf8
+from shelfcast.llm.html_extraction import extract_main_text
 from shelfcast.llm.packing import PackingOptions, pack_documents
 from shelfcast.llm.quality import fit_log_ratios, judge_quality
 from shelfcast.llm.secret_scan import GENERIC_KINDS, find_secrets
+from shelfcast.llm.sharding import assign_shards
 from shelfcast.llm.simhash import group_near_duplicates
+from shelfcast.llm.substring_dedup import remove_repeats
+from shelfcast.llm.token_counts import count_tokens
 from shelfcast.llm.token_ids import tokenizer_path
+from shelfcast.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 PACKING = PackingOptions(end_id=1, window=2048)
+COUNTING_TOKENIZER = "piece_bpe_32k.model"
+TOKEN_LIMIT = 4096
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
+SHARDS = 8
+SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +99,38 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*generic)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is longer than a context of 4,096 tokens."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the longest of ``URL_RULES`` that fits them, and whether the page is allowed."""
+    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES)).drop("url")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, with a digest of what remains."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of equal bytes that are cut along language, source and length."""
+    carry = ["doc_id", F.crc32(utf8()).alias("text_crc32")]
+    return assign_shards(read_table(spark, data_dir, "documents"), SHARD_DIMENSIONS, SHARDS, carry).selectExpr(
+        "row.doc_id", "size", "row.text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without the template of its host, and its length in code points."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).selectExpr("*", "bigint(length(text)) AS n_chars")

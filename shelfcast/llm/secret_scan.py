@@ -57,8 +57,9 @@ def _has_crc32(match: re.Match[str]) -> bool:
 
 def _has_bech32_checksum(match: re.Match[str]) -> bool:
     prefix = match["prefix"].lower().encode()
+    expanded = [*(byte >> 5 for byte in prefix), 0, *(byte & 31 for byte in prefix)]
     remainder = 1
-    for value in [*(byte >> 5 for byte in prefix), 0, *(byte & 31 for byte in prefix), *map(BECH32.index, match["body"])]:
+    for value in [*expanded, *map(BECH32.index, match["body"])]:
         top, remainder = remainder >> 25, (remainder & 0x1FFFFFF) << 5 ^ value
         for bit, term in enumerate(BECH32_GENERATOR):
             remainder ^= term * (top >> bit & 1)
@@ -83,7 +84,9 @@ GENERIC_KINDS = (
     SecretKind("hex", ("0" * 16,), re.compile("[0-9a-f]+"), _is_long_hex),
 )
 CHECKSUMMED_KINDS = (
-    SecretKind("github", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), re.compile(f"gh[pousr]_{_CHECKED_TOKEN}"), _has_crc32),
+    SecretKind(
+        "github", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), re.compile(f"gh[pousr]_{_CHECKED_TOKEN}"), _has_crc32
+    ),
     SecretKind("npm", ("npm_",), re.compile(f"npm_{_CHECKED_TOKEN}"), _has_crc32),
     SecretKind(
         "age",
@@ -112,7 +115,9 @@ def find_secrets(docs: DataFrame, kinds: Sequence[SecretKind] = ALL_KINDS) -> Da
     return docs.select("doc_id", _scan(tuple(kinds), placeholder=None)["spans"].alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, kinds: Sequence[SecretKind] = ALL_KINDS, placeholder: str = "[SECRET]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, kinds: Sequence[SecretKind] = ALL_KINDS, placeholder: str = "[SECRET]"
+) -> DataFrame:
     """All rows, with one placeholder for each run of overlapping secrets. Texts without any, or null, are unchanged."""
     name = spare_name(docs, "redacted")
     scanned = docs.withColumn(name, _scan(tuple(kinds), placeholder)["redacted"])

@@ -128,7 +128,9 @@ def _grouped(docs: DataFrame, options: SimHashOptions) -> DataFrame:
     roots = connected_components(close_pairs(points, options)).withColumnRenamed("node", "fingerprint")
     placed = points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = placed.groupBy("root").agg(F.expr("min(first) AS keeper"), F.expr("sum(copies) AS size")).where("size > 1")
-    labels = placed.join(groups, "root").selectExpr("fingerprint", "keeper.doc_id AS smallest", "keeper.identity AS keeper")
+    labels = placed.join(groups, "root").selectExpr(
+        "fingerprint", "keeper.doc_id AS smallest", "keeper.identity AS keeper"
+    )
     labelled = Lookup(materialize(labels), "fingerprint").attach(rows, spread_by=["identity"])
     return labelled.withColumn("component_id", F.coalesce("smallest", "doc_id"))
 

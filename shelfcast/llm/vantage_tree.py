@@ -19,7 +19,7 @@ def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class VantageTree:
-    """A complete binary tree. Node ``n`` sends points within its radius of its vantage point to ``2n``, others to ``2n + 1``.
+    """A complete tree: node ``n`` sends points within a radius of its vantage point to ``2n``, others to ``2n + 1``.
 
     By the triangle inequality, two points at most ``reach`` apart differ by at most that in their distance to any
     vantage point. A search thus enters the other side of a node only from a band of that width around its radius.
@@ -58,7 +58,7 @@ class VantageTree:
         return hamming(points, self._vantages[nodes]) - self._radii[nodes]
 
     def _split_level(self, points: np.ndarray, nodes: np.ndarray, width: int) -> None:
-        """Give each node the median radius around one of its points: the one that leaves a search the least to visit."""
+        """Give each node the median radius around whichever trial point leaves a search the least to visit."""
         sizes, rows = np.bincount(nodes, minlength=width), np.arange(width)
         firsts, best = bounds_of(sizes)[:-1], np.full(width, np.inf)
         for trial in range(VANTAGE_TRIALS):
@@ -67,7 +67,8 @@ class VantageTree:
             within = counts.reshape(width, BITS + 1).cumsum(axis=1)
             imbalance = np.abs(2 * within - sizes[:, None])
             radii = imbalance.argmin(axis=1)
-            band = within[rows, np.minimum(radii + self._reach, BITS)] - within[rows, np.maximum(radii - self._reach, 0)]
+            nearest, farthest = np.maximum(radii - self._reach, 0), np.minimum(radii + self._reach, BITS)
+            band = within[rows, farthest] - within[rows, nearest]
             cost = band + imbalance[rows, radii]
             better = np.flatnonzero(cost < best)
             self._vantages[width + better], self._radii[width + better] = vantages[better], radii[better]
