@@ -6,33 +6,34 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from shelfcast.errors import ShelfcastError
+from shelfcast.jobs.cycle import RANKING_WEEKS, WeeklyCycle
 from shelfcast.jobs.forecasting import run_exported_model_forecast, run_forecast
 from shelfcast.jobs.preparation import run_preparation, run_validation
 from shelfcast.jobs.resumable import ResumableRun
-from shelfcast.jobs.sales import SalesPaths, load_masters
-from shelfcast.jobs.training import run_training
+from shelfcast.jobs.sales import Sales, SalesPaths, load_masters
+from shelfcast.jobs.training import export_nodes, run_training
 from shelfcast.jobs.upkeep import merge_sales_batch
 from shelfcast.models.boosting import Budget, TreeSettings
+from shelfcast.models.ensemble import exported_model
 from shelfcast.models.search import AdaptiveStudy, Study
 from shelfcast.models.store import ModelRegistry, load_model
 from shelfcast.operators.lines import LINE_COLUMNS
-from shelfcast.operators.panel import panel_totals
 from shelfcast.plans.catalog import all_queries
 from shelfcast.session import start_session
-from shelfcast.settings import Calendar, ForecastOptions
-from shelfcast.sources.sinks import write_table
-from shelfcast.sources.tables import TRANSACTIONS
+from shelfcast.settings import FEATURES, Calendar, FeatureList, ForecastOptions
+from shelfcast.sources.sinks import require_apart, write_table
+from shelfcast.sources.tables import ALL_TABLES, MODEL_NODES, TRANSACTIONS
 from shelfcast.sources.versioned import VersionedTable
 from shelfcast.streaming.closing import ClosingStream
-from shelfcast.streaming.forecasts import NextWeekForecastStream, RetrainingStream
+from shelfcast.streaming.forecasts import NextWeekForecastStream
 from shelfcast.streaming.ingest import IngestStream
 from shelfcast.streaming.monitoring import SpikeAlertStream
 from shelfcast.streaming.panel import PanelStream
+from shelfcast.streaming.retraining import ModelRefresh, RetrainingStream, panel_forecast_stream
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
@@ -42,13 +43,15 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Write the modelling table."""
-    print(json.dumps({"rows": run_preparation(spark, _paths(args), args.output, _calendar(args)).count()}))
+    table = run_preparation(spark, _paths(args), args.output, _calendar(args), _features(args))
+    print(json.dumps({"rows": table.count()}))
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Search tree settings on the last five weeks, refit on all rows and save the model."""
-    budget, search = Budget(args.trials, args.trees, args.patience), AdaptiveStudy if args.adaptive else Study
-    print(json.dumps(run_training(spark, _paths(args), args.model, budget, _calendar(args), search).summary()))
+    budget, search = Budget(args.trials, args.trees, args.patience), Study if args.random_search else AdaptiveStudy
+    report = run_training(spark, _paths(args), args.model, budget, _calendar(args), search, _features(args))
+    print(json.dumps(report.summary()))
 
 
 def forecast(spark: SparkSession, args: Namespace) -> None:
@@ -67,11 +70,31 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> None:
     """Prepare, train and forecast in one job that resumes when it is started again."""
     tuned = load_model(spark, args.settings_from).details["settings"] if args.settings_from else {}
-    paths, options, calendar = _paths(args), _options(args), _calendar(args)
-    job = ResumableRun(spark, paths, args.work, options, calendar, settings=TreeSettings(**tuned), trees=args.trees)
+    training = {"settings": TreeSettings(**tuned), "trees": args.trees, "features": _features(args)}
+    job = ResumableRun(spark, _paths(args), args.work, _options(args), _calendar(args), **training)
     print(json.dumps({"rows": job.run(args.output).count()}))
 
 
+def cycle(spark: SparkSession, args: Namespace) -> None:
+    """Make one Monday's production run: store the newly loaded sales, forecast and publish."""
+    if args.exported_name:
+        model, calendar = exported_model(MODEL_NODES.read(spark, args.model), args.exported_name), _calendar(args)
+    else:
+        saved = load_model(spark, args.model)
+        model, calendar = saved.model, _calendar(args, saved.calendar)
+    options = ForecastOptions(horizon=args.horizon, series_limit=args.series, ranking_weeks=args.ranking_weeks)
+    report = WeeklyCycle(spark, _paths(args), args.state, args.output, options, calendar).run(model, args.week)
+    print(json.dumps({"series": report.series_count, "rows": report.row_count}))
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write a saved model as a table of nodes, with the number of modelling rows that reach each."""
+    saved = load_model(spark, args.model)
+    sales = Sales.read(spark, _paths(args), saved.calendar)
+    sales.protect_from(args.output)
+    export_nodes(saved.model, args.name, sales.modelling_table(FeatureList(saved.model.features)), args.output)
+
+
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Add a batch of sales lines to a stored table of weekly sales, unless it is already included."""
     lines = TRANSACTIONS.only(*LINE_COLUMNS).read(spark, args.lines)
@@ -91,6 +114,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
+    if args.output:
+        require_apart(spark, args.output, (table.path_in(args.data) for table in ALL_TABLES))
     rows = all_queries()[args.name](spark, args.data)
     (write_table(rows, args.output) if args.output else rows).show()
 
@@ -99,21 +124,35 @@ def _registry(spark: SparkSession, args: Namespace) -> ModelRegistry:
     return ModelRegistry(spark, args.registry or f"{args.folder}/registry")
 
 
+def _panel_stream(spark: SparkSession, args: Namespace) -> PanelStream:
+    return PanelStream(spark, args.folder, load_masters(spark, args.data), _calendar(args).outlier_week)
+
+
+def _retraining_stream(spark: SparkSession, args: Namespace) -> RetrainingStream:
+    masters = load_masters(spark, args.data)
+    return RetrainingStream(spark, args.folder, masters, _registry(spark, args), _calendar(args), trees=args.trees)
+
+
 def _forecast_stream(spark: SparkSession, args: Namespace) -> NextWeekForecastStream:
-    """Lines are summed as for the panel, because that is what the registry's models were trained on."""
-    rollup = partial(panel_totals, masters=load_masters(spark, args.data))
-    return NextWeekForecastStream(spark, args.folder, _registry(spark, args), rollup)
+    """The calendar defaults to that of the active model."""
+    registry = _registry(spark, args)
+    active = registry.active_name()
+    calendar = _calendar(args, Calendar() if active is None else registry.load(active).calendar)
+    return panel_forecast_stream(spark, args.folder, load_masters(spark, args.data), registry, calendar)
+
+
+def _refreshing_streams(spark: SparkSession, args: Namespace) -> ModelRefresh:
+    return ModelRefresh(spark, args.folder, load_masters(spark, args.data), _calendar(args), args.trees)
 
 
 STREAMS = {
     "ingest": lambda spark, args: IngestStream(spark, args.folder, load_masters(spark, args.data)),
-    "panel": lambda spark, args: PanelStream(spark, args.folder, load_masters(spark, args.data)),
+    "panel": _panel_stream,
     "close": lambda spark, args: ClosingStream(spark, args.folder),
     "alert": lambda spark, args: SpikeAlertStream(spark, args.folder),
-    "retrain": lambda spark, args: RetrainingStream(
-        spark, args.folder, load_masters(spark, args.data), _registry(spark, args)
-    ),
+    "retrain": _retraining_stream,
     "forecast": _forecast_stream,
+    "refresh": _refreshing_streams,
 }
 
 
@@ -127,9 +166,13 @@ def _calendar(args: Namespace, default: Calendar = Calendar()) -> Calendar:
     return Calendar(outlier_week, default.holidays if args.holidays is None else tuple(args.holidays))
 
 
+def _features(args: Namespace) -> FeatureList:
+    return FeatureList(tuple(args.features))
+
+
 def _options(args: Namespace) -> ForecastOptions:
     return ForecastOptions(
-        args.first_week, args.horizon, args.series, args.first_month, args.legacy, args.portuguese_names
+        args.first_week, args.horizon, args.series, args.first_month, args.legacy, args.portuguese_names, args.year
     )
 
 
@@ -149,12 +192,27 @@ def _add_calendar(command: ArgumentParser) -> None:
     command.add_argument("--holidays", type=date.fromisoformat, nargs="*", help="all holidays, past and future")
 
 
-def _add_options(command: ArgumentParser) -> None:
+def _add_features(command: ArgumentParser) -> None:
+    command.add_argument("--features", nargs="+", default=FEATURES, help="the model's inputs, such as lag_3 roll_max_8")
+
+
+def _add_model(command: ArgumentParser) -> None:
+    command.add_argument("--model", required=True, help="folder of a saved model, or a table of exported nodes")
+    command.add_argument("--exported-name", help="which model to take from a table of exported nodes")
+
+
+def _add_extent(command: ArgumentParser) -> None:
     default = ForecastOptions()
-    command.add_argument("--first-week", type=date.fromisoformat, default=default.first_week, help="a Monday")
     command.add_argument("--horizon", type=int, default=default.horizon, help="number of weeks to forecast")
     command.add_argument("--series", type=int, default=default.series_limit, help="number of series to forecast")
+
+
+def _add_options(command: ArgumentParser) -> None:
+    default = ForecastOptions()
+    _add_extent(command)
+    command.add_argument("--first-week", type=date.fromisoformat, default=default.first_week, help="a Monday")
     command.add_argument("--first-month", type=int, default=default.first_month, help="rank series from this month on")
+    command.add_argument("--year", type=int, help="rank series on this year only")
     command.add_argument("--legacy", action="store_true", help="build future features by the legacy rules")
     command.add_argument("--portuguese-names", action="store_true", help="write semana, pdv, produto, quantidade")
 
@@ -180,19 +238,26 @@ def build_parser() -> ArgumentParser:
         return command
 
     add(validate, _add_inputs, _add_output)
-    add(prepare, _add_inputs, _add_output, _add_calendar)
+    add(prepare, _add_inputs, _add_output, _add_calendar, _add_features)
 
-    command = add(train, _add_inputs, _add_calendar, _add_trees)
+    command = add(train, _add_inputs, _add_calendar, _add_trees, _add_features)
     command.add_argument("--model", required=True, help="folder to save the model in")
     command.add_argument("--trials", type=int, default=Budget.trials, help="number of settings to try")
     command.add_argument("--patience", type=int, default=Budget.patience, help="trees without gain that end a trial")
-    command.add_argument("--adaptive", action="store_true", help="learn from earlier trials and abandon poor ones")
+    command.add_argument("--random-search", action="store_true", help="neither learn from trials nor abandon any")
 
-    command = add(forecast, _add_inputs, _add_output, _add_calendar, _add_options)
-    command.add_argument("--model", required=True, help="folder of a saved model, or a table of exported nodes")
-    command.add_argument("--exported-name", help="which model to take from a table of exported nodes")
+    add(forecast, _add_inputs, _add_output, _add_calendar, _add_options, _add_model)
+
+    command = add(cycle, _add_inputs, _add_output, _add_calendar, _add_extent, _add_model)
+    command.add_argument("--week", required=True, type=date.fromisoformat, help="the Monday of this run")
+    command.add_argument("--state", required=True, help="folder that keeps the sales history between runs")
+    command.add_argument("--ranking-weeks", type=int, default=RANKING_WEEKS, help="rank series on so many weeks")
+
+    command = add(export, _add_inputs, _add_output)
+    command.add_argument("--model", required=True, help="folder of a saved model")
+    command.add_argument("--name", default="trained", help="the model's name in the table")
 
-    command = add(run, _add_inputs, _add_output, _add_calendar, _add_options, _add_trees)
+    command = add(run, _add_inputs, _add_output, _add_calendar, _add_options, _add_trees, _add_features)
     command.add_argument("--work", required=True, help="folder that keeps the finished stages of this forecast")
     command.add_argument("--settings-from", metavar="MODEL", help="take the tree settings of a model tuned earlier")
 
@@ -201,7 +266,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--batch", required=True, type=date.fromisoformat, help="the date that names the batch")
     command.add_argument("--table", required=True, help="folder of the stored table")
 
-    command = add(stream, _add_data)
+    command = add(stream, _add_data, _add_calendar, _add_trees)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--inbox", required=True, help="folder in which the files of sales lines arrive")
     command.add_argument("--folder", required=True, help="folder for the stream's checkpoint and tables")

@@ -1,8 +1,7 @@
-"""Rolling statistics over lag columns.
+"""Lags and rolling statistics over columns that hold a series' preceding quantities.
 
-Training and forecasting both hold the preceding quantities as columns and both use these expressions, so a
-model is scored on exactly the arithmetic it was trained on. Unlike sliding window frames, they are compiled
-into whole-stage code.
+Unlike sliding window frames, these expressions are compiled into whole-stage code. Training and the general forecaster
+share them. The tree forecaster computes the same features in numpy, equal up to rounding in the last digits.
 """
 
 from collections.abc import Sequence
@@ -10,6 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.settings import FeatureList
+
+
+def history_features(preceding: Sequence[str], features: FeatureList) -> dict[str, Column]:
+    """The listed lags and rolling statistics by name, from the columns of the preceding quantities, newest first."""
+    windows = {rows for kind, rows in features.history.values() if kind != "lag"}
+    known = {f"lag_{rows}": F.col(name) for rows, name in enumerate(preceding, start=1)}
+    for rows in windows:
+        known |= rolling_statistics(preceding[:rows])
+    return {name: known[name] for name in features.history}
+
 
 def rolling_statistics(values: Sequence[str]) -> dict[str, Column]:
     """Mean, sample deviation, minimum and maximum by feature name; all null if any value is null."""

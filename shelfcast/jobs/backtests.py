@@ -56,7 +56,8 @@ def accuracy_by_demand_class(
 
 
 def _replay(panel: DataFrame, forecaster: Forecaster, origins: Sequence[date], horizon: int) -> DataFrame:
-    state = state_at_origins(modelling_table(panel, forecaster.holidays), origins)
+    table = modelling_table(panel, forecaster.holidays, forecaster.features)
+    state = state_at_origins(table, origins, forecaster.features.depth)
     return with_actuals(forecaster.forecast(state, horizon), panel.where(F.col("week") >= min(origins)))
 
 

@@ -14,7 +14,8 @@ from shelfcast.operators.recursion import Scorer, delivery_format, state_of_prio
 from shelfcast.operators.runs import run_forecasts
 from shelfcast.operators.selection import parse_requests
 from shelfcast.settings import PORTUGUESE_NAMES, Calendar, ForecastOptions
-from shelfcast.sources.sinks import write_partitions, write_table
+from shelfcast.sources.scratch import materialize
+from shelfcast.sources.sinks import require_apart, write_partitions, write_table
 from shelfcast.sources.tables import MODEL_NODES
 
 log = logging.getLogger(__name__)
@@ -41,13 +42,17 @@ def run_forecast(
     output_path: str,
     options: ForecastOptions = ForecastOptions(),
     calendar: Calendar | None = None,
+    keep_details: bool = False,
 ) -> ForecastReport:
     """Forecast the best sellers with a saved model. Without one, raise ``ModelNotFoundError`` and write nothing.
 
-    Features are prepared with the calendar that the model was trained on, unless another is given.
+    The features are those saved with the model. They are prepared with the calendar that the model was trained on,
+    unless another is given.
     """
     saved = load_model(spark, model_path)
-    return deliver_forecast(Sales.read(spark, paths, calendar or saved.calendar), saved.model, output_path, options)
+    require_apart(spark, output_path, [model_path])
+    sales = Sales.read(spark, paths, calendar or saved.calendar)
+    return deliver_forecast(sales, saved.model, output_path, options, keep_details)
 
 
 def run_exported_model_forecast(
@@ -61,15 +66,26 @@ def run_exported_model_forecast(
 ) -> ForecastReport:
     """Like ``run_forecast``, with a model that was trained elsewhere and exported as a table of nodes."""
     model = exported_model(MODEL_NODES.read(spark, nodes_path), model_name)
+    require_apart(spark, output_path, [nodes_path])
     return deliver_forecast(Sales.read(spark, paths, calendar), model, output_path, options)
 
 
 def deliver_forecast(
-    sales: Sales, model: TreeEnsemble | Scorer, output_path: str, options: ForecastOptions = ForecastOptions()
+    sales: Sales,
+    model: TreeEnsemble | Scorer,
+    output_path: str,
+    options: ForecastOptions = ForecastOptions(),
+    keep_details: bool = False,
 ) -> ForecastReport:
-    """Choose the best sellers, forecast them recursively and write the result in place of an earlier one."""
-    state = state_of_priority_series(sales.modelling_table(), options)
-    forecast = forecaster_for(model, sales.calendar.holidays, options.legacy).forecast(state, options.horizon)
+    """Choose the best sellers, forecast them recursively and write the result in place of an earlier one.
+
+    ``keep_details`` stores the report's ``forecast``, for a caller who will read it and would else compute it again.
+    """
+    sales.protect_from(output_path)
+    forecaster = forecaster_for(model, sales.calendar.holidays, options.legacy)
+    state = state_of_priority_series(sales.modelling_table(forecaster.features), options, forecaster.features.depth)
+    forecast = forecaster.forecast(state, options.horizon)
+    forecast = materialize(forecast) if keep_details else forecast
     delivered = write_forecast(forecast, output_path, options)
     report = ForecastReport(delivered, forecast, state.count(), delivered.count())
     log.info("wrote the forecast to %s: %s", output_path, report.summary())
@@ -85,11 +101,13 @@ def deliver_requested_forecast(
     options: ForecastOptions = ForecastOptions(),
 ) -> DataFrame:
     """Forecast the series on a planner's list, and set aside the rows of the list that name none."""
+    sales.protect_from(output_path, quarantine_path)
     series, rejected = parse_requests(requests)
     write_table(rejected, quarantine_path)
-    state = state_of_series(sales.modelling_table(), series, options.first_week)
-    forecast = forecaster_for(model, sales.calendar.holidays).forecast(state, options.horizon)
-    return write_forecast(forecast, output_path, options, also=["history_rows"])
+    forecaster = forecaster_for(model, sales.calendar.holidays, options.legacy)
+    table = sales.modelling_table(forecaster.features)
+    state = state_of_series(table, series, options.first_week, forecaster.features.depth, options.legacy)
+    return write_forecast(forecaster.forecast(state, options.horizon), output_path, options, also=["history_rows"])
 
 
 def write_forecast(

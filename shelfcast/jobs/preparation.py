@@ -6,13 +6,14 @@ from shelfcast.jobs.sales import ALL_COLUMNS, Sales, SalesPaths
 from shelfcast.operators.holdout import feature_matrix, with_label, with_validation_flag
 from shelfcast.operators.lines import complete_lines, incomplete_lines
 from shelfcast.operators.quality import validation_report
-from shelfcast.settings import Calendar
+from shelfcast.settings import Calendar, FeatureList
 from shelfcast.sources.sinks import write_table
 
 
 def run_validation(spark: SparkSession, paths: SalesPaths, report_path: str) -> DataFrame:
     """Stop with ``InputError`` if a column is missing or mistyped; otherwise write a report on the contents."""
     sales = Sales.read(spark, paths, tables=ALL_COLUMNS)
+    sales.protect_from(report_path)
     return write_table(validation_report(sales.transactions, sales.masters), report_path)
 
 
@@ -23,10 +24,16 @@ def run_cleaning(transactions: DataFrame, clean_path: str, quarantine_path: str)
 
 
 def run_preparation(
-    spark: SparkSession, paths: SalesPaths, table_path: str, calendar: Calendar = Calendar()
+    spark: SparkSession,
+    paths: SalesPaths,
+    table_path: str,
+    calendar: Calendar = Calendar(),
+    features: FeatureList = FeatureList(),
 ) -> DataFrame:
     """Write the modelling table in place of an earlier one."""
-    return write_table(Sales.read(spark, paths, calendar).modelling_table(), table_path)
+    sales = Sales.read(spark, paths, calendar)
+    sales.protect_from(table_path)
+    return write_table(sales.modelling_table(features), table_path)
 
 
 def write_holdout_matrix(table: DataFrame, matrix_path: str) -> DataFrame:

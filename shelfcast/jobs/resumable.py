@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from shelfcast.models.ensemble import TreeEnsemble
 from shelfcast.models.scoring import forecaster_for
 from shelfcast.models.store import find_model, save_model
 from shelfcast.operators.recursion import forecast_rows, state_of_priority_series
-from shelfcast.settings import Calendar, ForecastOptions
-from shelfcast.sources.files import Journal
+from shelfcast.settings import Calendar, FeatureList, ForecastOptions
+from shelfcast.sources.files import Journal, full_paths, total_bytes
+from shelfcast.sources.sinks import require_apart
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +28,7 @@ class Progress:
     """What a run is for, and the folders of its finished work. A folder that is not named here is half-written."""
 
     purpose: str
+    inputs: str | None = None
     table: str | None = None
     passes: list[str] = field(default_factory=list)
     weeks_done: int = 0
@@ -36,7 +39,8 @@ class ResumableRun:
     """One forecast, whose finished stages are kept in ``work_folder``. Give each new forecast a new folder.
 
     A model is trained unless one is given. The forecast is stored after every ``weeks_per_pass`` weeks: fewer lose
-    less to a failure, more are faster.
+    less to a failure, more are faster. A folder is refused if it was begun with other options, another model, or inputs
+    at other paths or of another size. Without any inputs, a run goes on from its folder alone.
     """
 
     spark: SparkSession
@@ -48,55 +52,70 @@ class ResumableRun:
     settings: TreeSettings = TreeSettings()
     trees: int = Budget.trees
     weeks_per_pass: int = 1
+    features: FeatureList = FeatureList()
 
     def run(self, output_path: str, also: tuple[str, ...] = ()) -> DataFrame:
         """Do whatever is not yet done, then publish the whole forecast and return it as read back.
 
         ``also`` names further columns to publish, such as ``week`` where a horizon outlasts the week numbers.
         """
+        require_apart(self.spark, output_path, self.paths)
         passes = self.run_until(self.options.horizon).passes
         return write_forecast(forecast_rows(self._read(*passes)), output_path, self.options, also)
 
     def run_until(self, week: int) -> Progress:
         """Work until so many weeks are stored, without publishing. With 0, stop once the model is saved."""
+        if len(self._journal()) == 0:
+            self._record()
+        self.progress()
         forecaster = forecaster_for(self._saved_model(), self.calendar.holidays, self.options.legacy)
         target = min(week, self.options.horizon)
         while (progress := self.progress()).weeks_done < target:
             weeks = min(self.weeks_per_pass, target - progress.weeks_done)
-            stored = self._write(forecaster.advance(self._state(progress), weeks), "weeks")
+            stored = self._write(forecaster.advance(self._state(progress, forecaster.features), weeks), "weeks")
             self._record(passes=[*progress.passes, stored], weeks_done=progress.weeks_done + weeks)
         return progress
 
     def progress(self) -> Progress:
-        """What has been finished so far."""
-        purpose = repr((self.options, self.calendar, self.settings, self.trees))
-        progress = Progress(**(self._journal().latest() or {"purpose": purpose}))
+        """What has been finished so far, or ``ShelfcastError`` if that was for another forecast."""
+        purpose = repr((self.options, self.calendar, self.settings, self.trees, self.features))
+        progress = Progress(**(self._journal().latest() or {"purpose": purpose, "inputs": self._inputs}))
         if progress.purpose != purpose:
             raise ShelfcastError(f"{self.work_folder} belongs to a run with other options: {progress.purpose}")
+        if self._inputs not in (None, progress.inputs):
+            raise ShelfcastError(f"{self.work_folder} belongs to a run on other inputs: {progress.inputs}")
         return progress
 
+    @cached_property
+    def _inputs(self) -> str | None:
+        """Where the inputs lie and how large they are, or None if none of them exists."""
+        found = [(full_paths(self.spark, path), total_bytes(self.spark, path)) for path in self.paths]
+        return repr(found) if any(paths for paths, _ in found) else None
+
     def _saved_model(self) -> TreeEnsemble:
         path = f"{self.work_folder}/model"
         if saved := find_model(self.spark, path):
+            if self.model not in (None, saved.model):
+                raise ShelfcastError(f"{self.work_folder} belongs to a run with another model")
             return saved.model
         if self.model is None:
-            return run_final_fit(self._stored_table(), path, self.settings, self.trees, self.calendar)
+            return run_final_fit(self._stored_table(), path, self.settings, self.trees, self.calendar, self.features)
         save_model(self.spark, path, self.model, calendar=self.calendar.to_json())
         return self.model
 
     def _stored_table(self) -> DataFrame:
         if self.progress().table is None:
-            self._record(table=self._write(self._fresh_table(), "table"))
+            self._record(table=self._write(self._fresh_table(self.features), "table"))
         return self._read(self.progress().table)
 
-    def _fresh_table(self) -> DataFrame:
-        return Sales.read(self.spark, self.paths, self.calendar).modelling_table()
+    def _fresh_table(self, features: FeatureList) -> DataFrame:
+        return Sales.read(self.spark, self.paths, self.calendar).modelling_table(features)
 
-    def _state(self, progress: Progress) -> DataFrame:
+    def _state(self, progress: Progress, features: FeatureList) -> DataFrame:
         if progress.passes:
             return self._read(progress.passes[-1]).drop("forecasts")
-        table = self._fresh_table() if progress.table is None else self._read(progress.table)
-        return state_of_priority_series(table, self.options)
+        table = self._fresh_table(features) if progress.table is None else self._read(progress.table)
+        return state_of_priority_series(table, self.options, features.depth)
 
     def _read(self, *folders: str) -> DataFrame:
         return self.spark.read.parquet(*(f"{self.work_folder}/{folder}" for folder in folders))

@@ -10,7 +10,8 @@ from shelfcast.operators.lines import LINE_COLUMNS
 from shelfcast.operators.masters import Masters
 from shelfcast.operators.panel import weekly_panel
 from shelfcast.session import map_concurrently
-from shelfcast.settings import Calendar
+from shelfcast.settings import Calendar, FeatureList
+from shelfcast.sources.sinks import require_apart
 from shelfcast.sources.tables import PRODUCTS, STORES, TRANSACTIONS, Table
 
 SalesTables = tuple[Table, Table, Table]
@@ -40,6 +41,7 @@ class Sales:
     transactions: DataFrame
     masters: Masters
     calendar: Calendar = Calendar()
+    paths: tuple[str, ...] = ()
 
     @classmethod
     def read(
@@ -52,13 +54,18 @@ class Sales:
         """Open the inputs, or raise ``InputError`` if one lacks a column of ``tables`` or has it mistyped."""
         located = dict(zip(tables, paths, strict=True))
         transactions, *masters = map_concurrently(spark, lambda table: table.read(spark, located[table]), tables)
-        return cls(transactions, Masters(*masters), calendar)
+        return cls(transactions, Masters(*masters), calendar, paths)
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, tables: SalesTables = ESSENTIAL_COLUMNS) -> "Sales":
         """Like ``read``, from a folder that holds the inputs under their usual names."""
         return cls.read(spark, SalesPaths.under(data_dir), tables=tables)
 
+    def protect_from(self, *output_paths: str) -> None:
+        """Raise unless writing to these paths leaves the inputs alone."""
+        for path in output_paths:
+            require_apart(self.transactions.sparkSession, path, self.paths)
+
     def enriched(self) -> DataFrame:
         """Every raw line with the attributes of its store and product."""
         return self.masters.join_products(self.masters.join_stores(self.transactions))
@@ -71,9 +78,9 @@ class Sales:
         """The weekly panel with the outlier week repaired."""
         return weekly_panel(self.transactions, self.masters, self.calendar.outlier_week)
 
-    def modelling_table(self) -> DataFrame:
-        """The repaired panel with all features, without the warm-up rows."""
-        return modelling_table(self.panel(), self.calendar.holidays)
+    def modelling_table(self, features: FeatureList = FeatureList()) -> DataFrame:
+        """The repaired panel with the listed features, without the warm-up rows."""
+        return modelling_table(self.panel(), self.calendar.holidays, features)
 
 
 def load_masters(spark: SparkSession, data_dir: str) -> Masters:

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.metrics import absolute_error, wmape
 from shelfcast.functions.units import expected_units
 from shelfcast.jobs.sales import Sales, SalesPaths
-from shelfcast.models.boosting import Budget, TreeSettings, fit_model
+from shelfcast.models.boosting import Boosting, Budget, TreeSettings, fit_identity, fit_model
 from shelfcast.models.ensemble import TreeEnsemble
+from shelfcast.models.mllib import training_matrix
 from shelfcast.models.scoring import TreeScorer
-from shelfcast.models.search import Study, Trial, ranked
+from shelfcast.models.search import AdaptiveStudy, Study, Trial, ranked
 from shelfcast.models.store import ModelRegistry, save_model
 from shelfcast.operators.holdout import Holdout, split_holdout
-from shelfcast.settings import PANEL_KEYS, Calendar
+from shelfcast.settings import PANEL_KEYS, Calendar, FeatureList
+from shelfcast.sources.sinks import report_frame, write_partitions
+from shelfcast.sources.tables import MODEL_NODES
 
 log = logging.getLogger(__name__)
 
@@ -50,18 +53,20 @@ def run_training(
     model_path: str,
     budget: Budget = Budget(),
     calendar: Calendar = Calendar(),
-    search: type[Study] = Study,
+    search: type[Study] = AdaptiveStudy,
+    features: FeatureList = FeatureList(),
 ) -> TrainingReport:
     """Prepare the raw sales, search settings on the time holdout, refit with the best on all rows and save.
 
-    Trials are recorded beside the model, so starting the job again on the same data resumes its search. The final
-    fit has no holdout to stop on and uses all the trees of the budget.
+    Trials and the final fit's trees are recorded beside the model, so starting the job again on the same data resumes
+    it. The final fit has no holdout to stop on and uses all the trees of the budget.
     """
-    holdout = split_holdout(Sales.read(spark, paths, calendar).modelling_table())
-    study = search(holdout, f"{model_path}/trials", budget)
+    holdout = split_holdout(Sales.read(spark, paths, calendar).modelling_table(features))
+    study = search(holdout, f"{model_path}/trials", budget, features=features)
     report = TrainingReport(study, ranked(study.run())[0])
     log.info("finished the search: %s", report.summary())
-    run_final_fit(holdout.rows, model_path, report.best.settings, budget.trees, calendar, search=report.summary())
+    settings = report.best.settings
+    run_final_fit(holdout.rows, model_path, settings, budget.trees, calendar, features, search=report.summary())
     return report
 
 
@@ -71,18 +76,33 @@ def run_final_fit(
     settings: TreeSettings = TreeSettings(),
     trees: int = Budget.trees,
     calendar: Calendar = Calendar(),
+    features: FeatureList = FeatureList(),
     **details: Any,
 ) -> TreeEnsemble:
     """Fit on every row of a stored modelling table, and save the model in place of an earlier one.
 
     The settings and the calendar that the table was prepared with are saved too, for later jobs to take over.
+    Finished trees are filed beside the model under a digest of the rows and settings, so a stopped fit resumes.
     """
-    model = fit_model(table, settings, trees)
+    matrix = training_matrix(table, features)
+    model = Boosting(matrix, settings, f"{model_path}/progress/{fit_identity(matrix, settings)}").grow_to(trees)
     save_model(table.sparkSession, model_path, model, settings=asdict(settings), calendar=calendar.to_json(), **details)
     log.info("saved a model of %d trees at %s", trees, model_path)
     return model
 
 
+def export_nodes(model: TreeEnsemble, name: str, table: DataFrame, nodes_path: str) -> DataFrame:
+    """Write a model into a table of nodes, in place of one of the same name, and return that table as read back.
+
+    Each node gets the ``row_count`` of the modelling rows that reach it, and a split's value is the mean over those
+    rows. Explanations of the exported model then start from the average score of these rows.
+    """
+    nodes = model.weighted_nodes(TreeScorer(model).rows_per_leaf(table))
+    rows = ((name, *node, count) for node, count in nodes)
+    exported = report_frame(table.sparkSession, rows, f"{MODEL_NODES.schema}, row_count bigint")
+    return write_partitions(exported, nodes_path, "model_name")
+
+
 def run_promotion(
     holdout: Holdout,
     registry: ModelRegistry,

@@ -13,7 +13,7 @@ from shelfcast.functions.calendar import mondays
 from shelfcast.operators.corrections import apply_corrections, usable_corrections, winning_corrections
 from shelfcast.operators.features import modelling_table
 from shelfcast.operators.joins import changed_rows, upsert
-from shelfcast.operators.lines import add_totals, sold_between, weekly_totals, with_float_value
+from shelfcast.operators.lines import LINE_COLUMNS, add_totals, sold_between, weekly_totals, with_float_value
 from shelfcast.operators.masters import Masters
 from shelfcast.operators.panel import panel_totals
 from shelfcast.operators.runs import as_current_forecast, keep_newest_runs
@@ -22,15 +22,15 @@ from shelfcast.sources.scratch import materialize
 from shelfcast.sources.versioned import Delivery, VersionedTable
 
 
-def load_quarters(transactions: DataFrame) -> list[date]:
-    """The first days of the calendar quarters in which lines were loaded, oldest first."""
-    quarters = transactions.selectExpr("trunc(to_date(loaded_at), 'quarter')").distinct()
-    return sorted(quarter for (quarter,) in quarters.collect())
+def quarterly_batches(transactions: DataFrame) -> dict[date, DataFrame]:
+    """The lines by the first day of the quarter in which they were loaded, oldest first.
 
-
-def loaded_in_quarter(transactions: DataFrame, quarter: date) -> DataFrame:
-    """The lines loaded in the quarter that starts on the given day."""
-    return transactions.where(f"loaded_at >= DATE '{quarter}' AND loaded_at < add_months(DATE '{quarter}', 3)")
+    The input is read once and stored by quarter, so that each batch reads only its own lines.
+    """
+    dated = transactions.selectExpr(*LINE_COLUMNS, "trunc(to_date(loaded_at), 'quarter') AS batch")
+    stored = materialize(dated, partition_by="batch")
+    quarters = sorted(quarter for (quarter,) in stored.select("batch").distinct().collect())
+    return {quarter: stored.where(F.col("batch") == quarter) for quarter in quarters}
 
 
 def merge_sales_batch(weekly_sales: VersionedTable, lines: DataFrame, batch: date) -> None:

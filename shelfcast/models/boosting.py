@@ -1,35 +1,28 @@
-"""Fitting boosted trees with absolute-error loss. MLlib does the distributed work."""
+"""Fitting boosted trees with absolute-error loss. MLlib does the distributed work, one block of trees at a time."""
 
+import hashlib
+import logging
 import math
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.errors import InputError, OptionError
-from shelfcast.functions.units import log_units
+from shelfcast.errors import InputError, OptionError, ShelfcastError
 from shelfcast.models.ensemble import Node, TreeEnsemble
+from shelfcast.models.mllib import SPLIT_CANDIDATES, TrainingMatrix, to_ensemble, training_matrix
 from shelfcast.models.scoring import TreeScorer
-from shelfcast.settings import FEATURES, PANEL_KEYS, SEED
-from shelfcast.sources.scratch import checkpoint
-
-# Every level of every tree is one pass over all partitions, so they should be neither tiny nor huge.
-MIN_PARTITION_ROWS = 50_000
-MAX_PARTITION_ROWS = 2_000_000
-# Thresholds tried per feature: enough for every week of the year.
-SPLIT_CANDIDATES = 64
+from shelfcast.settings import SEED, FeatureList
+from shelfcast.sources.files import Journal
+
+log = logging.getLogger(__name__)
+
 # The rows a leaf needs without an L2 penalty, and the gain a split needs per unit of L1 penalty.
 BASE_LEAF_ROWS = 20
 GAIN_PER_L1 = 1e-4
-# Each attempt of an early-stopped fit is this many times as long as the one before.
-ATTEMPT_GROWTH = 4
-# A split or a leaf in MLlib's description of a model, which lists nodes depth first and numbers in full precision.
-DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
@@ -50,7 +43,8 @@ class TreeSettings:
     """The tunable settings, in the terms that boosting tools share.
 
     MLlib lacks three of them and gets its nearest: ``leaves`` sets the least depth that holds so many, ``l1`` the
-    gain that a split must bring, and ``l2`` the rows that a leaf must have.
+    gain that a split must bring, and ``l2`` the rows that a leaf must have. ``block_trees`` are fitted at a time; it is
+    the most that a stop can lose, and that an early stop can come late.
     """
 
     learning_rate: float = 0.05
@@ -59,6 +53,7 @@ class TreeSettings:
     feature_share: float = 0.8
     l1: float = 0.0
     l2: float = 0.0
+    block_trees: int = 50
 
     @property
     def depth(self) -> int:
@@ -93,20 +88,66 @@ class EarlyStoppedFit(NamedTuple):
         return len(self.model.trees)
 
 
-def training_matrix(rows: DataFrame) -> DataFrame:
-    """Stored modelling rows as MLlib's input, checkpointed so that any number of fits can share it.
+class Boosting:
+    """A fit that can be continued: later in this process or, given a ``progress_folder``, by another one.
 
-    MLlib samples by position. Laying the rows out by key makes the model on a given cluster depend only on the rows,
-    not on their files or on other rows beside them. It also spreads a large store over all partitions.
+    Each block is fitted to what the trees before it leave unexplained, and is stored as soon as it is finished. No
+    tree is ever fitted twice, and stopping between blocks does not change the model.
     """
-    count = rows.count()
-    if count == 0:
-        raise InputError("there are no rows to train on; a series needs more than four weeks with sales")
-    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / MIN_PARTITION_ROWS))
-    partitions = max(busy_cores, math.ceil(count / MAX_PARTITION_ROWS))
-    ordered = rows.repartition(partitions, *PANEL_KEYS).sortWithinPartitions(*PANEL_KEYS)
-    features = array_to_vector(F.expr(f"array({', '.join(f'double({name})' for name in FEATURES)})"))
-    return checkpoint(ordered.select(features.alias("features"), log_units("qty").alias("label")))
+
+    def __init__(
+        self, matrix: TrainingMatrix, settings: TreeSettings = TreeSettings(), progress_folder: str | None = None
+    ) -> None:
+        self.matrix, self.settings = matrix, settings
+        self._nodes: list[Node] = []
+        self._blocks = None if progress_folder is None else Journal(matrix.rows.sparkSession, progress_folder)
+        for block in () if self._blocks is None else self._blocks.records():
+            if block["identity"] != fit_identity(matrix, settings):
+                raise ShelfcastError(f"{progress_folder} holds trees fitted on other rows or with other settings")
+            self._nodes += [Node(*fields) for fields in block["nodes"]]
+
+    @property
+    def trees(self) -> int:
+        """The number of trees fitted so far."""
+        return self._nodes[-1].tree_no if self._nodes else 0
+
+    def grow_to(self, trees: int) -> TreeEnsemble:
+        """The model of so many trees, after fitting those that are still missing."""
+        while self.trees < trees:
+            block = self._fit_block(min(self.settings.block_trees, trees - self.trees))
+            if self._blocks is not None:
+                self._blocks.append({"identity": fit_identity(self.matrix, self.settings), "nodes": block})
+            self._nodes += block
+            log.info("fitted %d trees", self.trees)
+        return TreeEnsemble(tuple(node for node in self._nodes if node.tree_no <= trees), self.matrix.features)
+
+    def _fit_block(self, trees: int) -> list[Node]:
+        rows = self.matrix.with_target(self._target())
+        if self._nodes:
+            rows.persist()  # MLlib reads its input several times, and each would score all earlier trees again.
+        try:
+            fitted = boosting_estimator(self.settings, trees, SEED + self.trees).fit(rows)
+        finally:
+            rows.unpersist()
+        block = to_ensemble(rows.sparkSession, fitted, self.matrix.features)
+        return [node._replace(tree_no=node.tree_no + self.trees) for node in block.nodes]
+
+    def _target(self) -> Column:
+        """The label at first, and from then on the residual, clipped to the learning rate.
+
+        MLlib's first tree takes the mean of its target at full weight, and only the later ones step along its sign. On
+        the clipped residual, that mean is itself such a step. The clipping also keeps one block from moving a score by
+        much more than the learning rate.
+        """
+        if not self._nodes:
+            return F.col("label")
+        residual = F.col("label") - TreeScorer(self.grow_to(self.trees)).log_score()
+        return F.least(F.greatest(residual, F.lit(-self.settings.learning_rate)), F.lit(self.settings.learning_rate))
+
+
+def fit_identity(matrix: TrainingMatrix, settings: TreeSettings) -> str:
+    """A digest of all that a fit's trees depend on."""
+    return hashlib.sha256(repr((matrix.checksum, matrix.features, settings)).encode()).hexdigest()[:16]
 
 
 def boosting_estimator(settings: TreeSettings, trees: int, seed: int = SEED) -> GBTRegressor:
@@ -125,31 +166,28 @@ def boosting_estimator(settings: TreeSettings, trees: int, seed: int = SEED) ->
     )
 
 
-def fit_model(rows: DataFrame, settings: TreeSettings = TreeSettings(), trees: int = Budget.trees) -> TreeEnsemble:
+def fit_model(
+    rows: DataFrame,
+    settings: TreeSettings = TreeSettings(),
+    trees: int = Budget.trees,
+    features: FeatureList = FeatureList(),
+) -> TreeEnsemble:
     """One model for all series, fitted on every one of the stored modelling rows without early stopping."""
-    return to_ensemble(boosting_estimator(settings, trees).fit(training_matrix(rows)))
-
+    return Boosting(training_matrix(rows, features), settings).grow_to(trees)
 
-def fit_early_stopping(
-    matrix: DataFrame, valid: DataFrame, settings: TreeSettings = TreeSettings(), budget: Budget = Budget()
-) -> EarlyStoppedFit:
-    """Fit until the error on ``valid`` has not improved for ``budget.patience`` trees, or to the tree limit.
 
-    MLlib has no patience and cannot continue a fit, but under one seed a longer fit repeats a shorter one. So
-    fits of growing length are tried: one that stops early stays cheap, and one that never does costs a third more.
-    """
-    lengths = [budget.trees]
-    while lengths[0] // ATTEMPT_GROWTH > budget.patience:
-        lengths.insert(0, lengths[0] // ATTEMPT_GROWTH)
-    for trees in lengths:
-        model = to_ensemble(boosting_estimator(settings, trees).fit(matrix))
+def fit_early_stopping(fit: Boosting, valid: DataFrame, budget: Budget = Budget()) -> EarlyStoppedFit:
+    """Continue a fit until the error on ``valid`` has not improved for ``budget.patience`` trees, or to the limit."""
+    trees = min(fit.trees or fit.settings.block_trees, budget.trees)
+    while True:
+        model = fit.grow_to(trees)
         curve = [error for _, error in sorted(TreeScorer(model).loss_curve(valid).collect())]
         if not curve:
             raise InputError("there are no validation rows to stop on")
         best = best_before_stop(curve, budget.patience)
-        if best + budget.patience <= trees:
-            break
-    return EarlyStoppedFit(model.first_trees(best), curve[: best + budget.patience])
+        if trees >= min(best + budget.patience, budget.trees):
+            return EarlyStoppedFit(model.first_trees(best), curve[: best + budget.patience])
+        trees = min(trees + fit.settings.block_trees, budget.trees)
 
 
 def best_before_stop(curve: Sequence[float], patience: int) -> int:
@@ -161,27 +199,3 @@ def best_before_stop(curve: Sequence[float], patience: int) -> int:
         elif trees - best >= patience:
             break
     return best
-
-
-def to_ensemble(fitted: GBTRegressionModel | RandomForestRegressionModel) -> TreeEnsemble:
-    """A fitted MLlib model as plain nodes, with each tree's weight folded into its values.
-
-    MLlib describes outputs at leaves only, so the output expected at a split is taken as the mean of its children's.
-    """
-    described = iter(DESCRIBED_NODE.findall(fitted.toDebugString))
-    nodes = []
-
-    def read_subtree(tree_no: int, node_no: int, weight: float) -> float:
-        feature, threshold, output = next(described)
-        if output:
-            nodes.append(Node(tree_no, node_no, None, None, weight * float(output)))
-        else:
-            children = read_subtree(tree_no, 2 * node_no, weight) + read_subtree(tree_no, 2 * node_no + 1, weight)
-            nodes.append(Node(tree_no, node_no, FEATURES[int(feature)], float(threshold), children / 2))
-        return nodes[-1].node_value
-
-    weights = fitted.treeWeights
-    averaged_over = len(weights) if isinstance(fitted, RandomForestRegressionModel) else 1
-    for tree_no, weight in enumerate(weights, start=1):
-        read_subtree(tree_no, 1, weight / averaged_over)
-    return TreeEnsemble(tuple(nodes))

@@ -1,7 +1,7 @@
 """Tree models in one form, whether they were trained here or exported from another tool."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -37,6 +37,7 @@ class Node(NamedTuple):
 class Leaf(NamedTuple):
     """A leaf and the way to it, by feature: the bounds on the rows it gets, and the output gained en route."""
 
+    node_no: int
     value: float
     lower: dict[str, float]
     upper: dict[str, float]
@@ -79,13 +80,27 @@ class TreeEnsemble:
         kept = list(self.trees.values())[:count]
         return TreeEnsemble(tuple(node for tree in kept for node in tree.values()), self.features)
 
+    def weighted_nodes(self, rows_per_leaf: Sequence[int]) -> Iterator[tuple[Node, int]]:
+        """Each node with its number of rows, where a split's value is the mean of its children's weighted by theirs."""
+        counted = iter(rows_per_leaf)
+        for tree, leaves in zip(self.trees.values(), self.leaves, strict=True):
+            rows = {leaf.node_no: next(counted) for leaf in leaves}
+            values = {leaf.node_no: leaf.value for leaf in leaves}
+            for node_no, node in sorted(tree.items(), reverse=True):
+                if not node.is_leaf:
+                    left, right = 2 * node_no, 2 * node_no + 1
+                    rows[node_no] = rows[left] + rows[right]
+                    share = rows[left] / rows[node_no] if rows[node_no] else 0.5
+                    values[node_no] = share * values[left] + (1 - share) * values[right]
+                yield node._replace(node_value=values[node_no]), rows[node_no]
+
 
 def _leaves_below(
     tree: dict[int, Node], node_no: int, lower: dict[str, float], upper: dict[str, float], credits: dict[str, float]
 ) -> Iterator[Leaf]:
     node = tree[node_no]
     if node.is_leaf:
-        yield Leaf(node.node_value, lower, upper, credits)
+        yield Leaf(node_no, node.node_value, lower, upper, credits)
         return
     feature, threshold = node.split_feature, node.split_threshold
 

@@ -13,12 +13,12 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.boosting import SPLIT_CANDIDATES, to_ensemble, training_matrix
+from shelfcast.models.mllib import SPLIT_CANDIDATES, to_ensemble, training_matrix
 from shelfcast.models.scoring import TreeScorer
 from shelfcast.settings import SEED
 
-FOREST_TREES = 6
-FOREST_DEPTH = 7
+FOREST_TREES = 100
+FOREST_DEPTH = 8
 # Enough rows for a leaf's outer quantiles to rest on several of them.
 MIN_LEAF_ROWS = 50
 # Quantiles are resolved to about a thousandth of their units.
@@ -40,17 +40,24 @@ class QuantileForest:
         return rows.withColumn("_means", means).selectExpr(*rows.columns, *estimates)
 
 
-def fit_quantile_forest(train: DataFrame, percents: Sequence[int] = (10, 50, 90), seed: int = SEED) -> QuantileForest:
+def fit_quantile_forest(
+    train: DataFrame,
+    percents: Sequence[int] = (10, 50, 90),
+    trees: int = FOREST_TREES,
+    depth: int = FOREST_DEPTH,
+    seed: int = SEED,
+) -> QuantileForest:
     """Learn quantiles of ``label`` from stored training rows."""
     estimator = RandomForestRegressor(
-        numTrees=FOREST_TREES,
-        maxDepth=FOREST_DEPTH,
+        numTrees=trees,
+        maxDepth=depth,
         minInstancesPerNode=MIN_LEAF_ROWS,
         featureSubsetStrategy="0.6",
         maxBins=SPLIT_CANDIDATES,
         seed=seed,
     )
-    forest = TreeScorer(to_ensemble(estimator.fit(training_matrix(train))))
+    fitted = estimator.fit(training_matrix(train).with_target(F.col("label")))
+    forest = TreeScorer(to_ensemble(train.sparkSession, fitted))
     # A histogram per leaf is counted before the shuffle, and its size does not grow with the rows of the leaf.
     visits = train.select("label", F.explode_outer(forest.leaves_reached()).alias("leaf"))
     histograms = visits.groupBy("leaf", F.expr(f"floor(label * {BINS_PER_LOG_UNIT})")).agg(

@@ -16,11 +16,19 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.ensemble import TreeEnsemble
 from shelfcast.models.leaf_finder import LeafFinder, as_arrow, as_numpy, leaf_sums
-from shelfcast.operators.recursion import RECENT, Forecaster, Scorer, future_calendar
-from shelfcast.settings import HOLIDAYS, LAGS, SERIES_KEYS
+from shelfcast.operators.recursion import Forecaster, Scorer, future_calendar, recent_columns
+from shelfcast.settings import HOLIDAYS, SERIES_KEYS, FeatureList
 
 # A finder's masks grow with its trees times their thresholds, so long models get several finders.
 TREES_PER_FINDER = 100
+# Each kind of history feature, from a matrix with one row per preceding week, newest first.
+HISTORY_STATISTICS = {
+    "lag": lambda weeks: weeks[-1],
+    "roll_mean": lambda weeks: weeks.mean(axis=0),
+    "roll_std": lambda weeks: (weeks - weeks[0]).std(axis=0, ddof=1),
+    "roll_min": lambda weeks: weeks.min(axis=0),
+    "roll_max": lambda weeks: weeks.max(axis=0),
+}
 
 
 class TreeScorer:
@@ -95,6 +103,21 @@ class TreeScorer:
         sums = inputs.mapInArrow(summed_errors, "tree_no int, error double, n bigint")
         return sums.groupBy("tree_no").agg(F.expr("sum(error) / sum(n) AS log_mae"))
 
+    def rows_per_leaf(self, rows: DataFrame) -> list[int]:
+        """How many of the rows reach each leaf. Each task passes on only one count per leaf."""
+        finders, size = self.finders, len(self._leaves)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(size, np.int64)
+            for batch in batches:
+                for _, leaves in (found for finder in finders for found in finder.locate(as_numpy(batch.columns))):
+                    np.add.at(counts, leaves.ravel(), 1)
+            yield pa.record_batch({"leaf": np.arange(size), "n": counts})
+
+        per_task = rows.select(*self._inputs()).mapInArrow(count, "leaf bigint, n bigint")
+        totals = dict(per_task.groupBy("leaf").sum("n").collect())
+        return [totals.get(leaf, 0) for leaf in range(size)]
+
     def explain(self, rows: DataFrame) -> DataFrame:
         """One row per series and ``feature``, whose contributions lead from ``base_score`` to ``log_score``.
 
@@ -136,10 +159,11 @@ class TreeForecaster(Forecaster):
             f" _path[{offset}] AS log_score, {lags[offset]} AS lag_1)"
             for offset, quantity in enumerate(quantities)
         )
+        recent = recent_columns(self.features.depth)
         changes = {
             "week": f"date_add(week, {7 * weeks})",
             "step": f"step + {weeks}",
-            **dict(zip(RECENT, [*reversed(quantities), *RECENT], strict=False)),
+            **dict(zip(recent, [*reversed(quantities), *recent], strict=False)),
             "forecasts": f"array({forecasts})",
         }
         with_path = state.withColumn("_path", self._scores_then_quantities(weeks))
@@ -148,7 +172,7 @@ class TreeForecaster(Forecaster):
     def _scores_then_quantities(self, weeks: int) -> Column:
         finders, values, order = self.scorer.finders, self.scorer.leaf_values, self.scorer.model.features
         calendars = [future_calendar(f"date_add(week, {7 * n})", self.holidays, self.legacy) for n in range(weeks)]
-        calendar_names, window = list(calendars[0]), len(RECENT)
+        calendar_names, window, history = list(calendars[0]), self.features.depth, self.features.history
 
         @F.arrow_udf("array<double>")
         def tree_forecast(*columns: pa.Array) -> pa.Array:
@@ -156,20 +180,18 @@ class TreeForecaster(Forecaster):
             recent = np.array(rest[:window])
             scores, quantities = [], []
             for calendar in np.array(rest[window:], dtype=float).reshape(weeks, len(calendar_names), -1):
-                history = {f"lag_{n}": recent[n - 1] for n in LAGS} | {
-                    f"roll_mean_{window}": recent.mean(axis=0),
-                    f"roll_std_{window}": (recent - recent[0]).std(axis=0, ddof=1),
-                    f"roll_min_{window}": recent.min(axis=0),
-                    f"roll_max_{window}": recent.max(axis=0),
+                features = {
+                    name: np.nan_to_num(HISTORY_STATISTICS[kind](recent[:rows]))
+                    for name, (kind, rows) in history.items()
                 }
-                features = {name: np.nan_to_num(value) for name, value in history.items()}
                 features |= {"price_lag_1": price, **dict(zip(calendar_names, calendar, strict=True))}
                 scores.append(leaf_sums(finders, [features[name] for name in order], values))
                 quantities.append(np.rint(np.exp(np.maximum(scores[-1], 0)) - 1))
                 recent = np.vstack([quantities[-1], recent[:-1]])
             return as_arrow(np.column_stack(scores + quantities))
 
-        return tree_forecast("price_lag_1", *RECENT, *(part for week in calendars for part in week.values()))
+        calendar_parts = (part for week in calendars for part in week.values())
+        return tree_forecast("price_lag_1", *recent_columns(window), *calendar_parts)
 
 
 def forecaster_for(
@@ -177,5 +199,5 @@ def forecaster_for(
 ) -> Forecaster:
     """The fastest forecaster for a tree model, or the general one for any other scorer."""
     if isinstance(model, TreeEnsemble):
-        return TreeForecaster(TreeScorer(model), holidays, legacy)
+        return TreeForecaster(TreeScorer(model), holidays, legacy, FeatureList(model.features))
     return Forecaster(model, holidays, legacy)

@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import calendar_parts, holiday_flag, week_start
-from shelfcast.functions.rolling import rolling_statistics
+from shelfcast.functions.rolling import history_features, rolling_statistics
 from shelfcast.functions.units import unit_price
 from shelfcast.operators.joins import Lookup
 from shelfcast.operators.panel import latest_week
-from shelfcast.settings import FEATURES, HOLIDAYS, LAGS, PANEL_KEYS, ROLLING_ROWS, SERIES_KEYS
+from shelfcast.settings import HOLIDAYS, LAGS, PANEL_KEYS, ROLLING_ROWS, SERIES_KEYS, FeatureList
 from shelfcast.sources.scratch import materialize
 
-MODELLING_COLUMNS = (*PANEL_KEYS, "qty", "net_value", "unit_price", *FEATURES)
-
 # The longest lag reaches as far back as the rolling window, so it is the last feature to become known.
 WARMUP_ROWS = max(LAGS)
 IS_WARM = f"lag_{WARMUP_ROWS} IS NOT NULL"
@@ -68,10 +66,18 @@ def drop_warmup(rows: DataFrame) -> DataFrame:
     return rows.where(IS_WARM)
 
 
-def modelling_table(panel: DataFrame, holidays: Iterable[date] = HOLIDAYS) -> DataFrame:
-    """The rows that models learn from and forecasts start from: the panel with all features and no nulls."""
-    rows = drop_warmup(with_history(with_prices(panel)))
-    return with_calendar(rows, holidays).selectExpr(*MODELLING_COLUMNS)
+def modelling_table(
+    panel: DataFrame, holidays: Iterable[date] = HOLIDAYS, features: FeatureList = FeatureList()
+) -> DataFrame:
+    """The rows that models learn from and forecasts start from: the panel with the listed features and no nulls.
+
+    ``price_lag_1`` is always included, because it is part of a forecast's state.
+    """
+    lags = {f"lag_{rows}": F.lag("qty", rows).over(series_order()) for rows in range(1, features.depth + 1)}
+    warm = with_prices(panel).withColumns(lags).where(f"lag_{features.depth} IS NOT NULL")
+    rows = with_calendar(warm.withColumns(history_features(list(lags), features)), holidays)
+    names = dict.fromkeys([*features.names, "price_lag_1"])
+    return rows.selectExpr(*PANEL_KEYS, "qty", "net_value", "unit_price", *names)
 
 
 def zero_fill(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -79,14 +85,15 @@ def zero_fill(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: F.zeroifnull(name) for name in columns})
 
 
-def fill_missing_weeks(panel: DataFrame) -> DataFrame:
-    """Give each series a row for every week from its first to the panel's latest.
+def fill_missing_weeks(panel: DataFrame, through: date | None = None) -> DataFrame:
+    """Give each series a row for every week from its first to the panel's latest, or to the later week ``through``.
 
     Added rows have ``qty`` 0 and are marked as ``filled``. Each row generates the gap that follows it, so there
     is no join with a calendar.
     """
     sold = materialize(panel.select(*PANEL_KEYS, "qty"))
-    gap_end = F.coalesce(F.date_sub(F.lead("week").over(series_order()), 7), latest_week(sold).scalar())
+    last_week = latest_week(sold).scalar() if through is None else F.lit(through)
+    gap_end = F.coalesce(F.date_sub(F.lead("week").over(series_order()), 7), last_week)
     spans = sold.withColumn("gap_end", gap_end)
     weeks = spans.selectExpr("*", "explode(sequence(0, datediff(gap_end, week), 7)) AS days")
     return weeks.selectExpr(

@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import week_start, within
+from shelfcast.functions.calendar import monday_of, week_start, within
 from shelfcast.settings import PANEL_KEYS, SERIES_KEYS
+from shelfcast.sources.tables import LOAD_DAY, SALE_WEEK
 
 # The raw columns that make a sale, and the names they carry from here on.
 CLEAN_NAMES = {
@@ -40,9 +41,26 @@ def incomplete_lines(transactions: DataFrame) -> DataFrame:
     return rejected.selectExpr("*", f"array_compact(array({nulls})) AS null_columns")
 
 
+def with_layout_columns(transactions: DataFrame) -> DataFrame:
+    """Add the dates by which stored lines can later be skipped."""
+    return transactions.withColumns({LOAD_DAY: F.to_date("loaded_at"), SALE_WEEK: week_start("transaction_date")})
+
+
 def sold_between(transactions: DataFrame, start: date, end: date) -> DataFrame:
-    """The raw lines sold from ``start`` until just before ``end``."""
-    return transactions.where(within("transaction_date", start, end))
+    """The raw lines sold from ``start`` until just before ``end``. With a ``sale_week``, other weeks are not read."""
+    return _skip_outside(transactions, SALE_WEEK, monday_of(start), end).where(within("transaction_date", start, end))
+
+
+def loaded_between(transactions: DataFrame, start: date | None, end: date) -> DataFrame:
+    """The raw lines loaded from ``start``, if any, until before ``end``. With a ``load_day``, others are skipped."""
+    start = start or date.min
+    return _skip_outside(transactions, LOAD_DAY, start, end).where(within("loaded_at", start, end))
+
+
+def _skip_outside(transactions: DataFrame, column: str, start: date, end: date) -> DataFrame:
+    if column not in transactions.columns:
+        return transactions
+    return transactions.where(within(column, start, end) | F.isnull(column))
 
 
 def weekly_totals(transactions: DataFrame) -> DataFrame:

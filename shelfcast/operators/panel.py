@@ -41,7 +41,12 @@ def panel_totals(
     transactions: DataFrame, masters: Masters, outlier_week: date | None = OUTLIER_WEEK
 ) -> DataFrame:
     """The weekly panel with money still exact. The panels of two sets of lines add up to that of both."""
-    weekly = masters.with_copies(weekly_totals(transactions))
+    return panel_of_totals(weekly_totals(transactions), masters, outlier_week)
+
+
+def panel_of_totals(totals: DataFrame, masters: Masters, outlier_week: date | None = OUTLIER_WEEK) -> DataFrame:
+    """Like ``panel_totals``, from lines that are already summed per week and series."""
+    weekly = masters.with_copies(totals)
     panel = weekly.selectExpr(*PANEL_KEYS, "qty * copies AS qty", "net_value * copies AS net_value")
     return panel if outlier_week is None else replace_outlier_week(panel, outlier_week)
 

@@ -3,7 +3,7 @@
 All that a series carries from week to week fits in one *state* row:
 
 - ``week``, the next week to forecast, and ``step``, its number from 1;
-- ``recent_1`` to ``recent_4``, the latest quantities, newest first and null where the history is shorter;
+- ``recent_1``, ``recent_2`` and so on, as many of the latest quantities as the features need, null where missing;
 - ``price_lag_1``, which stays the same throughout.
 
 Advancing a week is therefore a projection. A forecast of any length needs no shuffle, join or window beyond
@@ -19,19 +19,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import calendar_parts, holiday_flag
 from shelfcast.functions.identifiers import require_id
-from shelfcast.functions.rolling import rolling_statistics
+from shelfcast.functions.rolling import history_features
 from shelfcast.functions.units import forecast_units
 from shelfcast.operators.ordering import keep_largest
-from shelfcast.operators.selection import in_recent_months, recent_total
-from shelfcast.operators.timeline import seed_history
+from shelfcast.operators.selection import in_ranking_period
 from shelfcast.settings import (
     FIRST_FORECAST_WEEK,
     HISTORY_WEEKS,
     HOLIDAYS,
     HORIZON_WEEKS,
-    LAGS,
-    ROLLING_ROWS,
     SERIES_KEYS,
+    FeatureList,
     ForecastOptions,
     require_monday,
 )
@@ -40,62 +38,79 @@ from shelfcast.sources.scratch import materialize
 # Adds ``log_score``, the predicted ln(1 + units), to rows that hold the features, and keeps their columns.
 Scorer = Callable[[DataFrame], DataFrame]
 
-RECENT = tuple(f"recent_{n}" for n in range(1, ROLLING_ROWS + 1))
-MOVING_COLUMNS = ("week", "step", *RECENT)
-IS_HISTORY = f"datediff(origin, week) BETWEEN 1 AND {7 * HISTORY_WEEKS}"
 
+def recent_columns(depth: int) -> list[str]:
+    """The state's columns of the latest quantities, newest first."""
+    return [f"recent_{n}" for n in range(1, depth + 1)]
 
-def state_of_priority_series(table: DataFrame, options: ForecastOptions = ForecastOptions()) -> DataFrame:
-    """The stored starting state of the best-selling series.
+
+def state_of_priority_series(
+    table: DataFrame, options: ForecastOptions = ForecastOptions(), depth: int = HISTORY_WEEKS
+) -> DataFrame:
+    """The stored starting state of the best-selling series, from their rows of the last ``depth`` weeks.
 
     One aggregation gives each series both its sales total and its history, so choosing needs no join.
     """
-    dated = table.withColumn("origin", F.lit(options.first_week))
-    relevant = dated.where(in_recent_months(options.first_month) | F.expr(IS_HISTORY))
-    series = materialize(_summarise_history(relevant, recent_total(options.first_month)))
+    is_ranked = in_ranking_period(options)
+    relevant = table.withColumn("origin", F.lit(options.first_week)).where(is_ranked | F.expr(_is_history(depth)))
+    series = materialize(_summarise_history(relevant, depth, F.sum(F.when(is_ranked, F.col("qty"))).alias("total_qty")))
     chosen = keep_largest(series.where("total_qty IS NOT NULL"), "total_qty", SERIES_KEYS, options.series_limit)
-    if options.legacy:
-        very_last = series.select(F.max_by("last_price", F.struct("last_week", *SERIES_KEYS)))
-        chosen = chosen.withColumn("last_price", very_last.scalar())
-    return _starting_state(chosen)
+    return _starting_state(_with_shared_price(chosen, series) if options.legacy else chosen, depth)
 
 
-def state_of_series(table: DataFrame, series: DataFrame, first_week: date = FIRST_FORECAST_WEEK) -> DataFrame:
+def state_of_series(
+    table: DataFrame,
+    series: DataFrame,
+    first_week: date = FIRST_FORECAST_WEEK,
+    depth: int = HISTORY_WEEKS,
+    legacy: bool = False,
+) -> DataFrame:
     """The starting state of the given distinct series, sold or not, with their number of ``history_rows``."""
     require_monday(first_week, "first_week")
     origin = F.lit(first_week)
-    summary = _summarise_history(seed_history(table, first_week).withColumn("origin", origin))
+    summary = _summarise_history(table.withColumn("origin", origin).where(_is_history(depth)), depth)
     wanted = series.select(*SERIES_KEYS).join(summary, list(SERIES_KEYS), "left").withColumn("origin", origin)
-    return _starting_state(wanted, "coalesce(array_size(history), 0) AS history_rows")
+    priced = _with_shared_price(wanted, summary) if legacy else wanted
+    return _starting_state(priced, depth, "coalesce(array_size(history), 0) AS history_rows")
 
 
-def state_at_origins(table: DataFrame, origins: Sequence[date]) -> DataFrame:
+def state_at_origins(table: DataFrame, origins: Sequence[date], depth: int = HISTORY_WEEKS) -> DataFrame:
     """For each past ``origin``, the starting state of every series that had history at that time."""
     for origin in origins:
         require_monday(origin, "an origin")
     dated = table.withColumn("origin", F.explode(F.lit(sorted(set(origins)))))
-    return _starting_state(_summarise_history(dated.where(IS_HISTORY)), "origin")
+    return _starting_state(_summarise_history(dated.where(_is_history(depth)), depth), depth, "origin")
+
+
+def _is_history(depth: int) -> str:
+    return f"datediff(origin, week) BETWEEN 1 AND {7 * depth}"
 
 
-def _summarise_history(dated: DataFrame, *also: Column) -> DataFrame:
+def _summarise_history(dated: DataFrame, depth: int, *also: Column) -> DataFrame:
     """Per origin and series, the ``history`` of quantities, newest first, and its last week and price."""
     # One fixed-width aggregate per week stays in generated code, which collecting a list would not.
-    weeks = ", ".join(f"max(if(datediff(origin, week) = {7 * n}, qty, NULL))" for n in range(1, HISTORY_WEEKS + 1))
+    weeks = ", ".join(f"max(if(datediff(origin, week) = {7 * n}, qty, NULL))" for n in range(1, depth + 1))
     return dated.groupBy(*SERIES_KEYS, "origin").agg(
         F.expr(f"array_compact(array({weeks})) AS history"),
-        F.expr(f"max(if({IS_HISTORY}, week, NULL)) AS last_week"),
-        F.expr(f"max_by(price_lag_1, if({IS_HISTORY}, week, NULL)) AS last_price"),
+        F.expr(f"max(if({_is_history(depth)}, week, NULL)) AS last_week"),
+        F.expr(f"max_by(price_lag_1, if({_is_history(depth)}, week, NULL)) AS last_price"),
         *also,
     )
 
 
-def _starting_state(summary: DataFrame, *also: str) -> DataFrame:
+def _with_shared_price(chosen: DataFrame, summary: DataFrame) -> DataFrame:
+    """The legacy rule: every series gets the price of the very last history row of any series."""
+    very_last = summary.select(F.max_by("last_price", F.struct("last_week", *SERIES_KEYS)))
+    return chosen.withColumn("last_price", very_last.scalar())
+
+
+def _starting_state(summary: DataFrame, depth: int, *also: str) -> DataFrame:
     return summary.selectExpr(
         *SERIES_KEYS,
         *also,
         "origin AS week",
         "1 AS step",
-        *(f"get(history, {position}) AS {name}" for position, name in enumerate(RECENT)),
+        *(f"get(history, {position}) AS {name}" for position, name in enumerate(recent_columns(depth))),
         "coalesce(last_price, 0) AS price_lag_1",
     )
 
@@ -107,9 +122,11 @@ def future_calendar(week: str, holidays: Iterable[date] = HOLIDAYS, legacy: bool
     return calendar_parts(week) | {"has_holiday": holiday_flag(week, holidays)}
 
 
-def next_week_features(holidays: Iterable[date] = HOLIDAYS, legacy: bool = False) -> dict[str, Column]:
+def next_week_features(
+    holidays: Iterable[date] = HOLIDAYS, legacy: bool = False, features: FeatureList = FeatureList()
+) -> dict[str, Column]:
     """The features that a state row lacks, by name. Those that its history is too short for are 0."""
-    history = {f"lag_{n}": F.col(RECENT[n - 1]) for n in LAGS} | rolling_statistics(RECENT)
+    history = {"lag_1": F.col("recent_1")} | history_features(recent_columns(features.depth), features)
     filled = {name: F.zeroifnull(value) for name, value in history.items()}
     return filled | future_calendar("week", holidays, legacy)
 
@@ -121,17 +138,26 @@ class Forecaster:
     scorer: Scorer
     holidays: tuple[date, ...] = HOLIDAYS
     legacy: bool = False
+    features: FeatureList = FeatureList()
 
     def forecast(self, state: DataFrame, horizon: int = HORIZON_WEEKS) -> DataFrame:
         """One row per state row and week, as described in ``forecast_rows``."""
         return forecast_rows(self.advance(state, horizon))
 
+    def trace(self, state: DataFrame, horizon: int = HORIZON_WEEKS) -> DataFrame:
+        """Like ``forecast``, but slower, and each row shows all the features that it was scored on."""
+        return forecast_rows(self._advance_weekly(state, horizon, self.features.names))
+
     def advance(self, state: DataFrame, weeks: int) -> DataFrame:
         """The state ``weeks`` weeks later, with what was forecast on the way in the array ``forecasts``."""
-        features = next_week_features(self.holidays, self.legacy)
-        columns = state.columns
-        unchanged = [name for name in columns if name not in MOVING_COLUMNS]
-        moved = ", ".join(["date_add(week, 7)", "step + 1", "double(quantity)", *RECENT[:-1]])
+        return self._advance_weekly(state, weeks, ["lag_1"])
+
+    def _advance_weekly(self, state: DataFrame, weeks: int, shown: Sequence[str]) -> DataFrame:
+        features = next_week_features(self.holidays, self.legacy, self.features)
+        columns, recent = state.columns, recent_columns(self.features.depth)
+        moving = ("week", "step", *recent)
+        unchanged = [name for name in columns if name not in moving]
+        moved = ", ".join(["date_add(week, 7)", "step + 1", "double(quantity)", *recent[:-1]])
         outcomes = [f"_outcome_{number}" for number in range(weeks)]
         for number, outcome in enumerate(outcomes):
             scored = self.scorer(state.withColumns(features)).withColumn("quantity", forecast_units())
@@ -140,8 +166,8 @@ class Forecaster:
             state = scored.selectExpr(
                 *unchanged,
                 *outcomes[:number],
-                f"inline(array(struct({moved}, struct(week, step, quantity, log_score, lag_1))))"
-                f" AS ({', '.join(MOVING_COLUMNS)}, {outcome})",
+                f"inline(array(struct({moved}, struct(week, step, quantity, log_score, {', '.join(shown)}))))"
+                f" AS ({', '.join(moving)}, {outcome})",
             )
         return state.selectExpr(*columns, f"array({', '.join(outcomes)}) AS forecasts")
 
@@ -151,7 +177,8 @@ def forecast_rows(advanced: DataFrame) -> DataFrame:
 
     Each has the carried columns, ``week``, ``step``, ``quantity``, and the ``log_score`` and ``lag_1`` behind it.
     """
-    carried = [name for name in advanced.columns if name not in (*MOVING_COLUMNS, "price_lag_1", "forecasts")]
+    own = ("week", "step", "price_lag_1", "forecasts", *recent_columns(len(advanced.columns)))
+    carried = [name for name in advanced.columns if name not in own]
     # The array is never empty. Saying "outer" spares a filter on its size, which would compute it twice.
     return advanced.selectExpr(*carried, "inline_outer(forecasts)")
 

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.calendar import in_weeks_before
 from shelfcast.functions.identifiers import hash_bucket, parse_id
 from shelfcast.functions.metrics import ratio_to_positive
 from shelfcast.operators.features import IS_WARM, with_history
 from shelfcast.operators.ordering import keep_largest, rank_largest, rank_largest_per_group
-from shelfcast.settings import PRIORITY_FIRST_MONTH, PRIORITY_SERIES, SEED, SERIES_KEYS
+from shelfcast.settings import PRIORITY_FIRST_MONTH, PRIORITY_SERIES, SEED, SERIES_KEYS, ForecastOptions
 from shelfcast.sources.scratch import materialize
 
 SAMPLE_BUCKETS = 1_000_000_000
@@ -21,9 +22,11 @@ def in_recent_months(first_month: int = PRIORITY_FIRST_MONTH, year: int | None =
     return F.expr(f"month(week) >= {first_month} AND {in_year}")
 
 
-def recent_total(first_month: int = PRIORITY_FIRST_MONTH) -> Column:
-    """The aggregate by which series are prioritised; null for a series without rows in those months."""
-    return F.sum(F.when(in_recent_months(first_month), F.col("qty"))).alias("total_qty")
+def in_ranking_period(options: ForecastOptions) -> Column:
+    """Whether the week counts towards the totals by which a forecast chooses its series."""
+    if options.ranking_weeks is None:
+        return in_recent_months(options.first_month, options.year)
+    return in_weeks_before("week", options.first_week, options.ranking_weeks)
 
 
 def series_totals(

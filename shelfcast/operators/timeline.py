@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import in_weeks_before, mondays
 from shelfcast.operators.features import series_order
 from shelfcast.operators.ordering import with_row_number
-from shelfcast.operators.selection import in_recent_months, priority_series, series_totals
+from shelfcast.operators.selection import in_ranking_period, priority_series, series_totals
 from shelfcast.settings import FIRST_FORECAST_WEEK, HISTORY_WEEKS, HORIZON_WEEKS, PANEL_KEYS, ForecastOptions
 from shelfcast.sources.scratch import materialize
 
@@ -34,8 +34,9 @@ def extend_timeline(history: DataFrame, grid: DataFrame) -> DataFrame:
 def priority_timeline(table: DataFrame, options: ForecastOptions = ForecastOptions()) -> DataFrame:
     """The history of all series, extended by the forecast weeks of the best-selling ones."""
     is_history = in_weeks_before("week", options.first_week, HISTORY_WEEKS)
-    recent = materialize(table.where(in_recent_months(options.first_month) | is_history))
-    series = priority_series(series_totals(recent, options.first_month), options.series_limit)
+    recent = materialize(table.where(in_ranking_period(options) | is_history))
+    totals = series_totals(recent.where(in_ranking_period(options)), first_month=1)
+    series = priority_series(totals, options.series_limit)
     grid = future_grid(series, options.first_week, options.horizon)
     return extend_timeline(seed_history(recent, options.first_week), grid)
 

@@ -1,21 +1,37 @@
 """The choices that several ready-made queries share."""
 
+import os
 from datetime import date
 
 from pyspark.sql import SparkSession
 
+from shelfcast.errors import OptionError
 from shelfcast.models.boosting import Budget
 from shelfcast.models.ensemble import TreeEnsemble, exported_model
 from shelfcast.sources.tables import MODEL_NODES
 
-# Queries that train should answer while someone waits. Scheduled jobs default to the full ``Budget()``.
-QUICK_BUDGET = Budget(trials=3, trees=10, patience=3)
+BUDGET_VARIABLE = "SHELFCAST_BUDGET"
 
 CURRENT_MODEL = "current"
 CANDIDATE_MODEL = "candidate"
 BACKTEST_ORIGINS = (date(2022, 10, 3), date(2022, 10, 31), date(2022, 11, 28))
 
 
+def budget_of_run(given: Budget | None) -> Budget:
+    """The budget of a query that trains: the one given, or else the full one with the changes in ``SHELFCAST_BUDGET``.
+
+    That variable, such as ``trials=3,trees=20``, lowers the budget for a trial run. Nothing else ever does.
+    """
+    if given is not None:
+        return given
+    stated = os.environ.get(BUDGET_VARIABLE, "")
+    try:
+        changes = (change.split("=") for change in stated.split(",") if change)
+        return Budget(**{name.strip(): int(value) for name, value in changes})
+    except (TypeError, ValueError) as error:
+        raise OptionError(f"{BUDGET_VARIABLE} must read like trials=3,trees=20,patience=5, not {stated}") from error
+
+
 def current_model(spark: SparkSession, data_dir: str) -> TreeEnsemble:
     """The exported model that is in use."""
     return exported_model(MODEL_NODES.load(spark, data_dir), CURRENT_MODEL)

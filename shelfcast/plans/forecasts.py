@@ -1,22 +1,36 @@
 """Forecasts, and what planners make of them."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.calendar import mondays
 from shelfcast.jobs import forecasting
+from shelfcast.jobs.cycle import WeeklyCycle
 from shelfcast.jobs.resumable import ResumableRun
 from shelfcast.jobs.sales import ALL_COLUMNS, Sales, SalesPaths
 from shelfcast.jobs.training import run_final_fit
+from shelfcast.models.boosting import Budget
 from shelfcast.models.formula import formula_scorer
 from shelfcast.models.scoring import TreeScorer, forecaster_for
-from shelfcast.operators import features, planning, segments, timeline
-from shelfcast.operators.recursion import Forecaster, delivery_format, next_week_features, state_of_priority_series
-from shelfcast.plans.defaults import CURRENT_MODEL, QUICK_BUDGET, current_model
-from shelfcast.settings import FEATURES, FIRST_FORECAST_WEEK, PANEL_KEYS, SERIES_KEYS, ForecastOptions
+from shelfcast.models.store import load_model
+from shelfcast.operators import features, planning, segments, selection, timeline
+from shelfcast.operators.recursion import (
+    Forecaster,
+    delivery_format,
+    next_week_features,
+    state_of_priority_series,
+    state_of_series,
+)
+from shelfcast.plans.defaults import CURRENT_MODEL, budget_of_run, current_model
+from shelfcast.settings import FEATURES, FIRST_FORECAST_WEEK, PANEL_KEYS, SERIES_KEYS, FeatureList, ForecastOptions
 from shelfcast.sources.scratch import materialize, new_folder
+from shelfcast.sources.sinks import write_table
 from shelfcast.sources.tables import MODEL_NODES, REQUESTED_PAIRS
 
+LONGER_MEMORY = FeatureList(("month", "lag_1", "lag_3", "roll_mean_6", "roll_std_6", "price_lag_1"))
+
 
 def _priority_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_of_priority_series(Sales.load(spark, data_dir).modelling_table())
@@ -30,15 +44,42 @@ def _forecast_with_current_model(spark: SparkSession, data_dir: str, options: Fo
     ).delivered
 
 
-def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_job(spark: SparkSession, data_dir: str, budget: Budget | None = None) -> DataFrame:
     """Train and save a model, then run the forecast job on it. Rows show the score and lag behind each quantity."""
     paths, folder = SalesPaths.under(data_dir), new_folder(spark, "forecast_job")
     table = materialize(Sales.read(spark, paths).modelling_table())
-    run_final_fit(table, f"{folder}/model", trees=QUICK_BUDGET.trees)
-    report = forecasting.run_forecast(spark, paths, f"{folder}/model", f"{folder}/forecast")
+    run_final_fit(table, f"{folder}/model", trees=budget_of_run(budget).trees)
+    report = forecasting.run_forecast(spark, paths, f"{folder}/model", f"{folder}/forecast", keep_details=True)
     return delivery_format(report.forecast, "log_score", "lag_1")
 
 
+def feature_list_job(
+    spark: SparkSession, data_dir: str, budget: Budget | None = None, feature_list: FeatureList = LONGER_MEMORY
+) -> DataFrame:
+    """Train on another list of features, then forecast from the saved model alone. Rows show the features used."""
+    sales, folder = Sales.load(spark, data_dir), new_folder(spark, "feature_list")
+    table = materialize(sales.modelling_table(feature_list))
+    run_final_fit(table, f"{folder}/model", trees=budget_of_run(budget).trees, features=feature_list)
+
+    model = load_model(spark, f"{folder}/model").model
+    forecaster = forecaster_for(model)
+    # The usual best sellers, although a longer warm-up would rank them differently, so that forecasts can be compared.
+    series = selection.priority_series(selection.series_totals(sales.modelling_table()))
+    traced = forecaster.trace(state_of_series(table, series, depth=forecaster.features.depth))
+    written = write_table(traced.select(*PANEL_KEYS, *model.features, "log_score", "quantity"), f"{folder}/forecast")
+    return written.selectExpr("*", f"{table.count()}L AS train_rows", f"{len(model.trees)} AS trees")
+
+
+def weekly_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published runs of the four Mondays from 12 December, with a restart that repeats the second."""
+    model, folder = current_model(spark, data_dir), new_folder(spark, "weekly_cycle")
+    weeks = mondays(date(2022, 12, 12), 4)
+    for run_weeks in (weeks[:2], weeks[1:]):
+        cycle = WeeklyCycle(spark, SalesPaths.under(data_dir), f"{folder}/state", f"{folder}/runs")
+        reports = [cycle.run(model, run_week) for run_week in run_weeks]
+    return reports[-1].published
+
+
 def forecast_job_exported_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered five-week forecast of the best sellers, by the exported model that is in use."""
     return _forecast_with_current_model(spark, data_dir, ForecastOptions())
@@ -82,15 +123,15 @@ def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half a year by the exported model, stopped halfway and finished by a second run from the stored weeks."""
     paths, folder = SalesPaths.under(data_dir), new_folder(spark, "long_horizon")
-    new_run = partial(ResumableRun, spark, paths, f"{folder}/work", ForecastOptions(horizon=26), weeks_per_pass=7)
+    new_run = partial(ResumableRun, spark, paths, f"{folder}/work", ForecastOptions(horizon=26))
     new_run(model=current_model(spark, data_dir)).run_until(week=13)
     return new_run().run(f"{folder}/forecast", also=("week", "step")).select(*PANEL_KEYS, "step", "quantity")
 
 
-def train_forecast_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_forecast_restart(spark: SparkSession, data_dir: str, budget: Budget | None = None) -> DataFrame:
     """The forecast of a job that was stopped after training and after week two, beside an uninterrupted one."""
     paths, folder = SalesPaths.under(data_dir), new_folder(spark, "train_and_forecast")
-    new_run = partial(ResumableRun, spark, paths, f"{folder}/work", trees=QUICK_BUDGET.trees)
+    new_run = partial(ResumableRun, spark, paths, f"{folder}/work", trees=budget_of_run(budget).trees)
     new_run().run_until(week=0)
     new_run().run_until(week=2)
     resumed = new_run().run(f"{folder}/forecast")

@@ -1,7 +1,16 @@
 """The forecasts in DuckDB's SQL: the recursion as a recursive query, and each tree as the boxes of its nodes."""
 
 from shelfcast.plans.demand_sql import with_segments
-from shelfcast.plans.preparation_sql import CALENDAR_PARTS, HAS_HOLIDAY, MODELLING_TABLE, WEEKLY_PANEL
+from shelfcast.plans.preparation_sql import (
+    CALENDAR_PARTS,
+    ENRICHED_TRANSACTIONS,
+    HAS_HOLIDAY,
+    MODELLING_TABLE,
+    WEEKLY_PANEL,
+    modelling_rows,
+    repaired,
+    weekly_sums,
+)
 from shelfcast.plans.priorities_sql import TOP_SERIES
 from shelfcast.settings import FEATURES
 
@@ -128,6 +137,25 @@ LONG_HORIZON_FORECAST = f"""
 SELECT week, store_id, product_id, step, quantity FROM ({recursion(_PRIORITY_START, by_trees=True, horizon=26)})
 """
 
+
+def _cycle_start(run_week: str) -> str:
+    origin = f"DATE '{run_week}'"
+    known = f"FROM ({ENRICHED_TRANSACTIONS}) WHERE loaded_at < {origin} AND transaction_date < {origin}"
+    return f"""(
+    SELECT {origin} AS origin, store_id, product_id,
+           coalesce(list(qty ORDER BY week) FILTER (week >= {origin} - 28), []) AS history,
+           coalesce(arg_max(price_lag_1, week) FILTER (week >= {origin} - 28), 0) AS price
+    FROM ({modelling_rows(repaired(weekly_sums(known)))}) WHERE week >= {origin} - 91
+    GROUP BY store_id, product_id ORDER BY sum(qty) DESC, store_id, product_id LIMIT 300000)
+    """
+
+
+_CYCLE_STARTS = " UNION ALL ".join(map(_cycle_start, ["2022-12-12", "2022-12-19", "2022-12-26", "2023-01-02"]))
+WEEKLY_FORECAST_CYCLE = f"""
+SELECT origin AS run_week, week AS target_week, store_id, product_id, week_number, step, quantity
+FROM ({recursion(_CYCLE_STARTS, by_trees=True)})
+"""
+
 FUTURE_WEEKS = f"""
 SELECT DATE '2023-01-02' + unnest([0, 7, 14, 21, 28]) AS week, store_id, product_id FROM ({TOP_SERIES})
 """

@@ -10,7 +10,7 @@ from shelfcast.operators.corrections import as_correctable
 from shelfcast.operators.lines import with_float_value
 from shelfcast.operators.runs import run_forecasts, run_weeks
 from shelfcast.settings import PANEL_KEYS
-from shelfcast.sources.scratch import new_folder
+from shelfcast.sources.scratch import materialize, new_folder
 from shelfcast.sources.tables import CORRECTIONS, SCORE_LOG, TRANSACTIONS
 from shelfcast.sources.versioned import VersionedTable
 
@@ -26,11 +26,11 @@ def keyed_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales merged from quarterly load batches, across a restart that delivers the second batch again."""
     transactions, path = TRANSACTIONS.load(spark, data_dir), new_folder(spark, "weekly_sales")
-    quarters = upkeep.load_quarters(transactions) or [date.min]
-    for batches in (quarters[:2], quarters[1:]):
+    batches = list(upkeep.quarterly_batches(transactions).items()) or [(date.min, transactions)]
+    for delivered in (batches[:2], batches[1:]):
         reopened = VersionedTable(spark, path)
-        for quarter in batches:
-            upkeep.merge_sales_batch(reopened, upkeep.loaded_in_quarter(transactions, quarter), quarter)
+        for quarter, lines in delivered:
+            upkeep.merge_sales_batch(reopened, lines, quarter)
     return with_float_value(VersionedTable(spark, path).read())
 
 
@@ -53,7 +53,7 @@ def modelling_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest forecast per week and series, after all runs and a stale repeat of the first were upserted."""
-    forecasts = run_forecasts(SCORE_LOG.load(spark, data_dir))
+    forecasts = materialize(run_forecasts(SCORE_LOG.load(spark, data_dir)), partition_by="run_week")
     current = VersionedTable(spark, new_folder(spark, "current_forecast"), partition_by="target_week")
     runs = run_weeks(forecasts) or [date.min]
     for run_week in [*runs, runs[0]]:

@@ -1,5 +1,6 @@
 """Column names, the business calendar and the default options that all jobs share."""
 
+import re
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -9,7 +10,7 @@ from shelfcast.errors import OptionError
 SERIES_KEYS = ("store_id", "product_id")
 PANEL_KEYS = ("week", *SERIES_KEYS)
 
-# The model's inputs, in the order of the feature vector.
+# The model's inputs by default, in the order of the feature vector.
 FEATURES = (
     "day_of_month",
     "day_of_week",
@@ -27,6 +28,9 @@ FEATURES = (
 )
 LAGS = (1, 2, 4)
 ROLLING_ROWS = 4
+# All features that a model can have: those without a parameter, and lags and rolling statistics of any length.
+PLAIN_FEATURES = ("day_of_month", "day_of_week", "week_of_year", "month", "has_holiday", "price_lag_1")
+HISTORY_FEATURE = re.compile(r"(lag|roll_(?:mean|std|min|max)(?!_1$))_([1-9][0-9]*)")
 
 # The national holidays of the sales year.
 HOLIDAYS = (date(2022, 4, 21), date(2022, 9, 7), date(2022, 10, 12), date(2022, 11, 2), date(2022, 11, 15))
@@ -55,6 +59,31 @@ def require_monday(week: date, name: str) -> None:
         raise OptionError(f"{name} must be a Monday, but {week} is a {week:%A}")
 
 
+@dataclass(frozen=True)
+class FeatureList:
+    """A model's inputs in order. The names alone decide what preparation, training and forecasting compute."""
+
+    names: tuple[str, ...] = FEATURES
+
+    def __post_init__(self) -> None:
+        if unknown := [name for name in self.names if name not in (*PLAIN_FEATURES, *self.history)]:
+            known = ", ".join([*PLAIN_FEATURES, "lag_N", "roll_mean_N", "roll_std_N", "roll_min_N", "roll_max_N"])
+            raise OptionError(f"unknown features {unknown}; choose from {known}, with rolling windows of 2 or more")
+        if not 0 < len(set(self.names)) == len(self.names):
+            raise OptionError("a feature list must name at least one feature, and none twice")
+
+    @property
+    def history(self) -> dict[str, tuple[str, int]]:
+        """The features that look back at quantities, each as its kind and its number of rows."""
+        matches = filter(None, map(HISTORY_FEATURE.fullmatch, self.names))
+        return {match[0]: (match[1], int(match[2])) for match in matches}
+
+    @property
+    def depth(self) -> int:
+        """How far the features look back: the rows of a series' warm-up, and the weeks that a forecast starts from."""
+        return max((rows for _, rows in self.history.values()), default=1)
+
+
 @dataclass(frozen=True)
 class Calendar:
     """The dates that shape the features. Training and forecasting must use the same ones."""
@@ -82,6 +111,9 @@ class Calendar:
 class ForecastOptions:
     """Which weeks and series to forecast, and how.
 
+    Series are ranked by their units from ``first_month`` on, in every year unless ``year`` names one; or, if
+    ``ranking_weeks`` is given, in so many weeks before the forecast.
+
     ``legacy`` builds future features by the legacy rules, so that results can be compared during a migration: day of
     month and day of week are 0, no week has a holiday, and all series share the lagged price of the very last history
     row. ``portuguese_names`` changes only the column names of the delivered files.
@@ -93,10 +125,12 @@ class ForecastOptions:
     first_month: int = PRIORITY_FIRST_MONTH
     legacy: bool = False
     portuguese_names: bool = False
+    year: int | None = None
+    ranking_weeks: int | None = None
 
     def __post_init__(self) -> None:
         require_monday(self.first_week, "first_week")
-        if self.horizon < 1 or self.series_limit < 1:
-            raise OptionError("horizon and series_limit must be at least 1")
+        if self.horizon < 1 or self.series_limit < 1 or (self.ranking_weeks is not None and self.ranking_weeks < 1):
+            raise OptionError("horizon, series_limit and ranking_weeks must be at least 1")
         if not 1 <= self.first_month <= 12:
             raise OptionError("first_month must lie between 1 and 12")

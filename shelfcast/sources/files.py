@@ -1,6 +1,7 @@
 """Small bookkeeping files on the cluster's shared file system."""
 
 import json
+from collections import deque
 from typing import Any
 from uuid import uuid4
 
@@ -35,31 +36,45 @@ def names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in _matches(spark, pattern)]
 
 
+def full_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """What a path or glob pattern matches, each with its file system and from the root."""
+    return [status.getPath().toString() for status in _matches(spark, pattern)]
+
+
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below what a path or glob pattern matches."""
+    file_system, _ = hadoop_path(spark, pattern)
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in _matches(spark, pattern))
+
+
 class Journal:
     """A folder of numbered JSON records, of which the last is in force.
 
-    A record is written under a temporary name and then renamed, so a reader sees all of it or none of it.
-    Nothing is overwritten or removed. A journal has one writer at a time.
+    A record is written under a temporary name and then renamed, so a reader sees all of it or none of it. Nothing is
+    overwritten. A journal has one writer at a time. Given ``keep``, it removes all but so many of the records that it
+    has written itself; those of earlier runs always stay.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, keep: int | None = None) -> None:
         self._spark = spark
         self._folder = folder
+        self._keep = keep
+        self._own_records: deque[JavaObject] = deque()
 
     def __len__(self) -> int:
-        return len(_matches(self._spark, f"{self._folder}/record-*.json"))
+        """The number of the last record. Hadoop sorts what a pattern matches."""
+        records = _matches(self._spark, f"{self._folder}/record-*.json")
+        count = len(records)
+        return count and int(records[count - 1].getPath().getName().removeprefix("record-").removesuffix(".json"))
 
     def latest(self) -> dict[str, Any] | None:
         """The record in force, or None if there is none yet."""
-        count = len(self)
-        if count == 0:
-            return None
-        file_system, location = hadoop_path(self._spark, self._record_path(count))
-        stream = file_system.open(location)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        number = len(self)
+        return self._read(number) if number else None
+
+    def records(self) -> list[dict[str, Any]]:
+        """All records of a journal that keeps them all, oldest first."""
+        return [self._read(number) for number in range(1, len(self) + 1)]
 
     def append(self, record: dict[str, Any], number: int | None = None) -> None:
         """Put a new record in force. Given the ``number`` it must get, fail if another writer has taken that."""
@@ -69,9 +84,22 @@ class Journal:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        _, target = hadoop_path(self._spark, self._record_path(number or len(self) + 1))
-        if file_system.exists(target) or not file_system.rename(draft, target):
+        following = len(self) + 1
+        _, target = hadoop_path(self._spark, self._record_path(following))
+        if number not in (None, following) or not file_system.rename(draft, target):
             raise OSError(f"cannot add a record to {self._folder}: is another job writing to it?")
+        if self._keep is not None:
+            self._own_records.append(target)
+            if len(self._own_records) > self._keep:
+                file_system.delete(self._own_records.popleft(), False)
+
+    def _read(self, number: int) -> dict[str, Any]:
+        file_system, location = hadoop_path(self._spark, self._record_path(number))
+        stream = file_system.open(location)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def _record_path(self, number: int) -> str:
         return f"{self._folder}/record-{number:08d}.json"

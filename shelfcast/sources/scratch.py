@@ -43,17 +43,23 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the copy is dropped as soon as the block ends, which a long-lived stream needs."""
-    folder = new_folder(rows.sparkSession, "intermediate")
-    stored = _store(rows, folder)
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like ``new_folder``, but whatever the block writes there is dropped as soon as it ends."""
+    folder = new_folder(spark, label)
     try:
-        yield stored
+        yield folder
     finally:
-        file_system, own_folder = hadoop_path(rows.sparkSession, folder)
+        file_system, own_folder = hadoop_path(spark, folder)
         file_system.delete(own_folder, True)
 
 
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy is dropped as soon as the block ends, which a long-lived stream needs."""
+    with temporary_folder(rows.sparkSession, "intermediate") as folder:
+        yield _store(rows, folder)
+
+
 def _store(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Failing if the folder exists guarantees that whatever is dropped later was made here."""
     rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)

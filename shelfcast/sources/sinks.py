@@ -16,6 +16,15 @@ from shelfcast.sources import files
 WRITTEN_BY_SPARK = re.compile(r"\.?part-|\w+=|\.?_SUCCESS|_temporary$|\.spark-staging")
 
 
+def require_apart(spark: SparkSession, output_path: str, inputs: Iterable[str]) -> None:
+    """Refuse an output that is an input, holds one or lies within one. Raw inputs can look just like an old output."""
+    file_system, location = files.hadoop_path(spark, output_path)
+    output = f"{file_system.makeQualified(location).toString().rstrip('/')}/"
+    for path in (f"{found}/" for pattern in inputs for found in files.full_paths(spark, pattern)):
+        if path.startswith(output) or output.startswith(path):
+            raise ShelfcastError(f"refusing to write to {output_path}: it overlaps the input {path}")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` in place of an earlier output at ``path``, and return them as read back.
 

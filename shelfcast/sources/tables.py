@@ -36,9 +36,13 @@ LOCAL_TIME = Kind("timestamp_ntz", converted=(T.DateType, T.TimestampType))
 DATE = Kind("date")
 TEXT = Kind("string")
 
+# Optional date columns by which sales files may be partitioned or sorted: the Monday of the sale, and the day of the
+# load. Spark cannot skip files by a local time, but it can by these, so filters on time use them where they exist.
+SALE_WEEK, LOAD_DAY = "sale_week", "load_day"
+
 
 class Table:
-    """A Parquet input with a declared schema. Its files may hold more columns; they are not read."""
+    """A Parquet input with a declared schema. Of other columns, only ``sale_week`` and ``load_day`` are read."""
 
     def __init__(self, name: str, **columns: Kind) -> None:
         self.name = name
@@ -71,7 +75,8 @@ class Table:
         problems = self._problems(found)
         if problems:
             raise InputError(f"{self.name} at {path}: {'; '.join(problems)}")
-        return rows.selectExpr(*(kind.select(name, found[name]) for name, kind in self.columns.items()))
+        layout = [name for name in (SALE_WEEK, LOAD_DAY) if isinstance(found.get(name), T.DateType)]
+        return rows.selectExpr(*(kind.select(name, found[name]) for name, kind in self.columns.items()), *layout)
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the files that arrive at ``path`` as a stream. They must have exactly the declared types."""

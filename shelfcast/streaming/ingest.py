@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.operators.lines import IS_COMPLETE, incomplete_lines
+from shelfcast.operators.lines import IS_COMPLETE, incomplete_lines, with_layout_columns
 from shelfcast.operators.masters import Masters
-from shelfcast.sources.tables import TRANSACTIONS
+from shelfcast.sources.tables import SALE_WEEK, TRANSACTIONS
 from shelfcast.streaming.base import paced
 
-OUTPUTS = ("landed", "quarantine")
+# Each output, and the columns by which its folders are partitioned.
+OUTPUTS = {"landed": [SALE_WEEK], "quarantine": None}
 
 
 class IngestStream:
     """Appends complete lines to ``landed`` and the others to ``quarantine``, each with its ``outcome``.
 
-    Both are Spark file sinks, whose own logs make every line appear exactly once across restarts.
+    Both are Spark file sinks, whose own logs make every line appear exactly once across restarts. Landed lines lie in
+    one folder per week of sale and carry their day of loading, so jobs that read them can skip by either.
     """
 
     def __init__(self, spark: SparkSession, folder: str, masters: Masters) -> None:
@@ -35,8 +37,8 @@ class IngestStream:
         return [
             paced(rows.writeStream, every)
             .option("checkpointLocation", f"{self._folder}/checkpoints/{name}")
-            .start(f"{self._folder}/{name}", format="parquet")
-            for name, rows in zip(OUTPUTS, (landed, quarantined), strict=True)
+            .start(f"{self._folder}/{name}", format="parquet", partitionBy=OUTPUTS[name])
+            for name, rows in zip(OUTPUTS, (with_layout_columns(landed), quarantined), strict=True)
         ]
 
     def catch_up(self, lines: DataFrame) -> None:
@@ -53,5 +55,5 @@ class IngestStream:
         """The stored lines and units per ``load_day`` and ``outcome``."""
         schema = f"{TRANSACTIONS.schema}, outcome string"
         landed, quarantined = (self._spark.read.schema(schema).parquet(f"{self._folder}/{name}") for name in OUTPUTS)
-        days = landed.union(quarantined).groupBy(F.expr("to_date(loaded_at) AS load_day"), "outcome")
+        days = landed.drop(SALE_WEEK).union(quarantined).groupBy(F.expr("to_date(loaded_at) AS load_day"), "outcome")
         return days.agg(F.expr("count(*) AS line_count"), F.expr("coalesce(sum(quantity), 0) AS qty"))

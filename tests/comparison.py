@@ -55,3 +55,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), f"nulls of column {name} differ"
         np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-9, err_msg=name)
+
+
+def kept_and_scanned(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows that a filtered scan returns, and the number that it reads from its files."""
+    kept = len(rows.collect())
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return kept, scan.metrics().apply("numOutputRows").value()

@@ -8,6 +8,7 @@ import pytest
 from shelfcast import cli
 from shelfcast.models.store import load_model
 from shelfcast.settings import Calendar
+from shelfcast.sources.tables import TRANSACTIONS
 from shelfcast.sources.versioned import VersionedTable
 from tests.builders import day, line, values, write_tables
 
@@ -40,6 +41,7 @@ def test_training_hands_its_model_and_settings_to_later_commands(spark, odd_data
         "validate",
         "prepare --outlier-week 2022-03-07",
         "forecast --legacy --model {data}/model_nodes.parquet --exported-name candidate",
+        "cycle --week 2022-12-05 --state {tmp}/state --model {data}/model_nodes.parquet --exported-name current",
         "query forecast_run_counts",
     ],
 )
@@ -65,3 +67,29 @@ def test_a_stream_catches_up_and_ends(spark, odd_data, inbox, tmp_path, name):
     assert cli.main(["stream", name, "--data", odd_data, "--inbox", inbox, "--folder", f"{tmp_path}/out"]) == 0
     assert any(pq.read_metadata(file).num_rows for file in (tmp_path / "out").rglob("part-*.parquet"))
     assert not spark.streams.active
+
+
+def test_a_stream_repairs_the_week_that_it_is_told_to(spark, odd_data, inbox, tmp_path):
+    command = f"stream panel --data {odd_data} --inbox {inbox} --folder {tmp_path}/out --outlier-week 2022-01-10"
+    assert cli.main(command.split()) == 0
+    panel = VersionedTable(spark, f"{tmp_path}/out/weekly_panel").read()
+    assert values(panel, "week") == [(day("01-03"),), (day("01-10"),)]
+
+
+@pytest.mark.parametrize("output", ["lines", "lines/", "lines/inner", "other/../lines"])
+def test_an_output_may_not_overlap_an_input(spark, odd_data, tmp_path, capsys, output):
+    TRANSACTIONS.load(spark, odd_data).write.parquet(f"{tmp_path}/lines")
+    before = sorted(tmp_path.rglob("*"))
+    command = f"prepare --data {odd_data} --transactions {tmp_path}/lines --output {tmp_path}/{output}"
+    assert cli.main(command.split()) == 1
+    assert "overlaps the input" in capsys.readouterr().err
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_one_feature_list_drives_training_the_forecast_and_the_export(spark, odd_data, tmp_path):
+    common = f"--data {odd_data} --model {tmp_path}/model"
+    assert cli.main(f"train {common} --trials 1 --trees 1 --features roll_max_5 lag_2".split()) == 0
+    assert cli.main(f"forecast {common} --output {tmp_path}/out".split()) == 0
+    assert pq.read_table(tmp_path / "out").num_rows > 0
+    assert cli.main(f"export {common} --output {tmp_path}/nodes".split()) == 0
+    assert {None} < set(pq.read_table(tmp_path / "nodes")["split_feature"].to_pylist()) <= {None, "roll_max_5", "lag_2"}

@@ -7,16 +7,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.errors import InputError, ModelNotFoundError, ShelfcastError
+from shelfcast.errors import InputError, ModelNotFoundError, OptionError, ShelfcastError
 from shelfcast.functions.calendar import mondays
 from shelfcast.jobs import forecasting, resumable
 from shelfcast.jobs.backtests import replay_with_refits
+from shelfcast.jobs.cycle import WeeklyCycle
 from shelfcast.jobs.sales import Sales, SalesPaths
+from shelfcast.models import boosting
+from shelfcast.models.occurrence import sale_probabilities
 from shelfcast.models.store import save_model
-from shelfcast.settings import SERIES_KEYS, ForecastOptions
+from shelfcast.operators.recursion import state_of_priority_series
+from shelfcast.settings import SERIES_KEYS, FeatureList, ForecastOptions
 from shelfcast.sources.files import Journal
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import MODEL_NODES, SCORE_LOG
 from tests.builders import INEXACT_ID, day, random_model, values
+from tests.comparison import assert_same_rows
 
 MODEL = random_model(1, trees=6, depth=5)
 
@@ -84,17 +90,17 @@ def test_a_run_that_dies_at_every_stage_still_finishes_without_redoing_work(spar
             raise KeyboardInterrupt
         append(journal, record)
 
-    fits = Mock(wraps=resumable.run_final_fit)
-    monkeypatch.setattr(resumable, "run_final_fit", fits)
+    fits = Mock(wraps=boosting.boosting_estimator)
+    monkeypatch.setattr(boosting, "boosting_estimator", fits)
     monkeypatch.setattr(Journal, "append", fail_every_other_time)
     options = ForecastOptions(horizon=2)
     job = resumable.ResumableRun(spark, paths, f"{tmp_path}/work", options, trees=2)
-    for _ in ("table", "model", "week 1", "week 2"):
+    for _ in ("purpose", "table", "trees", "model", "week 1", "week 2"):
         with pytest.raises(KeyboardInterrupt):
             job.run(f"{tmp_path}/out")
         assert not (tmp_path / "out").exists()
     resumed = job.run(f"{tmp_path}/out")
-    assert (len(attempts), fits.call_count) == (8, 2)
+    assert (len(attempts), fits.call_count) == (12, 2)
     straight = forecasting.run_forecast(spark, paths, f"{tmp_path}/work/model", f"{tmp_path}/straight", options)
     assert values(resumed) == values(straight.delivered)
 
@@ -120,3 +126,60 @@ def test_sales_from_an_origin_on_never_affect_its_forecasts(spark, odd_data, tmp
     assert values(usual, "actual_qty") != values(other, "actual_qty")
     accuracy = spark.read.parquet(f"{tmp_path}/usual/accuracy")
     assert values(accuracy, "origin", "step") == [(origin, step) for step in range(1, 6)]
+
+
+def test_a_finished_run_is_not_published_for_other_inputs_or_another_model(spark, paths, small_data, tmp_path):
+    def run(inputs, model, output):
+        job = resumable.ResumableRun(spark, inputs, f"{tmp_path}/work", ForecastOptions(horizon=1), model=model)
+        job.run(f"{tmp_path}/{output}")
+
+    run(paths, MODEL, "first")
+    with pytest.raises(ShelfcastError, match="other inputs"):
+        run(SalesPaths.under(small_data), MODEL, "second")
+    with pytest.raises(ShelfcastError, match="another model"):
+        run(paths, random_model(2, trees=6, depth=5), "second")
+    assert not (tmp_path / "second").exists()
+
+
+def test_requested_series_follow_all_the_legacy_rules(spark, odd_data, tmp_path):
+    def scorer(rows):
+        return rows.withColumn("log_score", F.expr("log1p(day_of_month + 100 * abs(price_lag_1))"))
+
+    sales, legacy = Sales.load(spark, odd_data), ForecastOptions(horizon=1, legacy=True)
+    expected = forecasting.deliver_forecast(sales, scorer, f"{tmp_path}/best", legacy).delivered
+    requests = expected.selectExpr("string(store_id) AS pdv_text", "string(product_id) AS produto_text")
+    found = forecasting.deliver_requested_forecast(sales, requests, scorer, f"{tmp_path}/a", f"{tmp_path}/b", legacy)
+    assert values(found.drop("history_rows")) == values(expected)
+
+
+def test_series_can_be_ranked_on_one_year_only(spark):
+    rows = [(day("2021-11-01"), 1, 1, 90.0, 2.0), (day("11-07"), 2, 1, 5.0, 2.0)]
+    table = spark.createDataFrame(rows, "week date, store_id long, product_id long, qty double, price_lag_1 double")
+    for year, store in ((None, 1), (2022, 2)):
+        state = state_of_priority_series(table, ForecastOptions(series_limit=1, year=year))
+        assert values(state, "store_id") == [(store,)]
+
+
+@pytest.mark.parametrize("names", [("lag_1", "weather"), ("lag_0",), ("roll_std_1",), ("month", "month"), ()])
+def test_a_bad_feature_list_is_refused(names):
+    with pytest.raises(OptionError, match="feature"):
+        FeatureList(names)
+
+
+def test_an_old_weekly_run_can_be_repeated_unchanged_but_not_on_other_inputs(spark, paths, small_data, tmp_path):
+    cycle = WeeklyCycle(spark, paths, f"{tmp_path}/state", f"{tmp_path}/runs")
+    cycle.run(MODEL, day("10-03"))
+    both = values(cycle.run(MODEL, day("12-26")).published)
+    repeated = cycle.run(MODEL, day("10-03"))
+    assert values(repeated.published) == both
+    assert 0 < repeated.row_count == 5 * repeated.series_count < len(both)
+    with pytest.raises(ShelfcastError, match="cannot follow"):
+        cycle.run(MODEL, day("11-07"))
+    with pytest.raises(ShelfcastError, match="other inputs"):
+        WeeklyCycle(spark, SalesPaths.under(small_data), cycle.state_folder, cycle.output_path).run(MODEL, day("12-26"))
+
+
+def test_sales_from_an_origin_on_never_affect_the_chance_of_a_sale(spark, odd_data):
+    panel, origin = materialize(Sales.load(spark, odd_data).panel()), day("10-31")
+    usual, blind = (sale_probabilities(rows, origin, 2) for rows in (panel, panel.where(F.col("week") < origin)))
+    assert_same_rows(usual.drop("sold"), blind.drop("sold"))

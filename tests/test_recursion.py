@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import mondays
 from shelfcast.jobs.sales import Sales
+from shelfcast.models.ensemble import TreeEnsemble
 from shelfcast.models.scoring import TreeScorer, forecaster_for
 from shelfcast.operators import recursion
 from shelfcast.operators.features import modelling_table
-from shelfcast.settings import FEATURES, ForecastOptions
+from shelfcast.settings import FEATURES, FeatureList, ForecastOptions
 from shelfcast.sources.sinks import report_frame
 from tests.builders import PANEL_SCHEMA, day, four_series, random_model, series, values
 from tests.comparison import assert_same_rows
@@ -120,3 +121,13 @@ def test_the_tree_forecaster_equals_the_general_one(spark, odd_data, weeks, lega
     fused = forecaster_for(model, holidays, legacy).advance(state, weeks)
     assert_same_rows(fused.drop("forecasts"), general.drop("forecasts"))
     assert_same_rows(recursion.forecast_rows(fused), recursion.forecast_rows(general))
+
+
+def test_both_forecasters_follow_another_feature_list(spark, odd_data):
+    longer = {name: name.replace("_4", "_6") for name in FEATURES}
+    nodes = (node._replace(split_feature=longer.get(node.split_feature)) for node in random_model(5, 12, 6).nodes)
+    features = FeatureList(tuple(longer.values()))
+    forecaster = forecaster_for(TreeEnsemble(tuple(nodes), features.names))
+    state = recursion.state_of_priority_series(Sales.load(spark, odd_data).modelling_table(features), depth=6)
+    fused = forecaster.forecast(state, 3)
+    assert_same_rows(fused, forecaster.trace(state, 3).select(fused.columns))

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from shelfcast.errors import InputError, ShelfcastError
 from shelfcast.operators.lines import add_totals
 from shelfcast.sources.files import Journal, exists
+from shelfcast.sources.keyed import MAX_GENERATIONS, KeyedTable
 from shelfcast.sources.scratch import materialize, shared_folder, temporary_copy
 from shelfcast.sources.sinks import report_frame, write_table
 from shelfcast.sources.tables import TRANSACTIONS
@@ -146,3 +147,20 @@ def test_replacing_clears_emptied_partitions_and_refuses_strays(spark, tmp_path)
     with pytest.raises(ValueError, match="outside the partitions"):
         table.replace(weekly(spark, first=9), [day("01-17")])
     assert values(table.read(), "qty") == [(1,), (30,)]
+
+
+def test_twenty_upserts_leave_bounded_storage_and_spare_the_files_of_an_earlier_run(spark, tmp_path):
+    def rows(keys, value):
+        return report_frame(spark, [(key, value) for key in keys], "key int, value int")
+
+    KeyedTable(spark, str(tmp_path), ["key"]).replace(rows(range(100), 0))
+    earlier, expected = list(tmp_path.rglob("*")), dict.fromkeys(range(100), 0)
+    table = KeyedTable(spark, str(tmp_path), ["key"], keep=2)
+    for batch in range(1, 21):
+        keys = [0, batch, 100 + batch]
+        table.upsert(rows(keys, batch))
+        expected |= dict.fromkeys(keys, batch)
+        assert len(list(tmp_path.glob("data-*"))) <= MAX_GENERATIONS + 3
+        assert len(list(tmp_path.glob("versions/record-*"))) <= 3
+    assert values(table.read()) == sorted(expected.items())
+    assert all(path.exists() for path in earlier)

@@ -10,19 +10,24 @@ from pyspark.errors import StreamingQueryException
 
 from shelfcast.functions.calendar import mondays
 from shelfcast.jobs.sales import Sales, load_masters
+from shelfcast.models.ensemble import Node, TreeEnsemble
 from shelfcast.models.store import ModelRegistry
 from shelfcast.operators.corrections import as_correctable
+from shelfcast.operators.lines import loaded_between, sold_between
 from shelfcast.plans import streams_sql, upkeep_sql
+from shelfcast.settings import Calendar
 from shelfcast.sources.files import Journal
 from shelfcast.sources.tables import CORRECTIONS, SCORE_LOG, TRANSACTIONS
-from shelfcast.sources.versioned import VersionedTable
+from shelfcast.sources.versioned import Delivery, VersionedTable
+from shelfcast.streaming import retraining
 from shelfcast.streaming.closing import ClosingStream
-from shelfcast.streaming.forecasts import NextWeekForecastStream, RetrainingStream
+from shelfcast.streaming.forecasts import NextWeekForecastStream
 from shelfcast.streaming.ingest import IngestStream
 from shelfcast.streaming.monitoring import AccuracyStream, SpikeAlertStream, scores_and_sales
 from shelfcast.streaming.panel import CorrectionStream, PanelStream
-from tests.builders import arrow_table, day, line, masters, odd_tables, values
-from tests.comparison import assert_same_rows, run_sql
+from shelfcast.streaming.retraining import ModelRefresh, RetrainingStream
+from tests.builders import arrow_table, day, line, masters, odd_tables, transactions, values
+from tests.comparison import assert_same_rows, kept_and_scanned, run_sql
 
 PARTS = 3
 
@@ -170,3 +175,61 @@ def test_a_running_forecast_switches_to_each_retrained_model(spark, tmp_path, in
         running.stop()
     assert set(values(forecaster.result(), "quantity")) == {(6,)}
     assert len(list((tmp_path / "models" / "models").iterdir())) == 2
+
+
+def weekly_lines(weeks, quantity):
+    return [line(str(week), shop, 1, quantity, 12) for week in weeks for shop in range(30)]
+
+
+def test_the_last_model_covers_all_closed_weeks_in_any_order_of_files(spark, tmp_path):
+    weeks, outcomes = mondays(day("01-03"), 20), []
+    backlog, recent = weekly_lines(weeks[:12], 60.0), weekly_lines(weeks[12:], 6.0)
+    for name, deliveries in (("together", [backlog + recent]), ("backlog-last", [recent, backlog])):
+        (tmp_path / name).mkdir()
+        inbox = Inbox(spark, tmp_path / name)
+        refresh = ModelRefresh(spark, f"{tmp_path}/{name}", masters(spark), trees=1)
+        for lines in deliveries:
+            inbox.deliver(lines)
+            refresh.catch_up(inbox.rows)
+        active = refresh.registry.active_name()
+        assert set(values(refresh.result(), "model_name")) == {(active,)}
+        outcomes.append((refresh.registry.load(active), values(refresh.result().drop("model_name"))))
+    assert outcomes[0] == outcomes[1]
+    assert outcomes[1][0].details["trained_through"] == str(weeks[-3])
+
+
+def test_a_clearly_worse_model_is_saved_but_not_activated(spark, tmp_path, monkeypatch):
+    registry = ModelRegistry(spark, f"{tmp_path}/models")
+    registry.save("good", TreeEnsemble((Node(1, 1, None, None, 2.0),)))
+    registry.activate("good")
+    monkeypatch.setattr(retraining, "fit_model", lambda *_: TreeEnsemble((Node(1, 1, None, None, 0.0),)))
+    trainer = RetrainingStream(spark, f"{tmp_path}/training", masters(spark), registry)
+    trainer.absorb(transactions(spark, *weekly_lines(mondays(day("01-03"), 10), 6.0)), Delivery("stream"))
+    assert registry.active_name() == "good" and registry.load("through-2022-02-21")
+
+
+def test_a_forecast_stream_uses_the_holidays_of_its_model(spark, tmp_path):
+    nodes = Node(1, 1, "has_holiday", 0.5, 0.0), Node(1, 2, None, None, 0.0), Node(1, 3, None, None, 2.0)
+    registry = ModelRegistry(spark, f"{tmp_path}/models")
+    registry.save("festive", TreeEnsemble(nodes), calendar=Calendar(holidays=(day("2025-12-25"),)).to_json())
+    registry.activate("festive")
+    stream = NextWeekForecastStream(spark, f"{tmp_path}/out", registry)
+    stream.absorb(transactions(spark, line("2025-12-16", 1, 1, 1.0, 1)), Delivery("stream"))
+    assert values(stream.result(), "has_holiday", "quantity") == [(True, 6)]
+
+
+def test_a_micro_batch_writes_only_the_series_that_it_has_lines_for(spark, tmp_path):
+    stream = NextWeekForecastStream(spark, str(tmp_path))
+    for number, shops in enumerate([range(5000), range(0, 5000, 50)]):
+        lines = transactions(spark, *(line("2022-01-04", shop, 1, 2.0, 4) for shop in shops))
+        stream.absorb(lines, Delivery("stream", number))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet")) == 5100
+    assert values(stream.result().groupBy("lag_1").count()) == [(2, 4900), (4, 100)]
+
+
+def test_a_time_range_reads_only_its_part_of_the_landed_lines(spark, tmp_path, inbox):
+    inbox.deliver([line(str(day("01-03") + timedelta(days)), 1, 1, 1.0, 1) for days in range(140)])
+    IngestStream(spark, f"{tmp_path}/out", masters(spark)).catch_up(inbox.rows)
+    landed = TRANSACTIONS.read(spark, f"{tmp_path}/out/landed")
+    assert kept_and_scanned(sold_between(landed, day("02-09"), day("02-21"))) == (12, 14)
+    assert kept_and_scanned(loaded_between(landed, day("02-09"), day("02-21"))) == (12, 14)

@@ -4,8 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shelfcast.models.ensemble import exported_model
+from shelfcast.models.scoring import TreeScorer
 from shelfcast.plans import evaluation_sql, forecasts_sql, preparation_sql
 from shelfcast.plans.catalog import all_queries
+from shelfcast.plans.defaults import BUDGET_VARIABLE
 from shelfcast.settings import FEATURES, PANEL_KEYS, SERIES_KEYS
 from tests.comparison import run_queries, run_sql
 
@@ -44,7 +47,9 @@ def query_name(test):
 @pytest.fixture(scope="module")
 def results(request, spark, medium_data):
     tests = (item for item in request.session.items if item.module is request.module)
-    return run_queries(spark, [all_queries()[query_name(test)] for test in tests], medium_data)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(BUDGET_VARIABLE, "trials=3,trees=10,patience=3")
+        return run_queries(spark, [all_queries()[query_name(test)] for test in tests], medium_data)
 
 
 @pytest.fixture
@@ -87,6 +92,7 @@ def test_fit_early_stopping(result, baseline_mae):
     [best] = result[result.is_best].itertuples()
     assert list(result.round_no) == list(range(1, min(best.round_no + best.patience, best.tree_limit) + 1))
     assert best.log_mae == result.log_mae.min() <= 0.8 * baseline_mae
+    assert best.log_mae < result.log_mae[0]
     assert best.baseline_mae == pytest.approx(baseline_mae)
 
 
@@ -159,5 +165,61 @@ def test_forecast_job(result, medium_data):
 
 
 def test_train_forecast_restart(result, medium_data):
-    assert len(result) == 5 * run_sql(forecasts_sql.STEP_FEATURES, medium_data).num_rows
+    features = run_sql(forecasts_sql.STEP_FEATURES, medium_data).to_pandas()
+    assert len(result) == 5 * len(features)
     assert result.quantity.equals(result.straight_quantity)
+    first = result[result.week_number == 1].merge(features, on=list(SERIES_KEYS), validate="one_to_one")
+    assert first.groupby(list(FEATURES)).quantity.nunique().max() == 1
+    full = first[first.roll_max_4 > 0]
+    assert rank_correlation(full.quantity, full.roll_mean_4) > 0.7
+
+
+def test_resumable_fit_export(spark, results, result, table):
+    assert set(zip(result.tree_no, result.resumed, result.trees)) == {(n, n > 5, 10) for n in range(1, 11)}
+    assert set(result[result.node_no == 1].row_count) == {len(table)}
+    children = result[result.node_no > 1].eval("total = node_value * row_count")
+    sums = children.groupby(["tree_no", children.node_no // 2])[["row_count", "total"]].sum()
+    splits = result.dropna().set_index(["tree_no", "node_no"]).sort_index()
+    assert splits.row_count.equals(sums.row_count)
+    np.testing.assert_allclose(splits.node_value, sums.total / sums.row_count, atol=1e-12)
+
+    model = exported_model(spark.createDataFrame(results["resumable_fit_export"].result()), "trained")
+    errors = dict(TreeScorer(model).loss_curve(spark.createDataFrame(table[["label", *FEATURES]])).collect())
+    assert errors[10] < errors[5] < errors[1] <= 0.8 * (table.label - table.label.median()).abs().mean()
+
+
+def test_feature_list_job(result, medium_data):
+    panel = run_sql(preparation_sql.PANEL_FEATURES, medium_data).to_pandas().sort_values("week")
+    trained = panel[panel.groupby(list(SERIES_KEYS)).cumcount() >= 6]
+    seeds = trained[trained.week.astype(str).between("2022-11-21", "2022-12-26")].groupby(list(SERIES_KEYS))
+    histories, prices = seeds.qty.agg(list).to_dict(), seeds.price_lag_1.last().to_dict()
+    assert set(result.train_rows) == {len(trained)}
+    assert len(result) == 5 * run_sql(forecasts_sql.STEP_FEATURES, medium_data).num_rows
+    for row in result.sort_values("week").itertuples():
+        history = histories.setdefault((row.store_id, row.product_id), [])
+        padded, window = [0, 0, 0, *history], history[-6:] if len(history) >= 6 else [0, 0]
+        expected = (row.week.month, padded[-1], padded[-3], np.mean(window), np.std(window, ddof=1))
+        assert (row.month, row.lag_1, row.lag_3, row.roll_mean_6, row.roll_std_6) == pytest.approx(expected, abs=1e-9)
+        assert row.price_lag_1 == pytest.approx(prices.get((row.store_id, row.product_id), 0))
+        history.append(row.quantity)
+    full = result[(result.week == result.week.min()) & (result.roll_mean_6 > 0)]
+    assert rank_correlation(full.log_score, full.roll_mean_6) > 0.7
+
+
+def test_sale_probability_model(result, medium_data):
+    panel, origin = run_sql(preparation_sql.WEEKLY_PANEL, medium_data).to_pandas(), result.week.min()
+    known = panel[panel.week < origin].eval("sells = qty > 0").groupby(list(SERIES_KEYS))
+    first = result[result.step == 1].sort_values(list(SERIES_KEYS))
+    assert list(first.selling_weeks) == list(known.sells.sum())
+    assert list(first.history_weeks) == [(origin - week).days // 7 for week in known.week.min()]
+    assert list(result.sold) == list(result.merge(panel, how="left", on=KEYS).qty > 0)
+    share = result.sold.mean()
+    assert len(result) == 5 * len(first) and abs(result.probability.mean() - share) < 0.05
+    assert ((result.probability - result.sold) ** 2).mean() <= 0.9 * share * (1 - share)
+
+
+def test_stream_model_refresh(result, medium_data):
+    closed = "SELECT date_trunc('week', max(loaded_at) - INTERVAL 14 DAY)::DATE AS week FROM pos_transactions"
+    assert set(result.model_name) == {f"through-{run_sql(closed, medium_data)['week'][0]}"}
+    full = result[result.roll_mean_4 > 0]
+    assert rank_correlation(full.quantity, full.roll_mean_4) > 0.7

@@ -1,29 +1,33 @@
 """Fitting, early stopping, searching and promoting, on series whose level is easy to learn."""
 
 import random
+from dataclasses import replace
 from unittest.mock import DEFAULT, Mock
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from shelfcast.errors import InputError, ModelNotFoundError
+from shelfcast.errors import InputError, ModelNotFoundError, OptionError, ShelfcastError
 from shelfcast.functions.calendar import mondays
-from shelfcast.jobs.training import run_promotion
-from shelfcast.models import boosting, evaluation, search
-from shelfcast.models.boosting import Budget, TreeSettings
+from shelfcast.jobs.training import run_final_fit, run_promotion
+from shelfcast.models import boosting, evaluation, mllib, search
+from shelfcast.models.boosting import Boosting, Budget, TreeSettings
 from shelfcast.models.categories import CategoryModels
 from shelfcast.models.ensemble import Node, TreeEnsemble
 from shelfcast.models.scoring import TreeScorer
 from shelfcast.models.store import ModelRegistry, load_model, save_model
 from shelfcast.operators.features import modelling_table
 from shelfcast.operators.holdout import split_holdout
+from shelfcast.plans.defaults import BUDGET_VARIABLE, budget_of_run
 from shelfcast.settings import FEATURES, PANEL_KEYS
 from shelfcast.sources.sinks import report_frame
 from tests.builders import PANEL_SCHEMA, day, random_model, series, values
 
 TINY = Budget(trials=3, trees=2, patience=1)
 SMALL_TREES = TreeSettings(leaves=8)
+SHORT_BLOCKS = TreeSettings(leaves=8, block_trees=2)
 ALWAYS_ZERO = TreeEnsemble((Node(1, 1, None, None, 0.0),))
 
 
@@ -38,6 +42,19 @@ def holdout(spark):
     return split_holdout(modelling_table(report_frame(spark, rows, PANEL_SCHEMA)))
 
 
+@pytest.fixture(scope="module")
+def matrix(holdout):
+    return mllib.training_matrix(holdout.train)
+
+
+@pytest.fixture
+def trees_fitted(monkeypatch):
+    """Tells how many trees MLlib has been asked for."""
+    spy = Mock(wraps=boosting.boosting_estimator)
+    monkeypatch.setattr(boosting, "boosting_estimator", spy)
+    return lambda: sum(call.args[1] for call in spy.call_args_list)
+
+
 @pytest.fixture
 def fits(monkeypatch):
     """Counts the fits that a search makes."""
@@ -54,13 +71,64 @@ def test_patience_ends_the_search_for_the_best_tree(curve, patience, best):
     assert boosting.best_before_stop(curve, patience) == best
 
 
-def test_the_exported_trees_score_like_the_fitted_ones(holdout):
-    fitted = boosting.boosting_estimator(TreeSettings(), trees=3).fit(boosting.training_matrix(holdout.train))
+def test_the_exported_trees_score_like_the_fitted_ones(spark, holdout, matrix):
+    fitted = boosting.boosting_estimator(TreeSettings(), trees=3).fit(matrix.with_target(F.col("label")))
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(holdout.valid)
-    scored = TreeScorer(boosting.to_ensemble(fitted))(fitted.transform(assembled))
+    scored = TreeScorer(mllib.to_ensemble(spark, fitted))(fitted.transform(assembled))
     assert scored.where("abs(prediction - log_score) > 1e-12").isEmpty()
 
 
+def test_a_split_has_the_mean_of_its_rows_not_of_its_children(spark):
+    rows = spark.range(200, numPartitions=1).selectExpr("if(id < 180, 1D, 11D) AS label", "double(id DIV 20) AS lag_1")
+    lopsided = mllib.TrainingMatrix(rows, ("lag_1",))
+    [tree] = Boosting(lopsided, TreeSettings(leaves=2, row_share=1)).grow_to(1).trees.values()
+    assert {node_no: node.node_value for node_no, node in tree.items()} == {1: 2, 2: 1, 3: 11}
+
+
+def test_a_model_does_not_depend_on_the_number_of_cores(holdout, monkeypatch, configure):
+    monkeypatch.setattr(mllib, "MIN_PARTITION_ROWS", 300)
+
+    def fit_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", str(cores))
+        return boosting.fit_model(holdout.train, SHORT_BLOCKS, 3)
+
+    assert fit_on(2) == fit_on(8)
+
+
+def test_later_trees_and_later_blocks_lower_the_error(holdout, matrix):
+    model = Boosting(matrix, TreeSettings(leaves=4, block_trees=5)).grow_to(15)
+    errors = dict(values(TreeScorer(model).loss_curve(holdout.valid)))
+    assert errors[15] < 0.99 * errors[10] < 0.99**2 * errors[5] < 0.99**3 * errors[1]
+
+
+def test_a_stopped_final_fit_resumes_from_its_stored_trees(holdout, tmp_path, monkeypatch, trees_fitted):
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stopping = Mock(wraps=boosting.boosting_estimator, side_effect=[DEFAULT, KeyboardInterrupt])
+        patch.setattr(boosting, "boosting_estimator", stopping)
+        run_final_fit(holdout.train, str(tmp_path), SHORT_BLOCKS, trees=4)
+    resumed = run_final_fit(holdout.train, str(tmp_path), SHORT_BLOCKS, trees=4)
+    assert trees_fitted() == 4
+    assert resumed == boosting.fit_model(holdout.train, SHORT_BLOCKS, trees=4)
+
+
+def test_stored_trees_of_other_rows_or_settings_are_refused(matrix, tmp_path):
+    Boosting(matrix, SMALL_TREES, str(tmp_path)).grow_to(1)
+    for rows, settings in ((matrix, SHORT_BLOCKS), (replace(matrix, rows=matrix.rows.where("label > 0")), SMALL_TREES)):
+        with pytest.raises(ShelfcastError, match="other rows or with other settings"):
+            Boosting(rows, settings, str(tmp_path))
+
+
+def test_queries_have_the_full_budget_unless_a_run_lowers_it(monkeypatch):
+    monkeypatch.delenv(BUDGET_VARIABLE, raising=False)
+    assert budget_of_run(None) == Budget(trials=50, trees=2000, patience=100)
+    monkeypatch.setenv(BUDGET_VARIABLE, "trials=3, trees=20")
+    assert (budget_of_run(None), budget_of_run(TINY)) == (Budget(trials=3, trees=20), TINY)
+    monkeypatch.setenv(BUDGET_VARIABLE, "leaves=3")
+    with pytest.raises(OptionError, match=BUDGET_VARIABLE):
+        budget_of_run(None)
+
+
 def test_a_model_depends_on_its_rows_but_not_on_their_layout(holdout):
     shuffled = holdout.train.repartition(5, "qty")
     assert boosting.fit_model(holdout.train, SMALL_TREES, 2) == boosting.fit_model(shuffled, SMALL_TREES, 2)
@@ -76,13 +144,11 @@ def test_training_needs_rows(holdout):
         boosting.fit_model(holdout.train.limit(0))
 
 
-def test_a_fit_that_stops_improving_ends_long_before_the_limit(holdout, monkeypatch):
-    estimators = Mock(wraps=boosting.boosting_estimator)
-    monkeypatch.setattr(boosting, "boosting_estimator", estimators)
-    matrix = boosting.training_matrix(holdout.train)
-    fit = boosting.fit_early_stopping(matrix, holdout.valid, TreeSettings(learning_rate=1), Budget(patience=2))
+def test_a_fit_that_stops_improving_ends_within_a_block(holdout, matrix, trees_fitted):
+    reckless = Boosting(matrix, TreeSettings(learning_rate=1, block_trees=2))
+    fit = boosting.fit_early_stopping(reckless, holdout.valid, Budget(patience=2))
     assert len(fit.curve) == fit.best_trees + 2
-    assert sum(call.args[1] for call in estimators.call_args_list) < 40
+    assert trees_fitted() < min(len(fit.curve) + 2, 40)
     delivered_curve = values(TreeScorer(fit.model).loss_curve(holdout.valid))
     assert delivered_curve[-1] == (fit.best_trees, pytest.approx(min(fit.curve)))
 
@@ -121,12 +187,15 @@ def test_trials_on_other_rows_are_not_reused(holdout, tmp_path, fits):
     assert fits.call_count == 2
 
 
-def test_an_adaptive_search_abandons_the_trials_behind_the_median(holdout, tmp_path, fits):
-    trials = search.AdaptiveStudy(holdout, str(tmp_path), Budget(trials=6, trees=4, patience=2)).run(workers=3)
-    median = sorted(trial.probe_wmape for trial in trials[:3])[1]
-    assert [trial.abandoned for trial in trials] == [False] * 3 + [trial.probe_wmape > median for trial in trials[3:]]
-    assert fits.call_count == 12 - sum(trial.abandoned for trial in trials)
-    assert not search.ranked(trials)[0].abandoned
+def test_an_adaptive_search_abandons_a_poor_trial_and_continues_a_good_one(
+    holdout, tmp_path, monkeypatch, trees_fitted
+):
+    monkeypatch.setattr(search, "MIN_PROBE_TREES", 2)
+    monkeypatch.setattr(search, "propose_settings", lambda number, *_: TreeSettings(leaves=[4, 8, 2, 16][number - 1]))
+    trials = search.AdaptiveStudy(holdout, str(tmp_path), Budget(trials=4, trees=4, patience=4)).run(workers=2)
+    assert [trial.abandoned for trial in trials] == [False, False, True, False]
+    assert trees_fitted() == 4 + 4 + 2 + 4
+    assert search.ranked(trials)[-1].number == 3
 
 
 def test_a_saved_model_replaces_the_earlier_one_exactly(spark, tmp_path):

@@ -1,15 +1,20 @@
 """Stored tables end up as if built from scratch, in whatever order and however often their input arrives."""
 
+from unittest.mock import Mock
+
+import pytest
+
 from shelfcast.functions.calendar import mondays
 from shelfcast.jobs import upkeep
 from shelfcast.jobs.sales import ALL_COLUMNS, Sales
 from shelfcast.operators.corrections import as_correctable
 from shelfcast.operators.runs import run_forecasts, run_weeks
 from shelfcast.plans import preparation_sql, upkeep_sql
+from shelfcast.plans.upkeep import current_forecast_upsert, weekly_sales_merge
 from shelfcast.sources.tables import CORRECTIONS, SCORE_LOG
 from shelfcast.sources.versioned import VersionedTable
 from tests.builders import day, line, masters, transactions, values
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, kept_and_scanned, run_sql
 
 
 def test_late_lines_join_their_own_week_and_a_repeated_batch_counts_once(spark, tmp_path):
@@ -73,3 +78,15 @@ def test_runs_may_be_upserted_in_any_order(spark, odd_data, tmp_path):
     for position in (3, 1, 2, 3, 1, 4, 0):
         upkeep.upsert_run(current, forecasts.where(f"run_week = DATE '{runs[position]}'"))
     assert_same_rows(current.read().drop("previous_run"), run_sql(upkeep_sql.CURRENT_FORECAST_UPSERT, odd_data))
+
+
+@pytest.mark.parametrize(
+    ("query", "step"), [(weekly_sales_merge, "merge_sales_batch"), (current_forecast_upsert, "upsert_run")]
+)
+def test_a_batch_is_read_from_its_own_files_not_from_the_source(spark, odd_data, monkeypatch, query, step):
+    stop = Mock(side_effect=KeyboardInterrupt)
+    monkeypatch.setattr(upkeep, step, stop)
+    with pytest.raises(KeyboardInterrupt):
+        query(spark, odd_data)
+    kept, scanned = kept_and_scanned(stop.call_args.args[1])
+    assert 0 < kept == scanned
