@@ -105,7 +105,9 @@ def _bundles_with_common_leads(texts: DataFrame, length: int) -> DataFrame:
             keys[witnesses] = hashes[witnesses]
             yield {**places, "windows": bundles.windows, "key": keys.view(np.int64), "common": is_repeated(hashes)}
 
-    whole = texts.withColumn("suspects", F.array(F.lit(0), F.length("text") - length + 1))
+    # Where a bundle is sent depends on its block, so a task that is run again must see its rows in the same order.
+    ordered = texts.sortWithinPartitions(*DOCUMENT)
+    whole = ordered.withColumn("suspects", F.expr(f"array(0, length(text) - {length - 1})"))
     hashed = map_batches(whole, hash_leads, "rank long, tie long, start int, windows int, key long, common boolean")
     by_key = Window.partitionBy("key").orderBy("key")
     has_twin = F.lag("key").over(by_key).isNotNull() | F.lead("key").over(by_key).isNotNull()
