@@ -28,17 +28,20 @@ from shelfcast.sources.scratch import materialize
 
 # The top of the tree is fitted on a sample of these sizes. It decides how even the shards are, never the result.
 SAMPLE_PER_SHARD, LARGEST_SAMPLE = 256, 2**22
+# Every further level sends about a third more visitors. Shards are made smaller than they may be only to give each of
+# the session's shuffle partitions one, and never smaller than this.
+SMALLEST_SHARD = 2**13
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
 @dataclass(frozen=True)
 class SimHashOptions:
-    """How fingerprints are made, in how many bits linked ones may differ, and how many a shard indexes."""
+    """How fingerprints are made, in how many bits linked ones may differ, and how many a shard may hold."""
 
     shingle_words: int = 3
     max_distance: int = 2
     seed: int = 42
-    shard_fingerprints: int = 2**16
+    shard_fingerprints: int = 2**20
 
     def __post_init__(self) -> None:
         if min(self.shingle_words, self.shard_fingerprints) < 1 or not 0 <= self.max_distance < BITS:
@@ -137,7 +140,9 @@ def _grouped(docs: DataFrame, options: SimHashOptions) -> DataFrame:
 
 def _fit_top_of_tree(stored: DataFrame, options: SimHashOptions) -> VantageTree:
     count = stored.count()
-    depth = (max(count - 1, 0) // options.shard_fingerprints).bit_length()
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = (max(count - 1, 0) // options.shard_fingerprints).bit_length()
+    depth = max(needed, min(partitions, count // SMALLEST_SHARD).bit_length() - 1)
     if depth == 0:
         return VantageTree(np.empty(0, np.uint64), 0, options.max_distance)
     one_in = -(-count // min(SAMPLE_PER_SHARD * 2**depth, LARGEST_SAMPLE))
