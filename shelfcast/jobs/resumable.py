@@ -65,9 +65,7 @@ class ResumableRun:
 
     def run_until(self, week: int) -> Progress:
         """Work until so many weeks are stored, without publishing. With 0, stop once the model is saved."""
-        if len(self._journal()) == 0:
-            self._record()
-        self.progress()
+        self._claim_folder()
         forecaster = forecaster_for(self._saved_model(), self.calendar.holidays, self.options.legacy)
         target = min(week, self.options.horizon)
         while (progress := self.progress()).weeks_done < target:
@@ -86,6 +84,14 @@ class ResumableRun:
             raise ShelfcastError(f"{self.work_folder} belongs to a run on other inputs: {progress.inputs}")
         return progress
 
+    def _claim_folder(self) -> None:
+        """Check that a used folder is this run's, or mark a new one as such once the inputs prove readable."""
+        if len(self._journal()) > 0:
+            self.progress()
+        else:
+            Sales.read(self.spark, self.paths)
+            self._record()
+
     @cached_property
     def _inputs(self) -> str | None:
         """Where the inputs lie and how large they are, or None if none of them exists."""
