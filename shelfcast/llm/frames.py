@@ -15,6 +15,11 @@ def utf8(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks among which the session wants a shuffle divided."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {name.lower() for name in rows.columns}

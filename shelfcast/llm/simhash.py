@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from shelfcast.errors import OptionError
 from shelfcast.llm.arrays import bounds_of, owners, ranges, run_heads
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.frames import broadcast_if_small, spare_name, utf8
+from shelfcast.llm.frames import broadcast_if_small, shuffle_partitions, spare_name, utf8
 from shelfcast.llm.tasks import Columns, map_batches, text_udf
 from shelfcast.llm.vantage_tree import BITS, NeighbourIndex, VantageTree
 from shelfcast.llm.words import BETWEEN_SPACES, Words
@@ -140,9 +140,8 @@ def _grouped(docs: DataFrame, options: SimHashOptions) -> DataFrame:
 
 def _fit_top_of_tree(stored: DataFrame, options: SimHashOptions) -> VantageTree:
     count = stored.count()
-    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed = (max(count - 1, 0) // options.shard_fingerprints).bit_length()
-    depth = max(needed, min(partitions, count // SMALLEST_SHARD).bit_length() - 1)
+    depth = max(needed, min(shuffle_partitions(stored), count // SMALLEST_SHARD).bit_length() - 1)
     if depth == 0:
         return VantageTree(np.empty(0, np.uint64), 0, options.max_distance)
     one_in = -(-count // min(SAMPLE_PER_SHARD * 2**depth, LARGEST_SAMPLE))
