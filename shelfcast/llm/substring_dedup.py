@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import OptionError
-from shelfcast.llm.arrays import bounded_slices, is_repeated, merge_spans, mix
+from shelfcast.llm.arrays import bounded_slices, is_repeated, merge_spans, mix, run_heads
 from shelfcast.llm.frames import broadcast_if_small, utf8
-from shelfcast.llm.suffix_bundles import Bundles, first_occurrences
+from shelfcast.llm.suffix_bundles import Bundles, first_occurrences, lead_length
 from shelfcast.llm.tasks import BLOCK_BYTES, Columns, blocks, map_batches, text_udf
 from shelfcast.sources.scratch import materialize
 
@@ -74,9 +74,10 @@ def _repeated_suffixes(texts: DataFrame, options: RepeatOptions) -> DataFrame:
 
 
 def _bundle_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[Bundles, dict[str, np.ndarray]]]:
-    """The bundles of the windows that ``suspects`` marks in each text, block by block, with the place of each."""
+    """The bundles of the windows that ``suspects`` marks in each distinct document of a block, with their places."""
     for rows in (batch[block] for batch in batches for block in blocks(batch["text"], 16 * BLOCK_BYTES)):
         rows = rows.sort_by([(name, "ascending") for name in DOCUMENT])
+        rows = rows.filter(run_heads(rows["rank"].to_numpy()) | run_heads(rows["tie"].to_numpy()))
         excerpts = [
             (row, start, memoryview(text)[start : min(start + BLOCK_BYTES, end) + length - 1])
             for row, (text, edges) in enumerate(zip(rows["text"].to_pylist(), rows["suspects"].to_pylist()))
@@ -119,11 +120,11 @@ def _suspect_bundles(texts: DataFrame, length: int) -> DataFrame:
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for bundles, places in _bundle_blocks(batches, length):
-            rows = pa.record_batch({**places, "lead": bundles.lead_bytes(), "bytes": bundles.bundle_bytes()})
+            rows = pa.record_batch({**places, "lead_at": bundles.leads - bundles.firsts, "bytes": bundles.covered()})
             earliest = rows.take(np.unique(rows["bytes"].dictionary_encode().indices, return_index=True)[1])
             yield dict(zip(earliest.column_names, earliest.columns))
 
-    return map_batches(texts, bundle, "rank long, tie long, start int, lead binary, bytes binary")
+    return map_batches(texts, bundle, "rank long, tie long, start int, lead_at int, bytes binary")
 
 
 def _range_partition(bundles: DataFrame, options: RepeatOptions) -> DataFrame:
@@ -132,7 +133,8 @@ def _range_partition(bundles: DataFrame, options: RepeatOptions) -> DataFrame:
     The bundles of a lead normally share a bucket. Those of a lead that would fill an eighth of one are taken apart into
     single windows, which are dealt by all their bytes and their place, so splitters can fall anywhere among them.
     """
-    length, lead_hash = options.length, F.xxhash64("lead")
+    length, lead = options.length, F.expr(f"substring(bytes, lead_at + 1, {lead_length(options.length)})")
+    lead_hash = F.xxhash64(lead)
     sizes = bundles.groupBy(lead_hash.alias("crowded")).agg(
         F.expr("count(*) AS bundles"), F.expr(f"sum(length(bytes) - {length}) AS added")
     )
@@ -142,13 +144,13 @@ def _range_partition(bundles: DataFrame, options: RepeatOptions) -> DataFrame:
     suffixes = marked.selectExpr(
         *DOCUMENT,
         "start + zeroifnull(shift) AS start",
-        "lead",
+        "lead_at - zeroifnull(shift) AS lead_at",
         f"if(shift IS NULL, bytes, substring(bytes, shift + 1, {length})) AS bytes",
         "shift IS NOT NULL AS is_single",
     )
     count = bundles.count() + crowded.selectExpr("zeroifnull(sum(added))").first()[0]
     further_keys = (F.when(F.col("is_single"), F.col(name)) for name in ("bytes", *DOCUMENT, "start"))
-    return suffixes.repartitionByRange(max(1, ceil(count / options.bucket_bundles)), "lead", *further_keys)
+    return suffixes.repartitionByRange(max(1, ceil(count / options.bucket_bundles)), lead, *further_keys)
 
 
 def _first_occurrences(bundles: DataFrame, options: RepeatOptions) -> DataFrame:
@@ -181,7 +183,9 @@ def _first_occurrences(bundles: DataFrame, options: RepeatOptions) -> DataFrame:
 def _edges(runs: DataFrame, name: str) -> DataFrame:
     """Per document, the edges of runs that do not overlap. Where one ends and the next starts there is no edge."""
     ends = F.collect_set(F.col("start") + F.col("windows"))
-    listed = runs.groupBy(*DOCUMENT).agg(F.collect_set("start").alias("starts"), ends.alias("ends"))
+    # A task has only a few runs of any one document, and partial sets would be larger than those rows.
+    documents = runs.select(*DOCUMENT, "start", "windows").repartition(*DOCUMENT).groupBy(*DOCUMENT)
+    listed = documents.agg(F.collect_set("start").alias("starts"), ends.alias("ends"))
     return listed.select(*DOCUMENT, _in_just_one(F.col("starts"), F.col("ends")).alias(name))
 
 

@@ -57,16 +57,10 @@ class Bundles(NamedTuple):
         """A 64-bit hash of each lead."""
         return hash_slices(self.data, self.leads, np.full(len(self.leads), lead_length(self.length)))
 
-    def lead_bytes(self) -> pa.Array:
-        """The bytes of each lead."""
-        return self._copies(self.leads, np.full(len(self.leads), lead_length(self.length)))
-
-    def bundle_bytes(self) -> pa.Array:
+    def covered(self) -> pa.Array:
         """The bytes that each bundle's windows cover."""
-        return self._copies(self.firsts, self.windows + self.length - 1)
-
-    def _copies(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        return binary_array(self.data[ranges(starts, lengths)], bounds_of(lengths))
+        lengths = self.windows + self.length - 1
+        return binary_array(self.data[ranges(self.firsts, lengths)], bounds_of(lengths))
 
 
 def lead_length(length: int) -> int:
@@ -77,12 +71,14 @@ def lead_length(length: int) -> int:
 def first_occurrences(bucket: pa.Table, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Sort the windows of a bucket's bundles, and yield the runs of those that no equal window precedes.
 
-    The rows have a ``lead`` and their ``bytes``, and must be in corpus order; the sort is stable, so the first of equal
-    neighbours is the earliest. A run is a row, its first window and number of windows there, and whether that row is
-    the first or last of the bucket in sort order, where an equal one may lie across the boundary.
+    The rows have their ``bytes`` and ``lead_at``, where in those the lead starts, and must be in corpus order; the sort
+    is stable, so the first of equal neighbours is the earliest. A run is a row, its first window and number of windows
+    there, and whether that row is the first or last of the bucket in sort order, where an equal one may lie across the
+    boundary.
     """
-    by_lead, new_lead = multikey_quicksort(*_slices(bucket["lead"]))
     data, starts, lengths = _slices(bucket["bytes"])
+    lead_starts = starts + bucket["lead_at"].to_numpy()
+    by_lead, new_lead = multikey_quicksort(data, lead_starts, np.full(len(starts), lead_length(length)))
     leads = np.cumsum(new_lead)
 
     # Bundles that are equal as a whole are settled first, which spares sorting the windows of all but one.
