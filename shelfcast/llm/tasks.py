@@ -54,8 +54,14 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
     schema = arrow_schema(fields)
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.record_batch(dict(result), schema) for result in compute(batches))
+        # The worker may now lie idle beside those of the next stage, and would hold on to its peak.
+        pa.default_memory_pool().release_unused()
+
     ship_library()
-    return rows.mapInArrow(lambda batches: (pa.record_batch(dict(out), schema) for out in compute(batches)), fields)
+    return rows.mapInArrow(evaluate, fields)
 
 
 def sum_histograms(rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
