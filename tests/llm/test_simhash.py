@@ -40,9 +40,11 @@ def test_the_sample_corpus(spark, medium_data):
 
 
 def test_odd_rows(spark, as_on_a_cluster):
-    rows = [*odd_documents(), *((20 + n, f"{prose(20, 3000)} ending {n}") for n in range(20))]
+    near_copies = [(20 + n, f"{prose(20, 300)} ending {n} of {n} texts") for n in range(20)]
+    _, prints, linked = map(set, zip(*components(near_copies)))
+    assert len(linked) < len(prints) - 2
+    rows = [*odd_documents(), *near_copies]
     groups = group_near_duplicates(documents(spark, rows), SimHashOptions(shard_fingerprints=3)).collect()
-    assert len({row.component_id for row in groups}) < len({row.fingerprint for row in groups}) - 2
     assert in_any_order((i, bits % 2**64, c) for i, bits, c in groups) == in_any_order(components(rows))
 
 
