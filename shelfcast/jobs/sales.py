@@ -68,7 +68,7 @@ class Sales:
 
     def enriched(self) -> DataFrame:
         """Every raw line with the attributes of its store and product."""
-        return self.masters.join_products(self.masters.join_stores(self.transactions))
+        return self.masters.join_both(self.transactions)
 
     def unrepaired_panel(self) -> DataFrame:
         """The weekly panel with the outlier week as it was loaded."""

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.identifiers import hash_bucket
@@ -12,6 +13,9 @@ SALTS = 16
 BROADCAST_BYTES = 128 * 2**20
 # Spark estimates sizes from compressed files. An estimate is trusted only if it leaves this much room.
 ESTIMATE_MARGIN = 100
+# A hot key is cut into pieces of which so many fill a shuffle partition. Keys are counted in far more hash buckets than
+# there are pieces, so that few others share a hot key's bucket and are copied with it.
+PIECES_PER_PARTITION, BUCKETS_PER_PARTITION, MAX_BUCKETS = 4, 64, 2**18
 
 
 def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
@@ -35,8 +39,8 @@ class Lookup:
     """A table of numbers, dates and text, prepared once for left joins onto much larger tables.
 
     Master data grows with the business, so it is broadcast only after a check of its size. Beyond that size the join is
-    shuffled on its key and a salt. That divides a hot key among ``SALTS`` partitions, which adaptive execution splits
-    further where they are still oversized.
+    shuffled on its key and a salt. A key gets salts in proportion to its share of the larger table: one with a third of
+    all rows spreads over the whole cluster, and the rows of ordinary keys are not copied at all.
     """
 
     def __init__(self, rows: DataFrame, *keys: str) -> None:
@@ -44,14 +48,35 @@ class Lookup:
         self._keys = list(keys)
         self._is_small = fits_broadcast(rows)
 
-    def attach(self, facts: DataFrame, spread_by: Sequence[str] = PANEL_KEYS) -> DataFrame:
-        """Left join onto ``facts``. The ``spread_by`` columns should vary among the rows of one key."""
+    def attach(
+        self, facts: DataFrame, spread_by: Sequence[str] = PANEL_KEYS, counted_on: DataFrame | None = None
+    ) -> DataFrame:
+        """Left join onto ``facts``. The ``spread_by`` columns should vary among the rows of one key.
+
+        A shuffled join first counts the keys of ``facts``, or of ``counted_on`` if that has the same and is cheaper to
+        read. The counts decide how even the tasks are, never the result.
+        """
         if self._is_small:
             return facts.join(F.broadcast(self._rows), self._keys, "left")
-        salted = facts.withColumn("_salt", hash_bucket(spread_by, SALTS))
-        copies = self._rows.selectExpr("*", f"explode(sequence(0L, {SALTS - 1}L)) AS _salt")
+        salts = self._salts(facts if counted_on is None else counted_on)
+        salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+        copies = self._rows.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
         return salted.join(copies.hint("merge"), [*self._keys, "_salt"], "left").drop("_salt")
 
+    def _salts(self, facts: DataFrame) -> Column:
+        """How many salts a row's key has, on either side. A stream cannot be counted ahead, so all get ``SALTS``."""
+        if facts.isStreaming:
+            return F.lit(SALTS).cast("long")
+        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = np.ones(min(BUCKETS_PER_PARTITION * partitions, MAX_BUCKETS), np.int64)
+        # Equal keys of different types hash alike only in the type in which the join compares them.
+        compared = facts.select(self._keys).union(self._rows.select(self._keys)).dtypes
+        bucket = hash_bucket([f"CAST({name} AS {kind})" for name, kind in compared], len(salts))
+        buckets, counts = (column.to_numpy() for column in facts.groupBy(bucket).count().toArrow().columns)
+        salts[buckets] = np.ceil(counts / counts.sum() * PIECES_PER_PARTITION * partitions)
+        # The optimizer folds this into a constant array, which is far quicker than sending its elements one by one.
+        return F.get(F.split(F.lit(",".join(map(str, salts))), ",").cast("array<long>"), bucket.cast("int"))
+
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str] = PANEL_KEYS) -> DataFrame:
     """``changes``, and the stored rows whose key is not among them. Keys must be unique on each side."""

@@ -35,6 +35,11 @@ class Masters:
         """Like ``join_stores``, for products. An attribute whose name is taken gets the suffix ``_right``."""
         return _join_listings(transactions, self.products, "produto", "internal_product_id")
 
+    def join_both(self, transactions: DataFrame) -> DataFrame:
+        """``join_stores`` and then ``join_products``."""
+        with_stores = self.join_stores(transactions)
+        return _join_listings(with_stores, self.products, "produto", "internal_product_id", counted_on=transactions)
+
     def with_copies(self, rows: DataFrame) -> DataFrame:
         """Add ``copies``: how many times joining both masters repeats a line of the row's series.
 
@@ -42,13 +47,13 @@ class Masters:
         """
         stores, products = self._repeated_ids
         copies = F.expr("coalesce(store_copies, 1) * coalesce(product_copies, 1)")
-        joined = products.attach(stores.attach(rows))
+        joined = products.attach(stores.attach(rows), counted_on=rows)
         return joined.withColumn("copies", copies).drop("store_copies", "product_copies")
 
     def with_unknown_flags(self, transactions: DataFrame) -> DataFrame:
         """Add ``unknown_store`` and ``unknown_product`` to raw lines: the line has an id, but it is unlisted."""
         stores, products = self._listed_ids
-        joined = products.attach(stores.attach(transactions, LINE_COLUMNS), LINE_COLUMNS)
+        joined = products.attach(stores.attach(transactions, LINE_COLUMNS), LINE_COLUMNS, counted_on=transactions)
         return joined.selectExpr(
             *transactions.columns,
             "internal_store_id IS NOT NULL AND store_listed IS NULL AS unknown_store",
@@ -65,7 +70,7 @@ class Masters:
 
     def with_segment(self, rows: DataFrame, spread_by: Sequence[str] = PANEL_KEYS) -> DataFrame:
         """Add both ``sales_region`` and ``category``."""
-        return self.with_category(self.with_region(rows, spread_by), spread_by)
+        return self._categories.attach(self.with_region(rows, spread_by), spread_by, counted_on=rows)
 
     @cached_property
     def _repeated_ids(self) -> tuple[Lookup, Lookup]:
@@ -94,10 +99,12 @@ def _per_id(master: DataFrame, master_key: str, key: str, summary: str) -> DataF
     return listed.groupBy(F.expr(f"{master_key} AS {key}")).agg(F.expr(summary))
 
 
-def _join_listings(transactions: DataFrame, master: DataFrame, master_key: str, key: str) -> DataFrame:
+def _join_listings(
+    transactions: DataFrame, master: DataFrame, master_key: str, key: str, counted_on: DataFrame | None = None
+) -> DataFrame:
     taken = transactions.columns
     attributes = {
         name: f"{name}_right" if name in taken else name for name in master.columns if name != master_key
     }
     listings = Lookup(master.withColumnsRenamed({**attributes, master_key: key}), key)
-    return listings.attach(transactions, LINE_COLUMNS).select(*taken, *attributes.values())
+    return listings.attach(transactions, LINE_COLUMNS, counted_on).select(*taken, *attributes.values())

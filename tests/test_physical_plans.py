@@ -111,3 +111,25 @@ def test_a_shuffled_lookup_spreads_a_hot_key(spark, skewed_facts, as_on_a_cluste
     assert max(rows for _, rows, _ in per_task) < 90_000 / 8
     assert sum(rows for _, rows, _ in per_task) == 90_000
     assert sum(matched for _, _, matched in per_task) == skewed_facts.where("store_id < 400").count()
+
+
+def test_a_hot_key_spreads_further_on_a_larger_cluster(spark, as_on_a_cluster, configure):
+    configure("spark.sql.shuffle.partitions", "128")
+    facts = spark.range(60_000, numPartitions=2).selectExpr("id", "if(id % 3 = 0, 7, id) AS store_id")
+    joined = Lookup(spark.range(400).selectExpr("id AS store_id", "id AS code"), "store_id").attach(facts, ["id"])
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("code")).collect()
+    assert max(rows for _, rows, _ in per_task) < 3 * 60_000 / 128
+
+
+def test_a_shuffled_lookup_copies_few_of_its_rows(spark, skewed_facts, as_on_a_cluster):
+    stores = spark.range(20_000).toDF("store_id")
+    salts = Lookup(stores, "store_id")._salts(skewed_facts)
+    assert 20_000 < stores.select(F.sum(salts)).first()[0] < 1.1 * 20_000
+
+
+@pytest.mark.parametrize("key", ["int(id % 2)", "concat('00', id % 2)"])
+def test_a_shuffled_lookup_matches_hot_keys_of_another_type(spark, as_on_a_cluster, key):
+    lookup = Lookup(spark.range(5).selectExpr("id AS store_id", "id AS code"), "store_id")
+    facts = spark.range(1000).selectExpr("id", f"{key} AS store_id")
+    assert lookup.attach(facts, ["id"]).where("code = id % 2").count() == 1000
+    assert lookup.attach(facts, ["id"], counted_on=facts.where("id < 0")).where("code = id % 2").count() == 1000
