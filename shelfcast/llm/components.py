@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import Lookup
 from shelfcast.sources.scratch import materialize
 
 
@@ -11,7 +12,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate until every component is a star (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014). The number of rounds grows with the logarithm of a component's size, and the number of
-    links never grows. A hub's neighbours are reduced by partial aggregation and then joined, never gathered in a list.
+    links never grows. A hub's neighbours are reduced by partial aggregation, and its links are joined in many tasks.
     Each round is stored, so a lost executor costs one round at most.
     """
     edges = materialize(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
@@ -20,19 +21,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("smallest"))
+def _smallest_neighbours(edges: DataFrame, of: str) -> Lookup:
+    return Lookup(edges.groupBy("node").agg(F.min("root")).toDF(of, "smallest"), of)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours over to its smallest one."""
-    joined = edges.join(_smallest_neighbours(edges), F.expr("root = centre"), "left")
+    joined = _smallest_neighbours(edges, of="root").attach(edges, spread_by=["node"])
     return joined.selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node links itself and its other smaller neighbours to the smallest."""
-    joined = edges.join(_smallest_neighbours(edges), F.expr("node = centre"))
+    joined = _smallest_neighbours(edges, of="node").attach(edges, spread_by=["root"])
     return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
 
 

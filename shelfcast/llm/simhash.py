@@ -128,16 +128,24 @@ def _grouped(docs: DataFrame, options: SimHashOptions) -> DataFrame:
     rows = materialize(docs.select("doc_id", _identity().alias("identity"), fingerprint(options).alias("fingerprint")))
     first = "min(struct(doc_id IS NULL AS unnamed, doc_id, identity)) AS first"
     points = materialize(rows.groupBy("fingerprint").agg(F.expr(first), F.expr("count(*) AS copies")))
-    roots = connected_components(close_pairs(points, options)).withColumnRenamed("node", "fingerprint")
-    placed = points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = placed.groupBy("root").agg(F.expr("min(first) AS keeper"), F.expr("sum(copies) AS size")).where("size > 1")
-    labels = placed.join(groups, "root").selectExpr(
-        "fingerprint", "keeper.doc_id AS smallest", "keeper.identity AS keeper"
-    )
-    labelled = Lookup(materialize(labels), "fingerprint").attach(rows, spread_by=["identity"])
+    labels = materialize(_keepers(points, connected_components(close_pairs(points, options))))
+    labelled = Lookup(labels, "fingerprint").attach(rows, spread_by=["identity"])
     return labelled.withColumn("component_id", F.coalesce("smallest", "doc_id"))
 
 
+def _keepers(points: DataFrame, stars: DataFrame) -> DataFrame:
+    """The ``smallest`` id and the ``keeper`` of its component, for each fingerprint that is not a single row's alone.
+
+    Most are, and leave before the grouping. A component may hold a third of the others, so its root is a hot key.
+    """
+    roots = stars.union(stars.selectExpr("root AS node", "root").distinct()).toDF("fingerprint", "root")
+    placed = points.join(roots, "fingerprint", "left").where("root IS NOT NULL OR copies > 1")
+    members = materialize(placed.selectExpr("fingerprint", "coalesce(root, fingerprint) AS root", "first"))
+    firsts = members.groupBy("root").agg(F.min("first").alias("first"))
+    keepers = Lookup(firsts.selectExpr("root", "first.doc_id AS smallest", "first.identity AS keeper"), "root")
+    return keepers.attach(members, spread_by=["fingerprint"]).select("fingerprint", "smallest", "keeper")
+
+
 def _fit_top_of_tree(stored: DataFrame, options: SimHashOptions) -> VantageTree:
     count = stored.count()
     needed = (max(count - 1, 0) // options.shard_fingerprints).bit_length()
