@@ -1,6 +1,7 @@
 """Packed sequences must give back every document's ids, and put related documents together."""
 
 import math
+import re
 import zlib
 from collections import Counter
 from itertools import groupby
@@ -15,7 +16,7 @@ from shelfcast.llm import queries
 from shelfcast.llm.bm25 import CorpusStatistics, InvertedIndex
 from shelfcast.llm.packing import SEQUENCES_PER_SHARD, PackingOptions, assemble_sequences, pack_documents
 from shelfcast.llm.token_ids import TextEncoder, tokenizer_path
-from tests.llm.corpus import documents, in_any_order, odd_documents, stored
+from tests.llm.corpus import documents, in_any_order, odd_documents, prose, stored
 
 SPACES = [" ", "  ", "\n", "\t", " ", " ", "\x1c"]
 FRAGMENTS = [*SPACES, "'s", "'", "the", "É", "12", "<|endoftext|>", "<", "語", "×"]
@@ -103,6 +104,42 @@ def test_a_window_is_filled_with_its_seeds_topic(spark, vocabulary):
     assert np.frombuffer(sequences[-1].ids, "<u4")[14:].tolist() == [1, 7, 7, 7, 7, 7]
 
 
+def test_related_documents_meet_although_there_are_many_shards(spark, vocabulary):
+    subjects = 200
+    rows = [(n, f"subject{n % subjects} " * 6 + prose(n, 20)) for n in range(5 * subjects)]
+    options = PackingOptions(end_id=1, window=128, shard_bytes=6000)
+    pieces = pack_documents(documents(spark, rows), vocabulary, options).where("start = 0").collect()
+    assert len({piece.sequence_id // SEQUENCES_PER_SHARD for piece in pieces}) > 40
+    laid_out = [piece.doc_id % subjects for piece in sorted(pieces, key=lambda p: (p.sequence_id, p.offset))]
+    # At best four of a subject's five documents follow another of them. In shards drawn by chance one in twenty would.
+    assert sum(left == right for left, right in zip(laid_out, laid_out[1:])) > 0.6 * len(rows)
+
+
+def test_a_topic_with_a_third_of_the_corpus_leaves_the_shards_even(spark, vocabulary):
+    rows = [(n, f"subject{n // 3 if n % 3 else 0:04} " * 6) for n in range(3000)]
+    pieces = pack_documents(documents(spark, rows), vocabulary, PackingOptions(end_id=1, shard_bytes=13_600)).collect()
+    sizes = Counter(piece.sequence_id // SEQUENCES_PER_SHARD for piece in pieces if piece.start == 0)
+    assert (len(sizes), sizes.total()) == (30, 3000)
+    assert max(sizes.values()) < 140
+
+
+def test_rare_and_common_terms_add_up_as_by_brute_force(spark):
+    texts = [prose(seed, 10 + seed) for seed in range(40)]
+    bags = [Counter(re.findall(r"\w+", text)) for text in texts]
+    mean_length = sum(bag.total() for bag in bags) / len(bags)
+
+    def weight(term, bag):
+        holders = sum(term in other for other in bags)
+        rarity = math.log(1 + (len(bags) - holders + 0.5) / (holders + 0.5))
+        return rarity * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean_length))
+
+    index = InvertedIndex([t.encode() for t in texts], CorpusStatistics.of(documents(spark, list(enumerate(texts)))))
+    for query, terms in enumerate(bags):
+        index.use(query)
+        expected = [sum(weight(term, bag) for term in terms) if n > query else -1 for n, bag in enumerate(bags)]
+        assert index.scores(query) == pytest.approx(expected)
+
+
 def test_scores_follow_the_bm25_formula(spark):
     texts = ["a b c", "a a d", "B c c e f", "g"]
     index = InvertedIndex([t.encode() for t in texts], CorpusStatistics.of(documents(spark, list(enumerate(texts)))))
