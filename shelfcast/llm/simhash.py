@@ -21,14 +21,14 @@ from shelfcast.llm.arrays import bounds_of, owners, ranges, run_heads
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.frames import broadcast_if_small, shuffle_partitions, spare_name, utf8
 from shelfcast.llm.tasks import Columns, map_batches, text_udf
-from shelfcast.llm.vantage_tree import BITS, NeighbourIndex, VantageTree
+from shelfcast.llm.vantage_tree import BITS, NeighbourIndex, Queries, VantageTree
 from shelfcast.llm.words import BETWEEN_SPACES, Words
 from shelfcast.operators.joins import Lookup
 from shelfcast.sources.scratch import materialize
 
 # The top of the tree is fitted on a sample of these sizes. It decides how even the shards are, never the result.
 SAMPLE_PER_SHARD, LARGEST_SAMPLE = 256, 2**22
-# Every further level sends about a third more visitors. Shards are made smaller than they may be only to give each of
+# Every further level sends up to a third more visitors. Shards are made smaller than they may be only to give each of
 # the session's shuffle partitions one, and never smaller than this.
 SMALLEST_SHARD = 2**13
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
@@ -95,25 +95,28 @@ def close_pairs(stored: DataFrame, options: SimHashOptions = SimHashOptions()) -
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for points, shards in tree.value.reachable_leaves(batch["fingerprint"].to_numpy().view(np.uint64)):
-                homes = tree.value.home_leaves(points)
+            points = batch["fingerprint"].to_numpy().view(np.uint64)
+            for queries, shards in tree.value.reachable_leaves(Queries.of(points)):
+                homes = tree.value.home_leaves(queries.points)
                 # Two neighbours can reach each other's shards, so only the one from the earlier shard travels.
                 sent = shards >= homes
-                yield {"shard": shards[sent], "visits": (shards > homes)[sent], "point": points[sent].view(np.int64)}
+                point, free = (values[sent].view(np.int64) for values in queries)
+                yield {"shard": shards[sent], "visits": (shards > homes)[sent], "point": point, "free": free}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         index, indexed_shard = None, None
         for (shard, visits), runs in groupby(_runs(batches), key=lambda run: run[0]):
-            arrivals = (points for _, points in runs)
+            arrivals = (queries for _, queries in runs)
             if not visits:
-                residents = np.concatenate(list(arrivals))
-                index, indexed_shard, arrivals = NeighbourIndex(residents, options.max_distance), shard, [residents]
+                residents = np.concatenate([queries.points for queries in arrivals])
+                index, indexed_shard = NeighbourIndex(residents, options.max_distance), shard
+                arrivals = [Queries.of(residents)]
             if shard == indexed_shard:
-                for left, right in (pair for points in arrivals for pair in index.pairs(points)):
+                for left, right in (pair for queries in arrivals for pair in index.pairs(queries)):
                     once = visits | (left < right)
                     yield {"a": left[once].view(np.int64), "b": right[once].view(np.int64)}
 
-    routed = map_batches(stored.select("fingerprint"), route, "shard long, visits boolean, point long")
+    routed = map_batches(stored.select("fingerprint"), route, "shard long, visits boolean, point long, free long")
     dealt = routed.repartitionById(2**tree.value.depth, F.col("shard").cast("int"))
     return map_batches(dealt.sortWithinPartitions("shard", "visits"), search, "a long, b long")
 
@@ -157,13 +160,14 @@ def _fit_top_of_tree(stored: DataFrame, options: SimHashOptions) -> VantageTree:
     return VantageTree(np.sort(sample["fingerprint"].to_numpy().view(np.uint64)), depth, options.max_distance)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], np.ndarray]]:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], Queries]]:
     """Cut sorted batches wherever the shard or the role changes."""
     for batch in batches:
         shards, visits = batch["shard"].to_numpy(), batch["visits"].to_numpy(zero_copy_only=False)
         firsts = np.flatnonzero(run_heads(2 * shards + visits))
-        for first, points in zip(firsts, np.split(batch["point"].to_numpy().view(np.uint64), firsts[1:])):
-            yield (shards[first], visits[first]), points
+        columns = (np.split(batch[name].to_numpy().view(np.uint64), firsts[1:]) for name in ("point", "free"))
+        for first, points, free in zip(firsts, *columns):
+            yield (shards[first], visits[first]), Queries(points, free)
 
 
 def _fingerprints(texts: list[bytes], options: SimHashOptions) -> np.ndarray:

@@ -1,6 +1,7 @@
 """A vantage-point tree (Yianilos, 1993) over 64-bit fingerprints, built and searched one level at a time."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,11 +19,27 @@ def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count(left ^ right).view(np.int8)
 
 
+class Queries(NamedTuple):
+    """Fingerprints in search of neighbours, each with the ``free`` bits in which a neighbour can still differ."""
+
+    points: np.ndarray
+    free: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray) -> "Queries":
+        """Queries for which no bit is ruled out yet."""
+        return cls(points, np.full(len(points), 2**BITS - 1, np.uint64))
+
+
 class VantageTree:
     """A complete tree: node ``n`` sends points within a radius of its vantage point to ``2n``, others to ``2n + 1``.
 
     By the triangle inequality, two points at most ``reach`` apart differ by at most that in their distance to any
     vantage point. A search thus enters the other side of a node only from a band of that width around its radius.
+
+    The inequality is tight only if every differing bit leads the same way, towards the vantage point or away from it.
+    Where a crossing leaves no slack, which at a reach of 2 is always, it therefore rules out half of the bits. Six
+    crossings leave about one, so few searches cross more often, however deep the tree is.
     """
 
     def __init__(self, points: np.ndarray, depth: int, reach: int) -> None:
@@ -42,17 +59,28 @@ class VantageTree:
             nodes = 2 * nodes + (self._beyond_radius(points, nodes) > 0)
         return nodes - 2**self.depth
 
-    def reachable_leaves(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each point with each leaf that the triangle bounds cannot rule out for its neighbours, in batches."""
-        for first in range(0, len(points), QUERIES_AT_ONCE):
-            queries = points[first : first + QUERIES_AT_ONCE]
-            nodes = np.ones(len(queries), np.int64)
+    def reachable_leaves(self, queries: Queries) -> Iterator[tuple[Queries, np.ndarray]]:
+        """Each query with each leaf that the triangle bounds cannot rule out for its neighbours, in batches."""
+        for first in range(0, len(queries.points), QUERIES_AT_ONCE):
+            batch = Queries(*(values[first : first + QUERIES_AT_ONCE] for values in queries))
+            nodes = np.ones(len(batch.points), np.int64)
             for _ in range(self.depth):
-                beyond = self._beyond_radius(queries, nodes)
-                inner, outer = np.flatnonzero(beyond <= self._reach), np.flatnonzero(beyond > -self._reach)
-                queries = np.concatenate([queries[inner], queries[outer]])
-                nodes = np.concatenate([2 * nodes[inner], 2 * nodes[outer] + 1])
-            yield queries, nodes - 2**self.depth
+                batch, nodes = self._descend(batch, nodes)
+            yield batch, nodes - 2**self.depth
+
+    def _descend(self, queries: Queries, nodes: np.ndarray) -> tuple[Queries, np.ndarray]:
+        """Take each query to its own side of its node, and to the other too if its free bits can bridge the gap."""
+        beyond = self._beyond_radius(queries.points, nodes)
+        own_sides = 2 * nodes + (beyond > 0)
+        near = np.flatnonzero((beyond <= self._reach) & (beyond > -self._reach))
+        points, free, beyond = queries.points[near], queries.free[near], beyond[near]
+        inward = points ^ self._vantages[nodes[near]]
+        gaps, leading_across = np.maximum(beyond, 1 - beyond), free & np.where(beyond > 0, inward, ~inward)
+        crosses = np.flatnonzero(np.bitwise_count(leading_across) >= gaps)
+        # A bit that leads the wrong way takes a second one to make up for it.
+        free = np.where(gaps + 2 > self._reach, leading_across, free)
+        both = Queries(np.concatenate([queries.points, points[crosses]]), np.concatenate([queries.free, free[crosses]]))
+        return both, np.concatenate([own_sides, own_sides[near[crosses]] ^ 1])
 
     def _beyond_radius(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         return hamming(points, self._vantages[nodes]) - self._radii[nodes]
@@ -86,12 +114,12 @@ class NeighbourIndex:
         self._sizes = np.bincount(leaves, minlength=2**self._tree.depth)
         self._starts = bounds_of(self._sizes)
 
-    def pairs(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def pairs(self, queries: Queries) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Every query with every indexed point within reach of it, in batches."""
         for reaching, leaves in self._tree.reachable_leaves(queries):
             sizes = self._sizes[leaves]
             for part in bounded_slices(sizes, COMPARISONS_AT_ONCE):
-                left = np.repeat(reaching[part], sizes[part])
+                left = np.repeat(reaching.points[part], sizes[part])
                 right = self._points[ranges(self._starts[leaves[part]], sizes[part])]
                 close = np.flatnonzero(hamming(left, right) <= self._reach)
                 yield left[close], right[close]

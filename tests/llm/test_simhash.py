@@ -9,7 +9,7 @@ import xxhash
 from shelfcast.llm import queries
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.simhash import SimHashOptions, close_pairs, drop_near_duplicates, group_near_duplicates
-from shelfcast.llm.vantage_tree import VantageTree
+from shelfcast.llm.vantage_tree import NeighbourIndex, Queries, VantageTree
 from tests.llm.corpus import documents, in_any_order, odd_documents, prose, stored
 
 
@@ -64,10 +64,32 @@ def test_no_pair_is_lost_or_repeated_at_the_boundaries_of_shards(spark, distance
 
 def test_triangle_bounds_rule_out_most_leaves():
     points = np.random.default_rng(6).integers(0, 2**64, 20_000, np.uint64)
-    visits = sum(len(leaves) for _, leaves in VantageTree(points, depth=10, reach=2).reachable_leaves(points))
+    tree = VantageTree(points, depth=10, reach=2)
+    visits = sum(len(leaves) for _, leaves in tree.reachable_leaves(Queries.of(points)))
     assert visits < 0.04 * len(points) * 2**10
 
 
+@pytest.mark.parametrize("reach", [0, 1, 2, 3, 4])
+def test_a_dense_cluster_loses_no_neighbour(reach):
+    chance = np.random.default_rng(reach)
+    flips = np.uint64(1) << chance.integers(0, 64, (3000, 3), np.uint64)
+    points = np.unique(np.bitwise_xor.reduce(flips, axis=1) ^ chance.integers(0, 2**64, dtype=np.uint64))
+    found = np.hstack([np.stack(pair) for pair in NeighbourIndex(points, reach).pairs(Queries.of(points))])
+    expected = points[np.argwhere(np.bitwise_count(points[:, None] ^ points) <= reach)]
+    assert np.array_equal(found.T[np.lexsort(found[::-1])], expected)
+
+
+def test_every_possible_neighbour_is_reached_with_its_bits_still_free():
+    points = np.random.default_rng(7).integers(0, 2**64, 2**15, np.uint64)
+    tree, bits = VantageTree(points, depth=13, reach=2), np.uint64(1) << np.arange(64, dtype=np.uint64)
+    flips = np.unique(bits[:, None] | bits)
+    for point in points[:50, None]:
+        [(reached, leaves)] = tree.reachable_leaves(Queries.of(point))
+        free = np.zeros(2**tree.depth, np.uint64)
+        free[leaves] = reached.free
+        assert np.array_equal(free[tree.home_leaves(point ^ flips)] & flips, flips)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(6).sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(100, 300)), (5000, 5000), (100, 999)]
