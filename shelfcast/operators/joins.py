@@ -1,8 +1,8 @@
 """Joins that hold up when one store or product has a large share of all rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,13 +40,14 @@ class Lookup:
 
     Master data grows with the business, so it is broadcast only after a check of its size. Beyond that size the join is
     shuffled on its key and a salt. A key gets salts in proportion to its share of the larger table: one with a third of
-    all rows spreads over the whole cluster, and the rows of ordinary keys are not copied at all.
+    all rows spreads over the whole cluster, and the rows of ordinary keys are not copied at all. Switch off
+    ``may_broadcast`` for a table that is about as long as those it is joined to.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str) -> None:
+    def __init__(self, rows: DataFrame, *keys: str, may_broadcast: bool = True) -> None:
         self._rows = rows
         self._keys = list(keys)
-        self._is_small = fits_broadcast(rows)
+        self._is_small = may_broadcast and fits_broadcast(rows)
 
     def attach(
         self, facts: DataFrame, spread_by: Sequence[str] = PANEL_KEYS, counted_on: DataFrame | None = None
@@ -68,12 +69,14 @@ class Lookup:
         if facts.isStreaming:
             return F.lit(SALTS).cast("long")
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = np.ones(min(BUCKETS_PER_PARTITION * partitions, MAX_BUCKETS), np.int64)
+        salts = [1] * min(BUCKETS_PER_PARTITION * partitions, MAX_BUCKETS)
         # Equal keys of different types hash alike only in the type in which the join compares them.
         compared = facts.select(self._keys).union(self._rows.select(self._keys)).dtypes
         bucket = hash_bucket([f"CAST({name} AS {kind})" for name, kind in compared], len(salts))
-        buckets, counts = (column.to_numpy() for column in facts.groupBy(bucket).count().toArrow().columns)
-        salts[buckets] = np.ceil(counts / counts.sum() * PIECES_PER_PARTITION * partitions)
+        counts = dict(facts.groupBy(bucket).count().collect())
+        total = sum(counts.values())
+        for number, count in counts.items():
+            salts[number] = ceil(count * PIECES_PER_PARTITION * partitions / total)
         # The optimizer folds this into a constant array, which is far quicker than sending its elements one by one.
         return F.get(F.split(F.lit(",".join(map(str, salts))), ",").cast("array<long>"), bucket.cast("int"))
 
