@@ -15,6 +15,7 @@ from pyspark.sql.types import NumericType
 
 from shelfcast.errors import OptionError
 from shelfcast.llm.frames import broadcast_if_small, spare_name, utf8
+from shelfcast.operators.joins import Lookup
 from shelfcast.operators.ordering import with_running_totals
 from shelfcast.sources.scratch import materialize
 
@@ -59,7 +60,9 @@ def assign_shards(
     for _ in range((shards - 1).bit_length()):
         units = materialize(_split_nodes(units, numeric, corpus_widths))
 
-    placed = materialize(members.join(units.select("unit", "shard"), "unit").select("row", "size", "shard", "serial"))
+    # A unit's bytes are bounded but its rows are not: empty texts may be a third of all rows and still weigh little.
+    shard_of_unit = Lookup(units.select("unit", "shard"), "unit", may_broadcast=False)
+    placed = materialize(shard_of_unit.attach(members, spread_by=["serial"]).select("row", "size", "shard", "serial"))
     numbered = with_running_totals(placed.withColumn("rows", F.lit(1)), "serial", ["rows"], "shard")
     return numbered.selectExpr("row", "size", "shard", "rows_so_far - 1 AS slot")
 

@@ -2,8 +2,9 @@
 
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
-from shelfcast.llm import queries
+from shelfcast.llm import queries, sharding
 from shelfcast.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import documents, in_any_order, odd_documents, stored
 
@@ -41,6 +42,17 @@ def test_identical_rows_that_outweigh_a_shard_are_divided(spark, as_on_a_cluster
     assert weights(placed) == dict.fromkeys(range(3), 2000)
 
 
+def test_many_empty_texts_share_a_shard_but_not_a_task(spark, as_on_a_cluster, monkeypatch):
+    storing = Mock(wraps=sharding.materialize)
+    monkeypatch.setattr(sharding, "materialize", storing)
+    docs = spark.range(3000).selectExpr("id AS doc_id", "if(id < 1500, '', repeat(string(id), 50)) AS text")
+    placed = assign_shards(docs, ["doc_id"], 2).collect()
+    assert weights(placed).total() == 1500 + 1500 * 201
+    assert len({row.shard for row in placed if row.size == 1}) == 1
+    rows_per_task = Counter(storing.call_args.args[0].selectExpr("spark_partition_id()").collect())
+    assert rows_per_task.total() == 3000 and max(rows_per_task.values()) < 750
+
+
 def test_odd_rows_are_written_whole(spark, tmp_path):
     docs = documents(spark, odd_documents())
     write_shards(docs, ["n_chars"], 500_000, str(tmp_path / "shards"))
