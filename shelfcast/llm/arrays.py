@@ -80,6 +80,22 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def compress_arrays(*arrays: np.ndarray) -> bytes:
+    """Arrays of integers that are not negative as one value, each in the narrowest type that holds it."""
+    narrow = [values.astype(np.min_scalar_type(values.max(initial=0))) for values in arrays]
+    batch = pa.record_batch({str(n): pa.LargeListArray.from_arrays([0, len(a)], a) for n, a in enumerate(narrow)})
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def decompress_arrays(stored: bytes | pa.Buffer) -> list[np.ndarray]:
+    """Undo ``compress_arrays``. The arrays keep their narrow, unsigned types."""
+    batch = pa.ipc.open_stream(stored, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+    return [column.values.to_numpy() for column in batch.columns]
+
+
 def eight_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Up to eight bytes from each start of a padded buffer, as little-endian numbers."""
     overlapping = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

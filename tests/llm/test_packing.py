@@ -47,6 +47,37 @@ def sequence_lengths(pieces):
     return lengths
 
 
+def brute_force_scores(texts):
+    """The BM25 score of every text, in the columns, for the terms of every text, in the rows."""
+    bags = [Counter(re.findall(r"\w+", text)) for text in texts]
+    terms = sorted(set().union(*bags))
+    counts = np.array([[bag.get(term, 0) for term in terms] for bag in bags], float)
+    holders, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    rarity = np.log(1 + (len(bags) - holders + 0.5) / (holders + 0.5))
+    return (counts > 0) @ (rarity * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))).T
+
+
+def recall(pieces, scores):
+    """The share of neighbours that were their seed's best unused one, with the chains taking turns as suits them."""
+    chains, unused = {}, np.ones(len(scores), bool)
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            seed = piece.doc_id
+        if piece.start == 0:
+            chains.setdefault(piece.sequence_id // SEQUENCES_PER_SHARD, []).append((seed, piece.doc_id))
+
+    def better_ones(chain):
+        seed, taken = chain[0]
+        return -1 if seed == taken else (scores[seed, unused] > scores[seed, taken] * 1.0001).sum()
+
+    missed = []
+    while any(chains.values()):
+        chain = min(filter(None, chains.values()), key=better_ones)
+        missed.append(better_ones(chain))
+        unused[chain.pop(0)[1]] = False
+    return missed.count(0) / (len(missed) - missed.count(-1))
+
+
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join), max_size=4))
 def test_ids_equal_the_tokenizer_library(encoder, ids_of, texts):
@@ -115,6 +146,40 @@ def test_related_documents_meet_although_there_are_many_shards(spark, vocabulary
     assert sum(left == right for left, right in zip(laid_out, laid_out[1:])) > 0.6 * len(rows)
 
 
+def test_neighbours_are_the_best_of_all_shards(spark, vocabulary):
+    texts = [prose(seed, 15 + seed % 40) for seed in range(400)]
+    options = PackingOptions(end_id=1, window=256, shard_bytes=5000)
+    pieces = pack_documents(documents(spark, list(enumerate(texts))), vocabulary, options).collect()
+    assert len({piece.sequence_id // SEQUENCES_PER_SHARD for piece in pieces}) > 20
+    assert recall(pieces, brute_force_scores(texts)) > 0.95
+
+
+def test_many_short_searches_lose_no_neighbour_and_no_token(spark, vocabulary, ids_of, monkeypatch, configure):
+    monkeypatch.setattr("shelfcast.llm.neighbours.ANSWERS_PER_SEARCH", 640)
+    monkeypatch.setattr("shelfcast.llm.neighbours.SHORT_RANKING", 64)
+    monkeypatch.setattr("shelfcast.llm.neighbours.LONG_RANKING", 12)
+    monkeypatch.setattr("shelfcast.llm.windows.WINDOWS_PER_CHAIN", 8)
+    monkeypatch.setattr("shelfcast.llm.packing.PLACEMENTS_PER_WRITE", 250)
+    rows = [(seed, prose(seed, 15 + seed % 40)) for seed in range(300)]
+    options = PackingOptions(end_id=1, window=256, shard_bytes=25_000)
+    pieces = pack_documents(documents(spark, rows), vocabulary, options).collect()
+    assert len({piece.sequence_id // SEQUENCES_PER_SHARD for piece in pieces}) > 10
+    assert sum(length < 256 for length in sequence_lengths(pieces).values()) <= 4
+    assert recall(pieces, brute_force_scores([text for _, text in rows])) > 0.9
+    joined = [b"".join(piece.ids for piece in own) for _, own in groupby(sorted(pieces), lambda piece: piece.doc_id)]
+    assert joined == [np.array([*ids_of(text), 1], "<u4").tobytes() for _, text in rows]
+
+    monkeypatch.setattr("shelfcast.llm.frames.BROADCAST_BYTES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    again = pack_documents(documents(spark, rows[::-1], clashing=False), vocabulary, options)
+    assert in_any_order(again) == in_any_order(pieces)
+
+
+def test_texts_without_any_word(spark, vocabulary):
+    pieces = pack_documents(documents(spark, [(2, None), (1, ""), (3, "")]), vocabulary, queries.PACKING).collect()
+    assert sorted((piece.offset, piece.doc_id, piece.bm25) for piece in pieces) == [(0, 1, None), (1, 2, 0), (2, 3, 0)]
+
+
 def test_a_topic_with_a_third_of_the_corpus_leaves_the_shards_even(spark, vocabulary):
     rows = [(n, f"subject{n // 3 if n % 3 else 0:04} " * 6) for n in range(3000)]
     pieces = pack_documents(documents(spark, rows), vocabulary, PackingOptions(end_id=1, shard_bytes=13_600)).collect()
