@@ -3,7 +3,8 @@
 Tokens that a template puts out together occur equally often on every page. So a host's tokens are grouped by their
 vectors of occurrences; a class that is frequent, and keeps its order on every page, is valid; and valid classes nest
 into the template (Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages", 2003). What the template leaves
-open are slots, and the article is the slot that holds most of the text on the host's pages.
+open are slots. The article is the slot that holds most of the text on the host's pages, with the further slots of
+running text around it.
 
 A vector is never built. Its checksum is a sum over the pages, which every task adds up for its own, so a host may be
 any size. The pages are read twice, and are not shuffled unless the templates are too many to broadcast.
@@ -25,6 +26,8 @@ from shelfcast.sources.scratch import materialize
 MAIN_SLOT_SHARE = 0.6
 # Where nothing but the whole page can be taken for the article, blocks that are mostly links are taken for menus.
 MENU_LINK_SHARE = 0.5
+# A box apart from the headline and the main slot, with up to so many characters, is taken for a counter or a teaser.
+LABEL_CHARS = 80
 OCCURRENCE = "struct<role: long, parent: long, is_text: boolean, count: int, first: int, permille: int>"
 
 
@@ -47,6 +50,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     comment. The headline is kept. ``templates`` defaults to those deduced from the same pages. Pages of a host too
     small for a template, or with a null URL, are judged by their markup alone. Null or empty HTML gives an empty text.
     Repeated rows and null ids are extracted like any other, and other columns are ignored.
+
+    An ``article`` element bounds the article, or else a ``main`` element. Without them its parts are joined in page
+    order, except for boxes that hold only links, and short ones outside the element that holds headline and body.
     """
     templates = materialize(deduce_templates(pages)) if templates is None else templates
     keyed = pages.select("page_id", "url", _host().alias("host"), utf8("html").alias("html"))
@@ -80,9 +86,9 @@ def deduce_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) -
 def main_text(tokens: list[Token], template: Mapping[int, float]) -> str:
     """The article of one page, given the roles of its host's template and their shares of text."""
     is_furniture = _furniture(tokens)
-    slot = _main_slot(tokens, template, is_furniture)
-    inside = [number == slot for number in range(len(tokens))]
-    blocks = []
+    slot, further = _article_slots(tokens, template, is_furniture)
+    inside = [number == slot or number in further for number in range(len(tokens))]
+    blocks, outer_headline = [], None
     for number, token in enumerate(tokens):
         inside[number] |= inside[token.parent]
         if token.text and not is_furniture[number]:
@@ -91,7 +97,10 @@ def main_text(tokens: list[Token], template: Mapping[int, float]) -> str:
             if inside[number] and not is_menu:
                 blocks.append((token.text, is_headline, token.role in template))
             elif is_headline and number < slot and token.role not in template and tokens[slot].tag != "article":
-                blocks = [(token.text, True, False)]
+                if outer_headline is not None:
+                    del blocks[outer_headline]
+                outer_headline = len(blocks)
+                blocks.append((token.text, True, False))
     # If the host shows one article on all its pages, nothing tells it from the template, and all of it is kept.
     varies = any(not is_headline and not is_fixed for _, is_headline, is_fixed in blocks)
     return "\n".join(text for text, is_headline, is_fixed in blocks if is_headline or not (is_fixed and varies))
@@ -174,6 +183,45 @@ def _content_chars(tokens: list[Token], is_furniture: list[bool]) -> list[int]:
     return chars
 
 
+def _article_slots(
+    tokens: list[Token], template: Mapping[int, float], is_furniture: list[bool]
+) -> tuple[int, set[int]]:
+    """The main slot, or the ``main`` element around it, and the further slots that belong to the article."""
+    slot = _main_slot(tokens, template, is_furniture)
+    path = [slot]
+    while path[-1] and tokens[path[-1]].tag not in ("article", "main"):
+        path.append(tokens[path[-1]].parent)
+    if path[-1] or slot == 0:
+        return path[-1], set()
+    return slot, _further_slots(tokens, template, is_furniture, path)
+
+
+def _further_slots(
+    tokens: list[Token], template: Mapping[int, float], is_furniture: list[bool], path: list[int]
+) -> set[int]:
+    """What branches off the path from the main slot up to the page, and holds running text that varies."""
+    on_path, branches, headline = set(path), list(range(len(tokens))), None
+    lines: dict[int, list[Token]] = {}
+    end = _end_of(tokens, path[0])
+    for number, token in enumerate(tokens):
+        branch = branches[number] = number if token.parent in on_path else branches[token.parent]
+        if token.text and not is_furniture[number] and token.role not in template:
+            if tokens[token.parent].tag == "h1":
+                headline = branch if number < end else headline
+            elif token.link_chars <= MENU_LINK_SHARE * len(token.text):
+                lines.setdefault(branch, []).append(token)
+
+    def is_label(branch: int) -> bool:
+        if tokens[branch].tag != "div" or sum(len(line.text) for line in lines[branch]) > LABEL_CHARS:
+            return False
+        if headline is None:
+            return all(tokens[line.parent].tag == "div" for line in lines[branch])
+        # Within the element that holds both headline and main slot, even a short line is part of the article.
+        return tokens[branch].parent < tokens[headline].parent
+
+    return {branch for branch in lines if not is_label(branch)}
+
+
 def _main_slot(tokens: list[Token], template: Mapping[int, float], is_furniture: list[bool]) -> int:
     """Descend the template while one element holds most of the text, and then take the article there, if any.
 

@@ -59,6 +59,27 @@ def test_a_template_is_deduced_among_odd_rows(spark, as_on_a_cluster):
     assert in_any_order(extracted) == in_any_order((page_id, url, text) for (page_id, url, _), text in cases)
 
 
+def test_an_article_split_over_sibling_containers_is_kept_whole(spark):
+    intro, body = "<div class=intro><p>{1}</div>", "<div class=body><p>{2}<p><a href=/source>{3}</a></div>"
+    rest = "<table><tr><td>{4}</table><ul><li>{5}</ul><div class=d>Tell your friends</div><div class=end><p>{6}</div>"
+    counter, teaser = "<div class=a>Visitor {n}</div>", "<div class=e><p>Read next: story {n}</div>"
+    links = "<div class=f><p><a href=/a>Before {n}</a><p><a href=/b>After {n}</a></div>"
+    layouts = [
+        f"{counter}<main><h1>{{0}}</h1>{intro}{body}{rest}</main>{teaser}",
+        f"{counter}<h1>{{0}}</h1><main>{intro}<div class=inner>{body}{rest}</div></main>",
+        f"{counter}<div class=post><h1>{{0}}</h1>{intro}{body}{rest}{links}</div>{teaser}",
+        f"<div class=lead><p>{{0}}</div><h1>{{1}}</h1><div class=inner>{body}</div>{rest}{links}",
+        f"{counter}<div class=post><h2>{{0}}</h2>{intro}{body}{rest}</div>",
+    ]
+    rows, expected = [], []
+    for host, layout in enumerate(layouts):
+        for n in range(6):
+            lines = [" ".join(prose(10 * n + line, 300 if line == 2 else 5).split()) for line in range(7)]
+            rows.append((n, f"https://host{host}.example/{n}", layout.format(*lines, n=n)))
+            expected.append((*rows[-1][:2], "\n".join(lines)))
+    assert in_any_order(extract_main_text(pages(spark, rows))) == in_any_order(expected)
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
