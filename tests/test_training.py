@@ -78,6 +78,25 @@ def test_the_exported_trees_score_like_the_fitted_ones(spark, holdout, matrix):
     assert scored.where("abs(prediction - log_score) > 1e-12").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("size", "settings"),
+    [
+        (15, TreeSettings()),
+        (900, TreeSettings(leaves=40, row_share=1, feature_share=1)),
+        (120_000, TreeSettings(leaves=16, row_share=0.7, feature_share=0.6, l1=0.9, l2=0.5)),
+    ],
+)
+def test_trees_equal_those_of_mllib_without_its_cache_of_row_objects(spark, monkeypatch, size, settings):
+    features = {"lag_1": "randn(1)", "lag_2": "rint(randn(2))", "month": "id % 12", "day_of_week": "0", "lag_4": "id"}
+    rows = spark.range(size, numPartitions=2).selectExpr(*(f"double({v}) AS {name}" for name, v in features.items()))
+    rows = rows.selectExpr("if(month = 3, 2, abs(lag_1 + lag_2 * month / 9 + rand(3))) AS label", "*")
+    matrix = mllib.TrainingMatrix(rows.localCheckpoint(), tuple(features))
+    fitted = boosting.boosting_estimator(settings, trees=3).fit(matrix.with_target(F.col("label")))
+    monkeypatch.setattr(boosting.GBTRegressor, "fit", Mock(side_effect=MemoryError))
+    monkeypatch.setattr("shelfcast.models.growing.MIN_TASK_ROWS", 1000)
+    assert Boosting(matrix, settings).grow_to(3) == mllib.to_ensemble(spark, fitted, matrix.features)
+
+
 def test_a_split_has_the_mean_of_its_rows_not_of_its_children(spark):
     rows = spark.range(200, numPartitions=1).selectExpr("if(id < 180, 1D, 11D) AS label", "double(id DIV 20) AS lag_1")
     lopsided = mllib.TrainingMatrix(rows, ("lag_1",))
