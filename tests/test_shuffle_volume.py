@@ -5,10 +5,11 @@ from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.jobs.cycle import WeeklyCycle
 from shelfcast.jobs.sales import Sales, SalesPaths
-from shelfcast.operators.features import modelling_table
+from shelfcast.operators.features import fill_missing_weeks, modelling_table
 from shelfcast.operators.lines import with_float_value
 from shelfcast.operators.panel import panel_of_totals
 from tests.builders import day, masters
@@ -48,3 +49,11 @@ def test_a_weekly_run_shuffles_its_history_once(spark, sales, tmp_path):
     cycle = WeeklyCycle(spark, SalesPaths.under(str(tmp_path)), f"{tmp_path}/state", f"{tmp_path}/runs")
     table = modelling_table(with_float_value(panel_of_totals(cycle._known_sales(sales, day("04-04")), sales.masters)))
     assert 0 < shuffled_rows(spark, table.collect) < 1.2 * ROWS
+
+
+def test_tasks_are_sized_by_the_weeks_that_filling_adds(spark, monkeypatch):
+    monkeypatch.setattr("shelfcast.operators.features.FILLED_ROWS_PER_TASK", 2000, raising=False)
+    once = spark.range(600).selectExpr("DATE '2022-01-03' AS week", "id AS store_id", "1L AS product_id", "1D AS qty")
+    per_task = dict(fill_missing_weeks(once, day("12-12")).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 600 * 50
+    assert max(per_task.values()) < 4000
