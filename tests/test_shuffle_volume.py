@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.jobs import upkeep
 from shelfcast.jobs.cycle import WeeklyCycle
 from shelfcast.jobs.sales import Sales, SalesPaths
 from shelfcast.operators.features import fill_missing_weeks, modelling_table
 from shelfcast.operators.lines import with_float_value
 from shelfcast.operators.panel import panel_of_totals
-from tests.builders import day, masters
+from shelfcast.sources.versioned import VersionedTable
+from tests.builders import day, masters, values
 
 SERIES, WEEKS = 200, 10
 ROWS = SERIES * WEEKS
@@ -57,3 +59,11 @@ def test_tasks_are_sized_by_the_weeks_that_filling_adds(spark, monkeypatch):
     per_task = dict(fill_missing_weeks(once, day("12-12")).groupBy(F.spark_partition_id()).count().collect())
     assert sum(per_task.values()) == 600 * 50
     assert max(per_task.values()) < 4000
+
+
+def test_late_lines_shuffle_the_stored_weeks_once(spark, sales, tmp_path):
+    table, late = VersionedTable(spark, str(tmp_path)), sales.transactions.where("internal_store_id = 7")
+    upkeep.merge_sales_batch(table, sales.transactions, day("01-01"))
+    assert 0 < shuffled_rows(spark, lambda: upkeep.merge_sales_batch(table, late, day("04-01"))) < 1.2 * ROWS
+    assert values(table.read().groupBy("qty").count()) == [(2, ROWS - WEEKS), (4, WEEKS)]
+    assert len(table.read().inputFiles()) == WEEKS
