@@ -67,3 +67,12 @@ def test_late_lines_shuffle_the_stored_weeks_once(spark, sales, tmp_path):
     assert 0 < shuffled_rows(spark, lambda: upkeep.merge_sales_batch(table, late, day("04-01"))) < 1.2 * ROWS
     assert values(table.read().groupBy("qty").count()) == [(2, ROWS - WEEKS), (4, WEEKS)]
     assert len(table.read().inputFiles()) == WEEKS
+
+
+def test_a_refresh_shuffles_each_stored_table_once(spark, sales, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    store = upkeep.ModellingStore(spark, str(tmp_path), sales.masters)
+    store.rebuild(sales.transactions)
+    late, table_rows = sales.transactions.where("internal_store_id = 7"), SERIES * (WEEKS - 4)
+    assert 0 < shuffled_rows(spark, lambda: store.refresh(late, "late")) < 1.2 * (ROWS + table_rows)
+    assert values(store.table.read().groupBy("qty").count()) == [(2, table_rows - 6), (4, 6)]
