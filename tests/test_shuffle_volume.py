@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.jobs import upkeep
 from shelfcast.jobs.cycle import WeeklyCycle
 from shelfcast.jobs.sales import Sales, SalesPaths
+from shelfcast.operators.corrections import as_correctable
 from shelfcast.operators.features import fill_missing_weeks, modelling_table
 from shelfcast.operators.lines import with_float_value
 from shelfcast.operators.panel import panel_of_totals
@@ -32,6 +33,26 @@ def sales(spark):
     return Sales(lines.selectExpr("*", "transaction_date AS loaded_at"), masters(spark))
 
 
+@pytest.fixture
+def panel(spark, sales, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/panel")
+    table.replace(as_correctable(sales.panel()))
+    return table
+
+
+@pytest.fixture
+def corrections(spark):
+    """One for every week of store 7, and as many for a store that the panel lacks."""
+    return spark.range(2 * WEEKS).selectExpr(
+        f"date_add(DATE '2022-01-03', int(7 * (id % {WEEKS}))) AS week_start",
+        f"if(id < {WEEKS}, 7L, -1L) AS pdv",
+        "1L AS produto",
+        "id AS correction_id",
+        "TIMESTAMP_NTZ '2022-06-01 00:00:00' AS entered_at",
+        "9D AS quantity",
+    )
+
+
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the action's jobs write to shuffles."""
     context, tag = spark.sparkContext, uuid4().hex
@@ -76,3 +97,9 @@ def test_a_refresh_shuffles_each_stored_table_once(spark, sales, tmp_path, confi
     late, table_rows = sales.transactions.where("internal_store_id = 7"), SERIES * (WEEKS - 4)
     assert 0 < shuffled_rows(spark, lambda: store.refresh(late, "late")) < 1.2 * (ROWS + table_rows)
     assert values(store.table.read().groupBy("qty").count()) == [(2, table_rows - 6), (4, 6)]
+
+
+def test_corrections_shuffle_the_panel_once(spark, panel, corrections, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert 0 < shuffled_rows(spark, lambda: upkeep.correct_panel(panel, corrections)) < 1.2 * ROWS
+    assert values(panel.read().groupBy("qty").count()) == [(2, ROWS - WEEKS), (9, WEEKS)]
