@@ -14,7 +14,8 @@ from shelfcast.operators.corrections import as_correctable
 from shelfcast.operators.features import fill_missing_weeks, modelling_table
 from shelfcast.operators.lines import with_float_value
 from shelfcast.operators.panel import panel_of_totals
-from shelfcast.sources.versioned import VersionedTable
+from shelfcast.sources.versioned import Delivery, VersionedTable
+from shelfcast.streaming.panel import CorrectionStream
 from tests.builders import day, masters, values
 
 SERIES, WEEKS = 200, 10
@@ -103,3 +104,13 @@ def test_corrections_shuffle_the_panel_once(spark, panel, corrections, configure
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert 0 < shuffled_rows(spark, lambda: upkeep.correct_panel(panel, corrections)) < 1.2 * ROWS
     assert values(panel.read().groupBy("qty").count()) == [(2, ROWS - WEEKS), (9, WEEKS)]
+
+
+def test_a_stream_of_corrections_shuffles_the_panel_once_and_not_again_to_report(
+    spark, panel, corrections, tmp_path, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    stream = CorrectionStream(spark, f"{tmp_path}/stream", panel)
+    assert 0 < shuffled_rows(spark, lambda: stream.absorb(corrections, Delivery("planners"))) < 1.2 * ROWS
+    assert 0 < shuffled_rows(spark, stream.result().collect) < 0.1 * ROWS
+    assert values(stream.result().groupBy("applied", "original_qty").count()) == [(False, None, 10), (True, 2, 10)]
