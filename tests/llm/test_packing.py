@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 from itertools import groupby
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfcast.llm import queries
+from shelfcast.llm import packing, queries
 from shelfcast.llm.bm25 import CorpusStatistics, InvertedIndex
 from shelfcast.llm.packing import SEQUENCES_PER_SHARD, PackingOptions, assemble_sequences, pack_documents
 from shelfcast.llm.token_ids import TextEncoder, tokenizer_path
@@ -175,6 +176,26 @@ def test_many_short_searches_lose_no_neighbour_and_no_token(spark, vocabulary, i
     assert in_any_order(again) == in_any_order(pieces)
 
 
+def test_token_ids_are_read_a_shard_at_a_time_and_cut_in_small_batches(spark, vocabulary, monkeypatch):
+    stored, store, mapped = [], packing.materialize, Mock(wraps=packing.map_batches)
+
+    def store_and_keep(rows, **options):
+        stored.append(store(rows, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(packing, "materialize", store_and_keep)
+    monkeypatch.setattr(packing, "map_batches", mapped)
+    monkeypatch.setattr(packing, "LEAST_SECTIONS", 1)
+    docs = documents(spark, [(n, "a b " * 15_000) for n in range(40)])
+    pack_documents(docs, vocabulary, PackingOptions(end_id=1, shard_bytes=900_000))
+    [shards] = (rows.where("ids IS NOT NULL") for rows in stored if "ids" in rows.columns)
+    assert shards.select("_metadata.file_path").distinct().count() == shards.count() == 3
+    planned, cut, _ = mapped.call_args.args
+    tokens = [sum(map(len, batch["ids"])) // 4 for batch in cut(planned.toArrow().to_batches())]
+    assert sum(tokens) == 40 * 30_002
+    assert max(tokens) <= 2**18
+
+
 def test_texts_without_any_word(spark, vocabulary):
     pieces = pack_documents(documents(spark, [(2, None), (1, ""), (3, "")]), vocabulary, queries.PACKING).collect()
     assert sorted((piece.offset, piece.doc_id, piece.bm25) for piece in pieces) == [(0, 1, None), (1, 2, 0), (2, 3, 0)]
