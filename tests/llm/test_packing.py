@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import groupby
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shelfcast.llm import packing, queries
-from shelfcast.llm.bm25 import CorpusStatistics, InvertedIndex
+from shelfcast.llm.bm25 import CorpusStatistics, InvertedIndex, Queries
 from shelfcast.llm.packing import SEQUENCES_PER_SHARD, PackingOptions, assemble_sequences, pack_documents
 from shelfcast.llm.token_ids import TextEncoder, tokenizer_path
 from tests.llm.corpus import documents, in_any_order, odd_documents, prose, stored
@@ -196,6 +197,20 @@ def test_token_ids_are_read_a_shard_at_a_time_and_cut_in_small_batches(spark, vo
     assert max(tokens) <= 2**18
 
 
+def test_long_queries_are_scored_in_bounded_memory():
+    texts = [" ".join(f"w{n % 64}x{word}" for word in range(300)).encode() for n in range(1024)]
+    index = InvertedIndex(texts, CorpusStatistics(1024, 300 * 1024, 0, np.zeros(0, np.uint64), np.zeros(0)))
+    terms = np.unique(index.terms_of(np.ones(1024, bool))[1])
+    asked = Queries.of(32, np.repeat(np.arange(32), len(terms)), np.tile(terms, 32))
+    tracemalloc.start()
+    try:
+        scores, peak = np.vstack(list(index.score_blocks(asked))), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(scores, np.full((32, 1024), 300 * math.log(1 + 1023.5 / 1.5)), rtol=1e-6)
+    assert peak < 80e6
+
+
 def test_texts_without_any_word(spark, vocabulary):
     pieces = pack_documents(documents(spark, [(2, None), (1, ""), (3, "")]), vocabulary, queries.PACKING).collect()
     assert sorted((piece.offset, piece.doc_id, piece.bm25) for piece in pieces) == [(0, 1, None), (1, 2, 0), (2, 3, 0)]
