@@ -97,6 +97,22 @@ def test_trees_equal_those_of_mllib_without_its_cache_of_row_objects(spark, monk
     assert Boosting(matrix, settings).grow_to(3) == mllib.to_ensemble(spark, fitted, matrix.features)
 
 
+def test_any_number_of_fits_and_blocks_read_the_single_rows_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = spark.range(500, numPartitions=2).selectExpr("sqrt(id % 37) AS label", "double(id % 37) AS lag_1")
+    matrix = mllib.TrainingMatrix(rows.mapInArrow(counted, rows.schema), ("lag_1",))
+    Boosting(matrix, SHORT_BLOCKS).grow_to(3)
+    Boosting(matrix, SMALL_TREES).grow_to(1)
+    hashed = rows.selectExpr("sum(CAST(xxhash64(float(label), float(lag_1)) AS decimal(28)))").first()[0]
+    assert (matrix.checksum, matrix.count, reads.value) == (hashed, 500, 500)
+
+
 def test_a_split_has_the_mean_of_its_rows_not_of_its_children(spark):
     rows = spark.range(200, numPartitions=1).selectExpr("if(id < 180, 1D, 11D) AS label", "double(id DIV 20) AS lag_1")
     lopsided = mllib.TrainingMatrix(rows, ("lag_1",))
