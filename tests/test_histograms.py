@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from shelfcast.models.histograms import next_targets
+from shelfcast.models.histograms import next_targets, sum_moments
 
 WIDTHS = (31, 1, 53, 12, 64, 64, 40, 2)
 
@@ -33,3 +33,17 @@ def test_earlier_trees_compare_the_rows_once_for_each_distinct_split(monkeypatch
     scores = sum(np.array([outputs[leaf] for leaf in leaves_of(bins, own)]) for own, outputs in trees)
     assert (drawn.tolist(), signs.tolist()) == (bins[:, bags[4]].tolist(), (labels >= scores)[bags[4]].tolist())
     assert np.packbits.call_count == len(set(splits.values()))
+
+
+@pytest.mark.parametrize(("rows", "passes"), [(0, 8), (9, 8), (200_000, 4)])
+def test_features_share_the_passes_that_count_signs(monkeypatch, rows, passes):
+    bins, signs = random_bins(rows), np.random.default_rng(1).random(rows) < 0.4
+    splits, nodes = {1: (4, 30), 3: (2, 10)}, [2, 7]
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    [sums] = sum_moments(splits, nodes, (len(WIDTHS), 64), [(bins, signs)])
+    assert np.bincount.call_count <= passes
+    for moments, node in zip(sums, nodes, strict=True):
+        inside = leaves_of(bins, splits) == node
+        for found, weights in zip(moments, (inside, inside * (2 * signs - 1), inside, 0 * inside), strict=True):
+            assert found.tolist() == [np.bincount(column, weights, 64).tolist() for column in bins]
+    assert sums[:, 0, 0].sum() == np.isin(leaves_of(bins, splits), nodes).sum()

@@ -113,6 +113,14 @@ def test_any_number_of_fits_and_blocks_read_the_single_rows_once(spark):
     assert (matrix.checksum, matrix.count, reads.value) == (hashed, 500, 500)
 
 
+def test_labels_are_counted_per_leaf_before_they_leave_a_task(holdout):
+    scorer = TreeScorer(random_model(3, trees=5, depth=2))
+    visits = holdout.train.select(F.explode(scorer.leaves_reached()).alias("leaf"), "label")
+    counted = scorer.labels_per_leaf(holdout.train)
+    assert values(counted.groupBy("leaf", "label").sum("n")) == values(visits.groupBy("leaf", "label").count())
+    assert counted.count() < visits.count() / 2
+
+
 def test_a_split_has_the_mean_of_its_rows_not_of_its_children(spark):
     rows = spark.range(200, numPartitions=1).selectExpr("if(id < 180, 1D, 11D) AS label", "double(id DIV 20) AS lag_1")
     lopsided = mllib.TrainingMatrix(rows, ("lag_1",))
