@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError, ModelNotFoundError
 from shelfcast.models import ensemble
@@ -98,3 +99,16 @@ def test_unusable_exports_are_refused(spark, monkeypatch):
     monkeypatch.setattr(ensemble, "MAX_NODES", 100)
     with pytest.raises(InputError, match="more than 100 nodes"):
         ensemble.exported_model(nodes, "long")
+
+
+def test_features_reach_python_as_one_array_in_which_a_null_keeps_its_place(rows, monkeypatch):
+    arguments, arrow_udf = [], F.arrow_udf
+
+    def watched(kind):
+        return lambda function: lambda *columns: arguments.append(len(columns)) or arrow_udf(kind)(function)(*columns)
+
+    monkeypatch.setattr(F, "arrow_udf", watched)
+    scored = TreeScorer(LONG_MODEL)(rows.withColumn("lag_2", F.expr("nullif(lag_2, 3)"))).collect()
+    with_gaps = [row | {"lag_2": math.nan} if row["lag_2"] == 3 else row for row in ROWS]
+    assert [row.log_score for row in scored] == pytest.approx([sum(leaf_values(LONG_MODEL, row)) for row in with_gaps])
+    assert arguments == [1]
