@@ -14,6 +14,7 @@ from shelfcast.operators.corrections import as_correctable
 from shelfcast.operators.features import fill_missing_weeks, modelling_table
 from shelfcast.operators.lines import with_float_value
 from shelfcast.operators.panel import panel_of_totals
+from shelfcast.settings import FeatureList
 from shelfcast.sources.versioned import Delivery, VersionedTable
 from shelfcast.streaming.panel import CorrectionStream
 from tests.builders import day, masters, values
@@ -114,3 +115,18 @@ def test_a_stream_of_corrections_shuffles_the_panel_once_and_not_again_to_report
     assert 0 < shuffled_rows(spark, lambda: stream.absorb(corrections, Delivery("planners"))) < 1.2 * ROWS
     assert 0 < shuffled_rows(spark, stream.result().collect) < 0.1 * ROWS
     assert values(stream.result().groupBy("applied", "original_qty").count()) == [(False, None, 10), (True, 2, 10)]
+
+
+def test_tables_for_several_feature_lists_read_the_lines_once(spark, sales):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    lists = FeatureList(("lag_1", "lag_8")), FeatureList()
+    watched = Sales(sales.transactions.mapInArrow(counted, sales.transactions.schema), sales.masters)
+    tables = [values(table) for table in watched.modelling_tables(*lists)]
+    assert tables == [values(sales.modelling_table(features)) for features in lists]
+    assert ([len(table) for table in tables], reads.value) == ([2 * SERIES, 6 * SERIES], ROWS)
