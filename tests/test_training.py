@@ -7,12 +7,13 @@ from unittest.mock import DEFAULT, Mock
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError, ModelNotFoundError, OptionError, ShelfcastError
 from shelfcast.functions.calendar import mondays
 from shelfcast.jobs.training import run_final_fit, run_promotion
-from shelfcast.models import boosting, evaluation, mllib, search
+from shelfcast.models import boosting, evaluation, growing, mllib, quantiles, search
 from shelfcast.models.boosting import Boosting, Budget, TreeSettings
 from shelfcast.models.categories import CategoryModels
 from shelfcast.models.ensemble import Node, TreeEnsemble
@@ -97,6 +98,34 @@ def test_trees_equal_those_of_mllib_without_its_cache_of_row_objects(spark, monk
     assert Boosting(matrix, settings).grow_to(3) == mllib.to_ensemble(spark, fitted, matrix.features)
 
 
+@pytest.mark.parametrize(
+    ("size", "settings"),
+    [
+        (2, {"numTrees": 1}),
+        (900, {"numTrees": 3, "maxDepth": 4, "subsamplingRate": 0.5}),
+        (30_000, {"numTrees": 20, "maxDepth": 6, "maxMemoryInMB": 1, "minInstancesPerNode": 50}),
+    ],
+)
+def test_a_forest_equals_that_of_mllib(spark, monkeypatch, configure, size, settings):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
+    monkeypatch.setattr(growing, "MIN_TASK_ROWS", 10_000)
+    features = {"lag_1": "randn(1)", "lag_2": "rint(randn(2))", "month": "id % 12", "day_of_week": "0", "lag_4": "id"}
+    rows = spark.range(size, numPartitions=3).selectExpr(*(f"double({v}) AS {name}" for name, v in features.items()))
+    rows = rows.selectExpr("if(month = 3, 2, abs(lag_1 + lag_2 * month / 9 + rand(3))) AS label", "*")
+    matrix = mllib.TrainingMatrix(rows.localCheckpoint(), tuple(features))
+    estimator = RandomForestRegressor(featureSubsetStrategy="0.6", maxBins=64, seed=7, **settings)
+    expected = mllib.to_ensemble(spark, estimator.fit(matrix.with_target(F.col("label"))), matrix.features)
+    assert tuple(growing.grow_forest(estimator, matrix)) == expected.nodes
+
+
+def test_quantiles_are_learnt_without_a_cache_of_row_objects(holdout, monkeypatch):
+    monkeypatch.setattr(RandomForestRegressor, "fit", Mock(side_effect=MemoryError))
+    fitted = quantiles.fit_quantile_forest(holdout.train, trees=3, depth=3)
+    low, middle, high = fitted.leaf_quantiles.T
+    assert len(fitted.forest.model.trees) == 3
+    assert ((low <= middle) & (middle <= high) & (low < high)).all()
+
+
 def test_any_number_of_fits_and_blocks_read_the_single_rows_once(spark):
     reads = spark.sparkContext.accumulator(0)
 
