@@ -5,7 +5,7 @@ from dataclasses import replace
 from unittest.mock import DEFAULT, Mock
 
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
@@ -64,6 +64,14 @@ def fits(monkeypatch):
     return spy
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """Gets an entry for each pass that sums histograms over cached rows."""
+    made, add_up = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda rows, *how: made.append(rows) or add_up(rows, *how))
+    return made
+
+
 @pytest.mark.parametrize(
     ("curve", "patience", "best"),
     [([5, 4, 3], 1, 3), ([5, 3, 4, 4, 1], 2, 2), ([5, 3, 4, 4, 1], 3, 5), ([3, 3, 3, 2], 2, 1), ([7], 100, 1)],
@@ -251,6 +259,25 @@ def test_a_stopped_search_resumes_without_repeating_finished_trials(holdout, tmp
     assert search.holdout_wmape(study.model_of(best), holdout.valid) == pytest.approx(best.wmape)
 
 
+def test_the_trials_of_a_wave_share_their_passes(holdout, matrix, tmp_path, passes):
+    study = search.Study(holdout, str(tmp_path), TINY)
+    trials = study.run()
+    assert len(passes) <= TINY.trees * max(trial.settings.depth for trial in trials)
+    for trial in trials:
+        assert study.model_of(trial) == Boosting(matrix, trial.settings).grow_to(trial.best_trees)
+
+
+def test_fits_that_grow_together_stop_where_they_would_alone(holdout, matrix, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    budget, careful = Budget(trees=7, patience=1), TreeSettings(leaves=4, row_share=0.6, block_trees=2)
+    fits = dict(enumerate(Boosting(matrix, s) for s in (careful, replace(careful, learning_rate=3, row_share=0.9))))
+    assert [stopped for stopped in boosting.grow_to_stops(fits, holdout.valid, budget) if stopped] == [[1], [0]]
+    for fit in fits.values():
+        alone = Boosting(matrix, fit.settings)
+        boosting.fit_early_stopping(alone, holdout.valid, budget)
+        assert fit.grow_to(fit.trees) == alone.grow_to(alone.trees)
+
+
 def test_trials_on_other_rows_are_not_reused(holdout, tmp_path, fits):
     one_trial = Budget(trials=1, trees=1, patience=1)
     search.Study(holdout, str(tmp_path), one_trial).run()
