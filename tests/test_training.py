@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from itertools import product
 from unittest.mock import DEFAULT, Mock
 
 import pytest
@@ -22,9 +23,9 @@ from shelfcast.models.store import ModelRegistry, load_model, save_model
 from shelfcast.operators.features import modelling_table
 from shelfcast.operators.holdout import split_holdout
 from shelfcast.plans.defaults import BUDGET_VARIABLE, budget_of_run
-from shelfcast.settings import FEATURES, PANEL_KEYS
+from shelfcast.settings import FEATURES, PANEL_KEYS, FeatureList
 from shelfcast.sources.sinks import report_frame
-from tests.builders import PANEL_SCHEMA, day, random_model, series, values
+from tests.builders import LARGEST_ID, PANEL_SCHEMA, SMALLEST_ID, day, random_model, series, values
 
 TINY = Budget(trials=3, trees=2, patience=1)
 SMALL_TREES = TreeSettings(leaves=8)
@@ -214,6 +215,17 @@ def test_a_model_depends_on_its_rows_but_not_on_their_layout(holdout):
     assert boosting.fit_model(holdout.train, SMALL_TREES, 2) == boosting.fit_model(shuffled, SMALL_TREES, 2)
 
 
+def test_the_first_sort_key_tells_stores_apart_and_keeps_the_order_of_the_keys(spark):
+    stores = [None, SMALLEST_ID, SMALLEST_ID + 1, -5, 0, 1, 2, 10**6, LARGEST_ID - 1, LARGEST_ID]
+    keys = list(product([None, *mondays(day("01-03"), 2)], stores, [None, -1, 7]))
+    listed = [(*key, 1.0, float(place)) for place, key in enumerate(keys)]
+    rows = report_frame(spark, listed[::-1], PANEL_SCHEMA).withColumnRenamed("net_value", "lag_1")
+    laid_out = mllib.training_rows(rows, FeatureList(("lag_1",)))
+    assert [row.lag_1 for row in laid_out.collect()] == list(range(len(keys)))
+    assert "Sort [_coarse_order" in laid_out._jdf.queryExecution().executedPlan().toString()
+    assert rows.selectExpr(f"count(DISTINCT {mllib.COARSE_ORDER})").first()[0] == 2 * (len(stores) - 2)
+
+
 def test_a_longer_fit_repeats_a_shorter_one(holdout):
     longer = boosting.fit_model(holdout.train, SMALL_TREES, trees=4)
     assert longer.first_trees(2) == boosting.fit_model(holdout.train, SMALL_TREES, trees=2)
