@@ -14,10 +14,11 @@ from shelfcast.operators.corrections import as_correctable
 from shelfcast.operators.features import fill_missing_weeks, modelling_table
 from shelfcast.operators.lines import with_float_value
 from shelfcast.operators.panel import panel_of_totals
-from shelfcast.settings import FeatureList
+from shelfcast.settings import PANEL_KEYS, FeatureList
 from shelfcast.sources.versioned import Delivery, VersionedTable
 from shelfcast.streaming.panel import CorrectionStream
 from tests.builders import day, masters, values
+from tests.comparison import assert_same_rows
 
 SERIES, WEEKS = 200, 10
 ROWS = SERIES * WEEKS
@@ -130,3 +131,12 @@ def test_tables_for_several_feature_lists_read_the_lines_once(spark, sales):
     tables = [values(table) for table in watched.modelling_tables(*lists)]
     assert tables == [values(sales.modelling_table(features)) for features in lists]
     assert ([len(table) for table in tables], reads.value) == ([2 * SERIES, 6 * SERIES], ROWS)
+
+
+@pytest.mark.parametrize("features", [FeatureList(), FeatureList(("month", "lag_6", "roll_std_3"))])
+def test_a_stored_modelling_table_writes_only_what_a_row_cannot_derive(spark, odd_data, features):
+    odd_sales = Sales.load(spark, odd_data)
+    table = odd_sales.modelling_table(features, stored=True)
+    lags = [f"lag_{rows + 1}" for rows in range(features.depth)]
+    assert spark.read.parquet(*table.inputFiles()).columns == [*PANEL_KEYS, "qty", "net_value", "price_lag_1", *lags]
+    assert_same_rows(table, odd_sales.modelling_table(features))
