@@ -347,6 +347,18 @@ def test_small_and_unnamed_categories_share_the_global_model(spark, holdout, tmp
     assert values(scored.where("store_id < 30"), *PANEL_KEYS, "log_score") == values(own, *PANEL_KEYS, "log_score")
 
 
+def test_categories_share_their_passes_and_keep_their_own_models(spark, holdout, tmp_path, monkeypatch, passes):
+    monkeypatch.setattr(mllib, "MIN_PARTITION_ROWS", 150)
+    monkeypatch.setattr(growing, "MIN_TASK_ROWS", 400)
+    train = holdout.train.withColumn("category", F.expr("string(product_id)"))
+    models = CategoryModels(spark, str(tmp_path))
+    models.fit(train, SMALL_TREES, trees=2, min_rows=100)
+    assert len(models.scopes()) == 4
+    assert len(passes) <= 2 * 2 * SMALL_TREES.depth
+    for category in "012":
+        assert models.model_for(category) == boosting.fit_model(train.where(f"product_id = {category}"), SMALL_TREES, 2)
+
+
 def test_every_row_donates_once_and_mostly_to_another_series(holdout, monkeypatch):
     monkeypatch.setattr(evaluation, "ROWS_PER_SHUFFLED_DECK", 100)
     dealt = evaluation.with_donor(holdout.rows, PANEL_KEYS)
