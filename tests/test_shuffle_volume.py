@@ -16,6 +16,7 @@ from shelfcast.operators.lines import with_float_value
 from shelfcast.operators.panel import panel_of_totals
 from shelfcast.settings import PANEL_KEYS, FeatureList
 from shelfcast.sources.versioned import Delivery, VersionedTable
+from shelfcast.streaming.forecasts import NextWeekForecastStream
 from shelfcast.streaming.panel import CorrectionStream
 from tests.builders import day, masters, values
 from tests.comparison import assert_same_rows
@@ -140,3 +141,13 @@ def test_a_stored_modelling_table_writes_only_what_a_row_cannot_derive(spark, od
     lags = [f"lag_{rows + 1}" for rows in range(features.depth)]
     assert spark.read.parquet(*table.inputFiles()).columns == [*PANEL_KEYS, "qty", "net_value", "price_lag_1", *lags]
     assert_same_rows(table, odd_sales.modelling_table(features))
+
+
+def test_a_forecast_stream_shuffles_weekly_sums_once_and_forecasts_not_at_all(spark, sales, tmp_path):
+    stream = NextWeekForecastStream(spark, str(tmp_path))
+    lines = sales.transactions.withColumn("internal_product_id", F.expr("internal_store_id % 3"))
+    first = shuffled_rows(spark, lambda: stream.absorb(lines, Delivery("stream", 0)))
+    second = shuffled_rows(spark, lambda: stream.absorb(lines, Delivery("stream", 1)))
+    assert first < 2 * ROWS + SERIES / 2
+    assert second < 2 * ROWS + FeatureList().depth * SERIES + SERIES / 2
+    assert values(stream.result().groupBy("lag_1").count()) == [(4, SERIES)]
