@@ -330,6 +330,16 @@ def test_only_a_better_model_is_promoted(spark, holdout, tmp_path):
     assert details["wmape"] < details["rival_wmape"] == 1
 
 
+def test_a_promotion_returns_the_predictions_that_decided_without_scoring_again(spark, holdout, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path))
+    registry.save("zero", ALWAYS_ZERO)
+    registry.activate("zero")
+    predictions = run_promotion(holdout, registry, "new", SMALL_TREES, trees=1).predictions
+    assert not set(predictions.inputFiles()) & set(holdout.rows.inputFiles())
+    measured = predictions.selectExpr("count(*)", "sum(abs(qty - new_qty)) / sum(abs(qty))").first()
+    assert tuple(measured) == (holdout.valid_rows, pytest.approx(registry.load("new").details["wmape"]))
+
+
 def test_small_and_unnamed_categories_share_the_global_model(spark, holdout, tmp_path):
     category = F.expr("CASE WHEN store_id < 30 THEN 'a/b =' WHEN store_id < 32 THEN '' END")
     train, valid = (rows.withColumn("category", category) for rows in (holdout.train, holdout.valid))
