@@ -231,6 +231,16 @@ def test_a_longer_fit_repeats_a_shorter_one(holdout):
     assert longer.first_trees(2) == boosting.fit_model(holdout.train, SMALL_TREES, trees=2)
 
 
+def test_a_stored_table_is_split_and_counted_without_another_copy(holdout):
+    undated = holdout.rows.where("store_id = 1").withColumn("week", F.lit(None).cast("date"))
+    split = split_holdout(holdout.rows.union(undated), days=7, is_stored=True)
+    assert set(split.rows.inputFiles()) == set(holdout.rows.inputFiles())
+    assert (split.train_rows, split.valid_rows) == (split.train.count(), split.valid.count()) == (60 * 24, 60 * 2)
+    assert split.cutoff == day("11-14")
+    empty = split_holdout(holdout.rows.limit(0), is_stored=True)
+    assert (empty.cutoff, empty.train_rows, empty.valid_rows) == (None, 0, 0)
+
+
 def test_training_needs_rows(holdout):
     with pytest.raises(InputError, match="no rows to train on"):
         boosting.fit_model(holdout.train.limit(0))
