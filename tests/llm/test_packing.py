@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfcast.llm import packing, queries
+from shelfcast.llm import bm25, packing, queries
 from shelfcast.llm.bm25 import CorpusStatistics, InvertedIndex, Queries
 from shelfcast.llm.packing import SEQUENCES_PER_SHARD, PackingOptions, assemble_sequences, pack_documents
 from shelfcast.llm.token_ids import TextEncoder, tokenizer_path
@@ -211,6 +211,29 @@ def test_long_queries_are_scored_in_bounded_memory():
     assert peak < 80e6
 
 
+def test_the_lists_of_terms_that_a_shard_lacks_are_never_read(monkeypatch):
+    corpus = CorpusStatistics(1000, 50_000, 0, np.zeros(0, np.uint64), np.zeros(0))
+    texts = [" ".join([f"shared{n}", *(f"own{n}x{word}" for word in range(200))]).encode() for n in range(300)]
+    asked = Queries.of(300, *InvertedIndex(texts, corpus).terms_of(np.ones(300, bool)))
+    index = InvertedIndex([f"shared{n}".encode() for n in range(20)], corpus)
+    walked = Mock(wraps=bm25.owners)
+    monkeypatch.setattr(bm25, "owners", walked)
+    monkeypatch.setattr(bm25, "SCORES_PER_BLOCK", 2000)
+    blocks = list(index.score_blocks(asked))
+    assert sum(call.args[0].sum() for call in walked.call_args_list) < 100
+    assert ((np.hstack(blocks) > 0) == np.eye(300, 20, dtype=bool)).all()
+
+
+def test_scores_in_many_blocks_and_steps_equal_brute_force(spark, monkeypatch):
+    for name, value in {"SCORES_PER_BLOCK": 700, "POSTINGS_PER_STEP": 64, "DENSE_CELLS": 500}.items():
+        monkeypatch.setattr(bm25, name, value)
+    texts = [prose(seed, seed % 70) for seed in range(90)]
+    index = InvertedIndex([t.encode() for t in texts], CorpusStatistics.of(documents(spark, list(enumerate(texts)))))
+    asked, used = Queries.of(90, *index.terms_of(np.ones(90, bool))), np.arange(90) % 4 == 1
+    index.use(used)
+    np.testing.assert_allclose(np.hstack(list(index.score_blocks(asked))), brute_force_scores(texts)[:, ~used], 1e-6)
+
+
 def test_texts_without_any_word(spark, vocabulary):
     pieces = pack_documents(documents(spark, [(2, None), (1, ""), (3, "")]), vocabulary, queries.PACKING).collect()
     assert sorted((piece.offset, piece.doc_id, piece.bm25) for piece in pieces) == [(0, 1, None), (1, 2, 0), (2, 3, 0)]
