@@ -67,9 +67,12 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
         context.removeJobTag(tag)
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    tracker, store, jobs = context.statusTracker(), core.statusStore(), list(core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets its skipped stages first. They wrote nothing.
+    known = [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    assert len(stages) - len(known) <= sum(store.job(job).numSkippedStages() for job in jobs)
+    return sum(stage.shuffleWriteRecords() for stage in known)
 
 
 def test_a_weekly_run_shuffles_its_history_once(spark, sales, tmp_path):
