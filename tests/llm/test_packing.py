@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfcast.llm import bm25, packing, queries
+from shelfcast.llm import bm25, neighbours, packing, queries
 from shelfcast.llm.bm25 import CorpusStatistics, InvertedIndex, Queries
 from shelfcast.llm.packing import SEQUENCES_PER_SHARD, PackingOptions, assemble_sequences, pack_documents
 from shelfcast.llm.token_ids import TextEncoder, tokenizer_path
@@ -59,6 +59,12 @@ def brute_force_scores(texts):
     return (counts > 0) @ (rarity * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))).T
 
 
+def in_three_languages(count):
+    """Made-up texts in three languages, each with an article and words of its own, and a few that all have."""
+    own = (re.sub(r"\w+", rf"\g<0>{n % 3}", "the " * 5 + prose(n, 15 + n % 40)) for n in range(count))
+    return [f"{text} {prose(count + n, 3)}" for n, text in enumerate(own)]
+
+
 def recall(pieces, scores):
     """The share of neighbours that were their seed's best unused one, with the chains taking turns as suits them."""
     chains, unused = {}, np.ones(len(scores), bool)
@@ -234,6 +240,54 @@ def test_scores_in_many_blocks_and_steps_equal_brute_force(spark, monkeypatch):
     np.testing.assert_allclose(np.hstack(list(index.score_blocks(asked))), brute_force_scores(texts)[:, ~used], 1e-6)
 
 
+def test_families_keep_every_document_and_every_score(spark):
+    texts = [*in_three_languages(120), "", prose(1, 30)]
+    corpus = CorpusStatistics.of(documents(spark, list(enumerate(texts))))
+    text_blocks = ([text.encode() for text in texts[first : first + 50]] for first in range(0, len(texts), 50))
+    families, expected = list(InvertedIndex.of_families(text_blocks, corpus)), brute_force_scores(texts)
+    languages = [list(range(first, 120, 3)) for first in range(3)]
+    assert sorted(members.tolist() for _, members, _ in families) == [*languages, [120, 121]]
+    for _, seeds, own in families:
+        asked = Queries.of(len(seeds), *own.terms_of(np.ones(len(seeds), bool)))
+        for _, members, index in families:
+            np.testing.assert_allclose(np.hstack(list(index.score_blocks(asked))), expected[seeds][:, members], 1e-6)
+
+
+def test_a_neighbour_of_another_family_wins_where_it_is_the_best(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(neighbours, "ANSWERS_PER_SEARCH", 4000)
+    monkeypatch.setattr(neighbours, "SHORT_RANKING", 64)
+    monkeypatch.setattr(packing, "LEAST_SECTIONS", 2)
+    texts = [text + "".join(f" name{n % 100}x{k}" for k in range(9)) for n, text in enumerate(in_three_languages(200))]
+    options = PackingOptions(end_id=1, window=512, shard_bytes=5000)
+    pieces = pack_documents(documents(spark, list(enumerate(texts))), vocabulary, options).collect()
+    assert [piece.doc_id for piece in sorted(pieces, key=lambda p: (p.sequence_id, p.offset))[:2]] == [0, 100]
+    assert recall(pieces, brute_force_scores(texts)) == 1
+
+
+@pytest.mark.parametrize("kinds", [1, 7, 3000])
+def test_few_scores_are_ranked_and_the_best_are_among_them(monkeypatch, kinds):
+    corpus = CorpusStatistics(3000, 90_000, 0, np.zeros(0, np.uint64), np.zeros(0))
+    index = InvertedIndex([prose(n % kinds, 30).encode() for n in range(3000)], corpus)
+    asked = Queries.of(40, *index.terms_of(np.arange(3000) < 40))
+    ties = neighbours.LAST_DOCUMENT - np.random.default_rng(0).permutation(3000)
+    every = neighbours._as_answers(np.hstack(list(index.score_blocks(asked))), ties)
+    ranked = Mock(wraps=neighbours._best)
+    monkeypatch.setattr(neighbours, "_best", ranked)
+    monkeypatch.setattr(bm25, "SCORES_PER_BLOCK", 200)
+    found = neighbours._search_section({0: (index, ties)}, 0, asked, 10)
+    assert (np.sort(found) == np.sort(every)[:, -10:]).all()
+    assert sum(call.args[0].size for call in ranked.call_args_list) < every.size / 5
+
+
+def test_a_search_opens_an_index_per_family_not_per_shard(spark, vocabulary, monkeypatch):
+    search = Mock(wraps=packing.NeighbourSearch)
+    monkeypatch.setattr(packing, "NeighbourSearch", search)
+    monkeypatch.setattr(packing, "LEAST_SECTIONS", 2)
+    docs = documents(spark, list(enumerate(in_three_languages(300))))
+    pack_documents(docs, vocabulary, PackingOptions(end_id=1, shard_bytes=5000))
+    assert search.call_args.args[0].count() == 2 * 3
+
+
 def test_texts_without_any_word(spark, vocabulary):
     pieces = pack_documents(documents(spark, [(2, None), (1, ""), (3, "")]), vocabulary, queries.PACKING).collect()
     assert sorted((piece.offset, piece.doc_id, piece.bm25) for piece in pieces) == [(0, 1, None), (1, 2, 0), (2, 3, 0)]
